@@ -1,0 +1,70 @@
+"""Joins whose smaller side has a checked size, and that tolerate hot keys.
+
+``broadcast_if_small`` counts the right side (cheap when it is materialised
+or aggregated) and broadcasts it only under a row limit.  ``skew_safe_join``
+adds the fallback for a large right side: keys that hold more than a given
+share of the left rows are few by construction (at most 1 / share), so they
+are looked up through a broadcast of just their right-side rows, and only the
+remaining, evenly spread keys go through the shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.runtime import materialize
+
+# Right sides up to this many rows are broadcast.
+BROADCAST_ROWS = 2_000_000
+# A key holding more than this share of the left rows is joined apart.
+HOT_KEY_SHARE = 0.001
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (one counting job)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def hot_keys(left: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys of ``left`` holding more than ``share`` of its rows.
+
+    At most 1 / share keys can qualify, so the result is small by
+    construction and is materialised for the two joins that read it.
+    """
+    total = left.count()
+    threshold = max(1, int(total * share))
+    found = (
+        left.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .where(F.col("count") > threshold)
+        .select(key)
+    )
+    return materialize(found)
+
+
+def skew_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROWS,
+    share: float = HOT_KEY_SHARE,
+) -> DataFrame:
+    """Join on ``key`` (unique on the right), broadcasting what is proven small.
+
+    ``how`` is "inner" or "left"; NULL keys never match.  Any key type works,
+    structs included.
+    """
+    if is_small(right, max_rows):
+        return left.join(F.broadcast(right), key, how)
+    hot = F.broadcast(hot_keys(left, key, share))
+    hot_right = right.join(hot, key, "left_semi")
+    hot_part = left.join(hot, key, "left_semi").join(F.broadcast(hot_right), key, how)
+    cold_part = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, how)
+    return hot_part.unionByName(cold_part)
