@@ -130,17 +130,19 @@ def duplicate_rows(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
-NUMERIC_CHECKS = (
-    ("negative_quantity", F.col("quantity") < 0),
-    ("zero_quantity", F.col("quantity") == 0),
-    ("negative_unit_price", F.col("unit_price") < 0),
-    ("zero_unit_price", F.col("unit_price") == 0),
-)
+def numeric_checks() -> list[tuple[str, Column]]:
+    return [
+        ("negative_quantity", F.col("quantity") < 0),
+        ("zero_quantity", F.col("quantity") == 0),
+        ("negative_unit_price", F.col("unit_price") < 0),
+        ("zero_unit_price", F.col("unit_price") == 0),
+    ]
 
 
 def numeric_anomalies(df: DataFrame) -> DataFrame:
-    wide = df.agg(*[F.count_if(cond).alias(name) for name, cond in NUMERIC_CHECKS])
-    return _stack(wide, [n for n, _ in NUMERIC_CHECKS], "check_name", "row_count")
+    checks = numeric_checks()
+    wide = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks])
+    return _stack(wide, [n for n, _ in checks], "check_name", "row_count")
 
 
 def _cancelled(c: str = "invoice_no") -> Column:
