@@ -70,6 +70,11 @@ CASES = {
     "adjustment_rows": (jobs.adjustment_rows, sql.ADJUSTMENT_ROWS_SQL, ()),
     "adjustment_reasons": (jobs.adjustment_reasons, sql.ADJUSTMENT_REASONS_SQL, ()),
     "adjustment_customers": (jobs.adjustment_customers, sql.ADJUSTMENT_CUSTOMERS_SQL, ()),
+    "customer_rfm": (jobs.customer_rfm, sql.CUSTOMER_RFM_SQL, ()),
+    "rfm_segments": (jobs.rfm_segments, sql.RFM_SEGMENTS_SQL, ()),
+    "customer_cohorts": (jobs.customer_cohorts, sql.CUSTOMER_COHORTS_SQL, ()),
+    "product_pairs": (jobs.product_pairs, sql.PRODUCT_PAIRS_SQL, ()),
+    "frequent_itemsets": (jobs.frequent_itemsets, sql.FREQUENT_ITEMSETS_SQL, ()),
 }
 
 

@@ -1,7 +1,8 @@
 """Dense surrogate keys and in-group positions without a single-task window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-partition.  Here rows are range-partitioned by the order instead, each
+partition, so it is used only after the input is counted and found within
+``SINGLE_TASK_ROWS``.  Beyond that, rows are range-partitioned by the order, each
 partition is sorted and written out once (so partition membership and
 positions cannot change between passes), the rows per partition are counted,
 and each partition adds the running total of the partitions before it to its
@@ -21,6 +22,9 @@ from tillroll.runtime import materialize
 _PID = "_part"
 _POS = "_pos"
 
+# Inputs up to this many rows are numbered by one sorted task.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def dense_keys(
     df: DataFrame,
@@ -35,6 +39,10 @@ def dense_keys(
     otherwise ties are numbered in an arbitrary but fixed way.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    df = materialize(df)
+    if df.count() <= SINGLE_TASK_ROWS:
+        numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
+        return df.withColumn(name, numbered.cast(key_type))
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

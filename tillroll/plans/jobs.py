@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import adjustments, checks, cleaning, profiling, reports, star
+from tillroll.operators import (
+    adjustments,
+    approx,
+    baskets,
+    cancellations,
+    checks,
+    cleaning,
+    customers,
+    profiling,
+    reports,
+    star,
+)
 from tillroll.plans.warehouse import Warehouse
 from tillroll.sources.tables import read_audit_entries, read_invoice_lines, staging_lines
 
@@ -292,3 +303,51 @@ def audit_history(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans.audit import audit_history as history
 
     return history(read_audit_entries(spark, folder))
+
+
+# Customers, baskets, cancellations ------------------------------------------------
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return customers.customer_rfm(w.fact, w.dims)
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return customers.rfm_segments(w.fact, w.dims)
+
+
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return customers.customer_clusters(w.fact, w.dims)
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return customers.customer_cohorts(w.fact, w.dims)
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return baskets.product_pairs(w.fact, w.dims)
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(_warehouse(spark, folder).fact)
+
+
+def cancellation_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.cancellation_matches(_warehouse(spark, folder).analytics)
+
+
+# Approximate counts -------------------------------------------------------------------
+
+
+def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_cardinality_profile(_warehouse(spark, folder).cleaned)
+
+
+def approx_country_customers(spark: SparkSession, folder: str) -> DataFrame:
+    w = _warehouse(spark, folder)
+    return approx.approx_country_customers(w.fact, w.dims)

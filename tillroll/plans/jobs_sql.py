@@ -666,3 +666,91 @@ SELECT CASE WHEN customer_id IS NULL THEN 'Missing Customer' ELSE 'Identified Cu
        CAST(count(*) AS BIGINT) AS row_count
 FROM adjustment_lines GROUP BY 1
 """
+
+_RFM = """
+rfm AS (
+    SELECT c.customer_id, max(CAST(f.invoice_datetime AS DATE)) AS last_purchase_date,
+           CAST(date_diff('day', max(CAST(f.invoice_datetime AS DATE)),
+                (SELECT max(CAST(invoice_datetime AS DATE)) FROM fact)) AS INTEGER) AS recency_days,
+           CAST(count(DISTINCT upper(f.invoice_no)) AS BIGINT) AS frequency,
+           CAST(sum(f.completed_revenue) AS DECIMAL(38,4)) AS monetary
+    FROM fact f JOIN dim_customer c USING (customer_key)
+    WHERE f.has_customer_id = 1 AND f.is_completed = 1
+    GROUP BY c.customer_id
+)
+"""
+
+CUSTOMER_RFM_SQL = WAREHOUSE_CTES + ", " + _RFM + "SELECT * FROM rfm"
+
+RFM_SEGMENTS_SQL = WAREHOUSE_CTES + ", " + _RFM + """
+, scored AS (
+    SELECT customer_id,
+           CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+           CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+           CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score
+    FROM rfm
+)
+SELECT customer_id, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code
+FROM scored
+"""
+
+CUSTOMER_COHORTS_SQL = WAREHOUSE_CTES + """
+, active AS (
+    SELECT DISTINCT f.customer_key, d.calendar_year * 12 + d.calendar_month AS m
+    FROM fact f JOIN dim_date d USING (date_key)
+    WHERE f.has_customer_id = 1 AND f.is_completed = 1
+), cohorts AS (
+    SELECT customer_key, min(m) AS c FROM active GROUP BY 1
+)
+SELECT CAST((c - 1) // 12 AS SMALLINT) AS cohort_year, CAST((c - 1) % 12 + 1 AS TINYINT) AS cohort_month,
+       CAST(m - c AS INTEGER) AS months_since, CAST(count(*) AS BIGINT) AS active_customers
+FROM active JOIN cohorts USING (customer_key)
+GROUP BY c, m - c
+"""
+
+_BASKET_ITEMS = """
+basket_items AS (
+    SELECT DISTINCT upper(invoice_no) AS basket, product_key
+    FROM fact
+    WHERE is_completed = 1 AND product_key <> 1 AND invoice_no IS NOT NULL
+)
+"""
+
+PRODUCT_PAIRS_SQL = WAREHOUSE_CTES + ", " + _BASKET_ITEMS + """
+SELECT a.product_key AS product_key_a, b.product_key AS product_key_b,
+       pa.stock_code AS stock_code_a, pb.stock_code AS stock_code_b,
+       CAST(count(*) AS BIGINT) AS invoice_count
+FROM basket_items a
+JOIN basket_items b ON a.basket = b.basket AND a.product_key < b.product_key
+JOIN dim_product pa ON pa.product_key = a.product_key
+JOIN dim_product pb ON pb.product_key = b.product_key
+GROUP BY 1, 2, 3, 4
+HAVING count(*) >= 10
+"""
+
+FREQUENT_ITEMSETS_SQL = WAREHOUSE_CTES + ", " + _BASKET_ITEMS + """
+, n AS (SELECT count(DISTINCT basket) AS baskets FROM basket_items)
+, singles AS (
+    SELECT [product_key] AS items, count(*) AS c FROM basket_items GROUP BY product_key
+), frequent AS (
+    SELECT items[1] AS k FROM singles, n WHERE c >= 0.01 * n.baskets
+), fi AS (
+    SELECT * FROM basket_items WHERE product_key IN (SELECT k FROM frequent)
+), doubles AS (
+    SELECT [a.product_key, b.product_key] AS items, count(*) AS c
+    FROM fi a JOIN fi b ON a.basket = b.basket AND a.product_key < b.product_key
+    GROUP BY a.product_key, b.product_key
+), triples AS (
+    SELECT [a.product_key, b.product_key, c.product_key] AS items, count(*) AS c
+    FROM fi a JOIN fi b ON a.basket = b.basket AND a.product_key < b.product_key
+    JOIN fi c ON c.basket = a.basket AND b.product_key < c.product_key
+    GROUP BY a.product_key, b.product_key, c.product_key
+), all_sets AS (
+    SELECT * FROM singles UNION ALL SELECT * FROM doubles UNION ALL SELECT * FROM triples
+)
+SELECT CAST(items AS INTEGER[]) AS items, CAST(len(items) AS INTEGER) AS item_count,
+       CAST(c AS BIGINT) AS basket_count, CAST(c AS DOUBLE) / n.baskets AS support
+FROM all_sets, n
+WHERE c >= 0.01 * n.baskets
+"""
