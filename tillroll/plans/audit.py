@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.keys import dense_keys
 from tillroll.schemas import AUDIT_LOG
+from tillroll.sources.storage import read_if_exists
 
 
 def audit_history(log: DataFrame) -> DataFrame:
@@ -26,12 +27,7 @@ def audit_history(log: DataFrame) -> DataFrame:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     """The log at ``path``, or None when nothing has been logged there yet."""
-    try:
-        return spark.read.schema(AUDIT_LOG).parquet(path)
-    except Exception as err:  # a missing folder is reported as an analysis error
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    return read_if_exists(spark, path, AUDIT_LOG)
 
 
 def max_audit_id(spark: SparkSession, path: str) -> int:

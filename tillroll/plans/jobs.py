@@ -351,3 +351,28 @@ def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_country_customers(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
     return approx.approx_country_customers(w.fact, w.dims)
+
+
+# Warehouse runs ------------------------------------------------------------------------
+
+
+def run_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A full refresh into a fresh target, continuing the given stage-run log."""
+    from tillroll.plans.refresh import WarehouseRefresh
+    from tillroll.runtime import scratch_path
+
+    refresh = WarehouseRefresh(
+        spark,
+        _warehouse(spark, folder).staging,
+        scratch_path(spark, "warehouse"),
+        earlier_log=read_audit_entries(spark, folder),
+    )
+    return refresh.run()
+
+
+def incremental_cleaned_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned layer built by daily merges from 2023-10-01 onward."""
+    from tillroll.plans.incremental import incremental_cleaned_merge as merge
+    from tillroll.runtime import scratch_path
+
+    return merge(spark, _warehouse(spark, folder).staging, scratch_path(spark, "daily-merge"))
