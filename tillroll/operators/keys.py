@@ -32,6 +32,7 @@ def dense_keys(
     name: str,
     start: int = 1,
     key_type: str = "bigint",
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``: start, start+1, ... following ``order_by``.
 
@@ -40,7 +41,7 @@ def dense_keys(
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     df = materialize(df)
-    if df.count() <= SINGLE_TASK_ROWS:
+    if df.count() <= single_task_rows:
         numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
         return df.withColumn(name, numbered.cast(key_type))
     ranged = (
@@ -65,6 +66,7 @@ def rank_within_groups(
     group_by: Sequence[Column | str],
     order_by: str,
     name: str,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row within its group.
 
@@ -76,7 +78,9 @@ def rank_within_groups(
     """
     group = F.struct(*[F.col(c) if isinstance(c, str) else c for c in group_by])
     with_group = df.withColumn("_grp", group)
-    positioned = dense_keys(with_group, [F.col("_grp"), F.col(order_by)], "_gpos")
+    positioned = dense_keys(
+        with_group, [F.col("_grp"), F.col(order_by)], "_gpos", single_task_rows=single_task_rows
+    )
     firsts = positioned.groupBy("_grp").agg(F.min("_gpos").alias("_gfirst"))
     ranked = positioned.join(firsts, "_grp")
     return ranked.withColumn(name, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int")).drop(
