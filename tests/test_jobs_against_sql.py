@@ -75,6 +75,7 @@ CASES = {
     "customer_cohorts": (jobs.customer_cohorts, sql.CUSTOMER_COHORTS_SQL, ()),
     "product_pairs": (jobs.product_pairs, sql.PRODUCT_PAIRS_SQL, ()),
     "frequent_itemsets": (jobs.frequent_itemsets, sql.FREQUENT_ITEMSETS_SQL, ()),
+    "profile_raw_lines": (jobs.profile_raw_lines, sql.PROFILE_RAW_LINES_SQL, ()),
 }
 
 

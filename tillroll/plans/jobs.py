@@ -376,3 +376,11 @@ def incremental_cleaned_merge(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.runtime import scratch_path
 
     return merge(spark, _warehouse(spark, folder).staging, scratch_path(spark, "daily-merge"))
+
+
+def profile_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report, after exporting the raw lines and checking the export."""
+    from tillroll.plans.profile_export import profile_and_export
+    from tillroll.runtime import scratch_path
+
+    return profile_and_export(spark, read_invoice_lines(spark, folder), scratch_path(spark, "profile"))

@@ -754,3 +754,27 @@ SELECT CAST(items AS INTEGER[]) AS items, CAST(len(items) AS INTEGER) AS item_co
 FROM all_sets, n
 WHERE c >= 0.01 * n.baskets
 """
+
+PROFILE_RAW_LINES_SQL = WAREHOUSE_CTES + """
+, groups AS (
+    SELECT invoice_no, description, customer_id, quantity, unit_price, count(*) AS n FROM raw
+    GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
+)
+SELECT * FROM (VALUES
+    ('Total rows', (SELECT CAST(count(*) AS BIGINT) FROM raw)),
+    ('Total columns', CAST(8 AS BIGINT)),
+    ('Exact duplicate rows', (SELECT CAST(sum(n - 1) AS BIGINT) FROM groups)),
+    ('Missing customer IDs', (SELECT CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) FROM raw)),
+    ('Missing descriptions', (SELECT CAST(count(*) FILTER (WHERE description IS NULL) AS BIGINT) FROM raw)),
+    ('Negative quantities', (SELECT CAST(count(*) FILTER (WHERE quantity < 0) AS BIGINT) FROM raw)),
+    ('Zero quantities', (SELECT CAST(count(*) FILTER (WHERE quantity = 0) AS BIGINT) FROM raw)),
+    ('Negative unit prices', (SELECT CAST(count(*) FILTER (WHERE unit_price < 0) AS BIGINT) FROM raw)),
+    ('Zero unit prices', (SELECT CAST(count(*) FILTER (WHERE unit_price = 0) AS BIGINT) FROM raw)),
+    ('Cancelled transaction rows',
+        (SELECT CAST(count(*) FILTER (WHERE starts_with(invoice_no, 'C')) AS BIGINT) FROM raw)),
+    ('Unique invoices', (SELECT CAST(count(DISTINCT invoice_no) AS BIGINT) FROM raw)),
+    ('Unique products', (SELECT CAST(count(DISTINCT stock_code) AS BIGINT) FROM raw)),
+    ('Unique customers', (SELECT CAST(count(DISTINCT customer_id) AS BIGINT) FROM raw)),
+    ('Unique countries', (SELECT CAST(count(DISTINCT country) AS BIGINT) FROM raw))
+) AS t(metric, value)
+"""

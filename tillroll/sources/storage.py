@@ -66,3 +66,42 @@ def append_rows(spark: SparkSession, path: str, rows: list[tuple], schema: str)
 def single_value(df: DataFrame, column: str):
     row = df.agg(F.max(column)).first()
     return row[0] if row else None
+
+
+VERSIONS = "location string, recorded_at timestamp"
+
+
+class VersionedTable:
+    """A table replaced by writing a new version folder, never by deleting the old one.
+
+    ``write`` puts the rows in a fresh folder and then records it; ``current``
+    reads the most recently recorded version.  A write that stops part way is
+    never recorded, so readers keep seeing the previous complete version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.versions_path = f"{self.root}/_versions"
+
+    def write(self, df: DataFrame, fmt: str = "parquet", **options) -> str:
+        import datetime as dt
+        import uuid
+
+        location = f"{self.root}/v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").options(**options).format(fmt).save(location)
+        append_rows(self.spark, self.versions_path, [(location, dt.datetime.now(dt.timezone.utc))], VERSIONS)
+        return location
+
+    def current_location(self) -> str | None:
+        versions = read_if_exists(self.spark, self.versions_path, VERSIONS)
+        if versions is None:
+            return None
+        row = versions.orderBy(F.desc("recorded_at")).first()
+        return row["location"] if row else None
+
+    def current(self) -> DataFrame:
+        location = self.current_location()
+        if location is None:
+            raise FileNotFoundError(f"no version of {self.root} has been written")
+        return self.spark.read.parquet(location)
