@@ -76,6 +76,7 @@ CASES = {
     "product_pairs": (jobs.product_pairs, sql.PRODUCT_PAIRS_SQL, ()),
     "frequent_itemsets": (jobs.frequent_itemsets, sql.FREQUENT_ITEMSETS_SQL, ()),
     "profile_raw_lines": (jobs.profile_raw_lines, sql.PROFILE_RAW_LINES_SQL, ()),
+    "line_surrogate_keys": (jobs.line_surrogate_keys, sql.LINE_SURROGATE_KEYS_SQL, ()),
 }
 
 

@@ -384,3 +384,14 @@ def profile_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.runtime import scratch_path
 
     return profile_and_export(spark, read_invoice_lines(spark, folder), scratch_path(spark, "profile"))
+
+
+def line_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense keys 1..n for every staged line, by invoice time (NULL first), then load id."""
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.keys import dense_keys
+
+    lines = read_invoice_lines(spark, folder).select("line_id", "invoice_date")
+    keyed = dense_keys(lines, [F.asc_nulls_first("invoice_date"), F.asc("line_id")], "line_key")
+    return keyed.select("line_id", "line_key")

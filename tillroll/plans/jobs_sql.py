@@ -778,3 +778,9 @@ SELECT * FROM (VALUES
     ('Unique countries', (SELECT CAST(count(DISTINCT country) AS BIGINT) FROM raw))
 ) AS t(metric, value)
 """
+
+LINE_SURROGATE_KEYS_SQL = """
+SELECT line_id,
+       CAST(row_number() OVER (ORDER BY invoice_date ASC NULLS FIRST, line_id) AS BIGINT) AS line_key
+FROM invoice_lines
+"""
