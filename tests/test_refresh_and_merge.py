@@ -74,3 +74,14 @@ def test_daily_merge_equals_full_rebuild(spark, small_folder):
     assert_same(again.layer_rows(), small_folder, CLEANED_LAYER_SQL, ("cleaned_at",))
     log = spark.read.parquet(f"{target}/audit_log")
     assert log.count() == len(days) + 2
+
+
+def test_catch_up_passes_equal_day_by_day(spark, small_folder):
+    staging = staging_lines(read_invoice_lines(spark, small_folder))
+    target = _target(spark, "catch-up")
+    merged = incremental_cleaned_merge(spark, staging, target, dt.date(2023, 10, 1), days_per_pass=31)
+    assert_same(merged, small_folder, CLEANED_LAYER_SQL, ("cleaned_at",))
+    log = spark.read.parquet(f"{target}/audit_log")
+    days = DailyMerge(spark, staging, target).load_days(dt.date(2023, 10, 1))
+    assert log.count() == len(days) + 1
+    assert log.where("pipeline_step = 'daily_merge_to_cleaned'").agg({"source_rows": "sum"}).first()[0] == sum(days.values())

@@ -124,8 +124,11 @@ def flag_quality(df: DataFrame) -> DataFrame:
     return df.withColumn("data_quality_flag", quality_flag())
 
 
-def classify(normalized: DataFrame) -> DataFrame:
-    """Status, flag and lineage columns of the cleaned layer, in layer order."""
+def classify(normalized: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Status, flag and lineage columns of the cleaned layer, in layer order.
+
+    ``extra`` columns are carried through after the layer's own.
+    """
     return normalized.select(
         F.col("staging_id").alias("cleaned_id"),
         F.col("staging_id").alias("source_staging_id"),
@@ -133,6 +136,7 @@ def classify(normalized: DataFrame) -> DataFrame:
         transaction_status().alias("transaction_status"),
         quality_flag().alias("data_quality_flag"),
         F.current_timestamp().alias("cleaned_at"),
+        *extra,
     )
 
 

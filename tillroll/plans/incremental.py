@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import cleaned_layer
 from tillroll.plans.audit import audit_row, max_audit_id
-from tillroll.plans.increments import CLEANED_SCHEMA, new_cleaned_lines
+from tillroll.plans.increments import CLEANED_SCHEMA, compact, new_cleaned_lines
 from tillroll.runtime import materialize
-from tillroll.schemas import CLEANED_COLUMNS, STAGE_CLEANED
+from tillroll.schemas import AUDIT_LOG, CLEANED_COLUMNS, STAGE_CLEANED
 from tillroll.sources.storage import append_rows, read_if_exists
 
 MERGE_STEP = "daily_merge_to_cleaned"
@@ -58,7 +58,7 @@ class DailyMerge:
     def _commit(self, label: str, step: str, source_rows: int, rows: DataFrame) -> None:
         rows = materialize(rows)
         inserted = rows.count()  # counts the materialised rows
-        rows.write.mode("append").parquet(self.layer_path)
+        compact(rows, inserted).write.mode("append").parquet(self.layer_path)
         now = dt.datetime.now(dt.timezone.utc)
         append_rows(self.spark, self.progress_path, [(label, inserted, now)], PROGRESS)
         audit_row(self.spark, self.next_audit_id, step, source_rows, inserted).write.mode(
@@ -98,19 +98,68 @@ class DailyMerge:
             return False
         batch = self.staging.where(F.col("_load_day") == F.lit(day)).drop("_load_day")
         source_rows = batch.count() if lines is None else lines
-        self._commit(label, MERGE_STEP, source_rows, new_cleaned_lines(batch, self.stored()))
+        inserted = new_cleaned_lines(batch, self.stored(), batch_rows=source_rows)
+        self._commit(label, MERGE_STEP, source_rows, inserted)
         return True
 
+    def merge_days(self, days: dict[dt.date, int]) -> int:
+        """Catch up on several consecutive load days in one pass; returns days merged.
+
+        Equal to merging the days one by one: load ids grow with load order,
+        so within the run a line is dropped exactly when it copies a stored
+        line or a lower load id of the same or an earlier day.  Each day
+        still gets its own progress row and audit row.
+        """
+        pending = {d: n for d, n in days.items() if d.isoformat() not in self.merged}
+        if not pending:
+            return 0
+        batch = self.staging.where(F.col("_load_day").isin(list(pending)))
+        inserted = materialize(
+            new_cleaned_lines(batch, self.stored(), sum(pending.values()), extra=("_load_day",))
+        )
+        # one row per merged day: bounded by the calendar
+        per_day = dict(inserted.groupBy("_load_day").count().collect())
+        total = sum(per_day.values())
+        compact(inserted.drop("_load_day"), total).write.mode("append").parquet(self.layer_path)
+        now = dt.datetime.now(dt.timezone.utc)
+        ordered = sorted(pending)
+        append_rows(
+            self.spark,
+            self.progress_path,
+            [(d.isoformat(), per_day.get(d, 0), now) for d in ordered],
+            PROGRESS,
+        )
+        rows = [
+            (self.next_audit_id + i, MERGE_STEP, pending[d], per_day.get(d, 0), pending[d] - per_day.get(d, 0), now)
+            for i, d in enumerate(ordered)
+        ]
+        self.spark.createDataFrame(rows, AUDIT_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.next_audit_id += len(rows)
+        self.merged.update(d.isoformat() for d in ordered)
+        return len(ordered)
+
     def layer_rows(self) -> DataFrame:
         return self.stored().select(*CLEANED_COLUMNS)
 
 
 def incremental_cleaned_merge(
-    spark: SparkSession, staging: DataFrame, target: str, cut_off: dt.date = dt.date(2023, 10, 1)
+    spark: SparkSession,
+    staging: DataFrame,
+    target: str,
+    cut_off: dt.date = dt.date(2023, 10, 1),
+    days_per_pass: int = 1,
 ) -> DataFrame:
-    """Initial layer before ``cut_off``, then every later load day merged in order."""
+    """Initial layer before ``cut_off``, then every later load day merged in order.
+
+    ``days_per_pass`` > 1 catches up on a backlog of days in fewer passes.
+    """
     merge = DailyMerge(spark, staging, target)
     merge.start(cut_off)
-    for day, lines in merge.load_days(cut_off).items():
-        merge.merge(day, lines)
+    days = list(merge.load_days(cut_off).items())
+    if days_per_pass <= 1:
+        for day, lines in days:
+            merge.merge(day, lines)
+    else:
+        for i in range(0, len(days), days_per_pass):
+            merge.merge_days(dict(days[i : i + days_per_pass]))
     return merge.layer_rows()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import classify, copy_group, deduplicate, normalize_text
-from tillroll.operators.joins import is_small
+from tillroll.operators.joins import BROADCAST_ROWS, is_small
 from tillroll.runtime import materialize
 from tillroll.schemas import CLEANED_BUSINESS_COLUMNS, CLEANED_COLUMNS
 from tillroll.sources.storage import append_rows, read_if_exists
@@ -70,12 +70,24 @@ class BatchedLayer:
         rows = []
         for part, df in parts.items():
             location = f"{self.root}/{part}/batch={batch}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(location)
+            df.coalesce(1).write.mode("errorifexists").parquet(location) if part != "cleaned" else (
+                compact(df).write.mode("errorifexists").parquet(location)
+            )
             rows.append((batch, part, location, now))
         append_rows(self.spark, self.manifest_path, rows, BATCHES)
         return True
 
 
+# Rows per output file when a batch is appended.
+ROWS_PER_FILE = 2_000_000
+
+
+def compact(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` in as many partitions as ROWS_PER_FILE needs, so appends add few files."""
+    rows = df.count() if rows is None else rows
+    return df.coalesce(max(1, -(-rows // ROWS_PER_FILE)))
+
+
 CLEANED_SCHEMA = (
     "cleaned_id bigint, source_staging_id bigint, invoice_no string, stock_code string,"
     " product_description string, quantity int, invoice_date timestamp_ntz,"
@@ -84,7 +96,12 @@ CLEANED_SCHEMA = (
 )
 
 
-def new_cleaned_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def new_cleaned_lines(
+    batch: DataFrame,
+    stored: DataFrame,
+    batch_rows: int | None = None,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Cleaned lines of ``batch`` that copy neither a stored line nor a lower id in the batch.
 
     The batch's kept lines are materialised and counted.  When they are few
@@ -92,11 +109,18 @@ def new_cleaned_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
     the batch's copy keys (no shuffle of the stored layer); the stored layer
     holds each copy key once, so the matches are no more than the batch and
     are broadcast back for the anti-join.  A larger batch uses a shuffle join.
+    ``batch_rows``, when the caller already knows the batch's line count, is
+    an upper bound of the kept lines and spares counting them.  ``extra``
+    batch columns are carried through.
     """
-    kept = classify(deduplicate(normalize_text(batch))).select(*CLEANED_COLUMNS)
-    keyed = materialize(kept.withColumn("_grp", copy_group(CLEANED_BUSINESS_COLUMNS)))
+    kept = classify(deduplicate(normalize_text(batch)), extra).select(*CLEANED_COLUMNS, *extra)
+    keyed = kept.withColumn("_grp", copy_group(CLEANED_BUSINESS_COLUMNS))
     seen = stored.select(copy_group(CLEANED_BUSINESS_COLUMNS).alias("_grp"))
-    if is_small(keyed):
+    small = batch_rows <= BROADCAST_ROWS if batch_rows is not None else None
+    if small is None:
+        keyed = materialize(keyed)
+        small = is_small(keyed)
+    if small:
         matched = seen.join(F.broadcast(keyed.select("_grp")), "_grp", "left_semi")
         return keyed.join(F.broadcast(matched), "_grp", "left_anti").drop("_grp")
     return keyed.join(seen, "_grp", "left_anti").drop("_grp")

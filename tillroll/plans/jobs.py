@@ -371,11 +371,17 @@ def run_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_cleaned_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned layer built by daily merges from 2023-10-01 onward."""
+    """The cleaned layer built by daily merges from 2023-10-01 onward.
+
+    The backlog of load days is caught up a month of days per pass, each day
+    logged on its own.
+    """
     from tillroll.plans.incremental import incremental_cleaned_merge as merge
     from tillroll.runtime import scratch_path
 
-    return merge(spark, _warehouse(spark, folder).staging, scratch_path(spark, "daily-merge"))
+    return merge(
+        spark, _warehouse(spark, folder).staging, scratch_path(spark, "daily-merge"), days_per_pass=31
+    )
 
 
 def profile_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
