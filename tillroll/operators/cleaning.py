@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import blank_to_null, fold, smallest_spelling, starts_with_c
+from tillroll.operators.joins import skew_safe_join
 from tillroll.operators.keys import rank_within_groups
 from tillroll.schemas import (
     BUSINESS_COLUMNS,
@@ -161,7 +162,7 @@ def duplicate_surplus(staging: DataFrame) -> DataFrame:
         .filter(F.col("_members") > 1)
         .drop("_members")
     )
-    members = keyed.join(groups, "_grp")
+    members = skew_safe_join(keyed, groups, "_grp")
     ranked = rank_within_groups(members, ["_grp"], "staging_id", "duplicate_rank")
     return ranked.filter(F.col("duplicate_rank") > 1).select(
         F.col("staging_id").alias("line_id"),

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import skew_safe_join
 from tillroll.runtime import materialize
 
 _PID = "_part"
@@ -74,7 +75,8 @@ def rank_within_groups(
     NULL group values equal to each other, but a large group is spread over
     many range partitions instead of landing in one task: each row gets its
     global position in (group, order) order, and its rank is that position
-    minus the position of its group's first row.
+    minus the position of its group's first row.  Rows meet their group's
+    first position through ``skew_safe_join``, so a hot group is split too.
     """
     group = F.struct(*[F.col(c) if isinstance(c, str) else c for c in group_by])
     with_group = df.withColumn("_grp", group)
@@ -82,7 +84,7 @@ def rank_within_groups(
         with_group, [F.col("_grp"), F.col(order_by)], "_gpos", single_task_rows=single_task_rows
     )
     firsts = positioned.groupBy("_grp").agg(F.min("_gpos").alias("_gfirst"))
-    ranked = positioned.join(firsts, "_grp")
+    ranked = skew_safe_join(positioned, firsts, "_grp")
     return ranked.withColumn(name, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int")).drop(
         "_grp", "_gpos", "_gfirst"
     )

@@ -2,9 +2,10 @@
 
 ``Warehouse`` builds each layer on first use and keeps it for later readers:
 the cleaned layer stays a lazy plan (Catalyst fuses it into whatever reads
-it), the analytics layer is materialised because the four dimensions and
-the fact all read it, and the dimensions are materialised because each is
-small, read repeatedly and must have a checked size before a broadcast.
+it), the analytics layer is written once as Parquet because the four
+dimensions and the fact all read it (each only a few of its columns), and the
+dimensions are materialised because each is small, read repeatedly and must
+have a checked size before a broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import cleaned_layer
 from tillroll.operators.enrichment import analytics_layer
 from tillroll.operators.star import Dimensions, build_dimensions, fact_sales
-from tillroll.runtime import materialize
+from tillroll.runtime import materialize_table
 from tillroll.sources.tables import read_invoice_lines, staging_lines
 
 
@@ -37,7 +38,7 @@ class Warehouse:
 
     @cached_property
     def analytics(self) -> DataFrame:
-        return materialize(analytics_layer(self.cleaned))
+        return materialize_table(analytics_layer(self.cleaned), "analytics")
 
     @cached_property
     def dims(self) -> Dimensions:

@@ -49,3 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    For wide intermediate layers read by several consumers that each need a
+    few columns: unlike checkpoint files, Parquet lets every reader prune
+    columns and push filters into the scan.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
