@@ -77,6 +77,7 @@ CASES = {
     "frequent_itemsets": (jobs.frequent_itemsets, sql.FREQUENT_ITEMSETS_SQL, ()),
     "profile_raw_lines": (jobs.profile_raw_lines, sql.PROFILE_RAW_LINES_SQL, ()),
     "line_surrogate_keys": (jobs.line_surrogate_keys, sql.LINE_SURROGATE_KEYS_SQL, ()),
+    "cancellation_matches": (jobs.cancellation_matches, sql.CANCELLATION_MATCHES_SQL, ()),
 }
 
 

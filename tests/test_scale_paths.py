@@ -43,3 +43,28 @@ def test_skew_safe_join_splits_hot_keys(spark):
         assert sorted(got.select("k", "id", "v").collect(), key=str) == sorted(
             want.select("k", "id", "v").collect(), key=str
         )
+
+
+def test_as_of_matching_spans_partitions(spark):
+    """Made-up lines: one busy customer and product pair, sales and
+    cancellations interleaved over many range partitions."""
+    import datetime as dt
+
+    from tillroll.operators.cancellations import latest_sales
+
+    base = dt.datetime(2023, 1, 1)
+    rows = []
+    for i in range(400):
+        kind = 1 if i % 7 == 3 else 0
+        when = base + dt.timedelta(minutes=10 * i)
+        sale = None if kind else (i, f"INV{i}", when, i % 5 + 1)
+        rows.append(("C1", "P1", when, kind, i, sale))
+    events = spark.createDataFrame(
+        rows,
+        "_customer string, _product string, invoice_date timestamp_ntz, _kind int,"
+        " analytics_id bigint, _sale struct<sale_analytics_id:bigint,sale_invoice_no:string,"
+        "sale_invoice_date:timestamp_ntz,sale_quantity:int>",
+    ).repartition(16)
+    got = {r["analytics_id"]: r["_last_sale"]["sale_analytics_id"] for r in latest_sales(events).collect()}
+    want = {i: i - 1 for i in range(400) if i % 7 == 3}
+    assert got == want

@@ -2,13 +2,23 @@
 
 A cancellation reverses the most recent earlier completed line of the same
 customer and product (both compared ignoring case) at or before the
-cancellation's time; lines without a customer or product cannot be matched
-and keep NULL sale columns.  This is an as-of join, expressed with Spark's
-own operators: sales and cancellations are put in one stream per
-(customer, product), ordered by time with sales before cancellations at the
-same minute, and each cancellation takes the last sale seen so far.  The
-window is partitioned by customer and product together, so a customer with
-many lines is still spread over its products.
+cancellation's time; among sales at the same minute the highest line id is
+the latest.  Lines without a customer or product cannot be matched and keep
+NULL sale columns.
+
+This is an as-of join, written with Spark's own operators so that no
+(customer, product) pair has to fit in one task:
+
+1. Sales and cancellations form one event table, range-partitioned by
+   (customer, product, time, kind, id) and written out once, so each event's
+   partition is fixed and a busy pair is spread over many partitions.
+2. Within each partition, a running ``last(sale)`` window over
+   (partition, customer, product) gives each cancellation the latest sale
+   before it in the same partition.
+3. For cancellations with no such sale, the latest sale of earlier
+   partitions is carried over: one summary row per (partition, pair), and a
+   window over those summaries ordered by partition.  A pair has at most one
+   summary row per partition, so this window is small for every pair.
 """
 
 from __future__ import annotations
@@ -17,9 +27,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import fold
+from tillroll.runtime import materialize
 
+SALE = (
+    "struct<sale_analytics_id:bigint,sale_invoice_no:string,"
+    "sale_invoice_date:timestamp_ntz,sale_quantity:int>"
+)
+PAIR = ["_customer", "_product"]
+ORDER = ["invoice_date", "_kind", "analytics_id"]
 
-def cancellation_matches(analytics: DataFrame) -> DataFrame:
+
+def _events(analytics: DataFrame) -> tuple[DataFrame, DataFrame]:
     keyed = analytics.where(F.col("invoice_date").isNotNull()).select(
         "analytics_id",
         "invoice_no",
@@ -35,8 +53,7 @@ def cancellation_matches(analytics: DataFrame) -> DataFrame:
     sales = keyed.where((F.col("transaction_status") == "Completed") & matchable)
     cancels = keyed.where(F.col("transaction_status") == "Cancelled")
     events = sales.select(
-        "_customer",
-        "_product",
+        *PAIR,
         "invoice_date",
         F.lit(0).alias("_kind"),
         "analytics_id",
@@ -48,30 +65,44 @@ def cancellation_matches(analytics: DataFrame) -> DataFrame:
         ).alias("_sale"),
     ).unionByName(
         cancels.where(matchable).select(
-            "_customer",
-            "_product",
+            *PAIR,
             "invoice_date",
             F.lit(1).alias("_kind"),
             "analytics_id",
-            F.lit(None)
-            .cast(
-                "struct<sale_analytics_id:bigint,sale_invoice_no:string,"
-                "sale_invoice_date:timestamp_ntz,sale_quantity:int>"
-            )
-            .alias("_sale"),
+            F.lit(None).cast(SALE).alias("_sale"),
         )
     )
+    return events, cancels
+
+
+def latest_sales(events: DataFrame) -> DataFrame:
+    """For every cancellation event: (analytics_id, the latest sale at or before it)."""
+    ranged = materialize(
+        events.repartitionByRange(*PAIR, *ORDER).withColumn("_part", F.spark_partition_id())
+    )
     so_far = (
-        Window.partitionBy("_customer", "_product")
-        .orderBy("invoice_date", "_kind", "analytics_id")
+        Window.partitionBy("_part", *PAIR)
+        .orderBy(*ORDER)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
-        events.withColumn("_last_sale", F.last("_sale", ignorenulls=True).over(so_far))
-        .where(F.col("_kind") == 1)
-        .select("analytics_id", "_last_sale")
+    local = ranged.withColumn("_local", F.last("_sale", ignorenulls=True).over(so_far))
+    last_in_part = F.max(
+        F.when(F.col("_kind") == 0, F.struct("invoice_date", "analytics_id", "_sale"))
+    )
+    summaries = ranged.groupBy("_part", *PAIR).agg(last_in_part.alias("_last"))
+    earlier = Window.partitionBy(*PAIR).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.select(
+        "_part", *PAIR, F.max("_last").over(earlier).getField("_sale").alias("_carry")
+    )
+    cancels = local.where(F.col("_kind") == 1)
+    return cancels.join(carried, ["_part", *PAIR], "left").select(
+        "analytics_id", F.coalesce("_local", "_carry").alias("_last_sale")
     )
-    out = cancels.join(matched, "analytics_id", "left")
+
+
+def cancellation_matches(analytics: DataFrame) -> DataFrame:
+    events, cancels = _events(analytics)
+    out = cancels.join(latest_sales(events), "analytics_id", "left")
     return out.select(
         F.col("analytics_id").alias("cancel_analytics_id"),
         F.col("invoice_no").alias("cancel_invoice_no"),

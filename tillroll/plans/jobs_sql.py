@@ -784,3 +784,30 @@ SELECT line_id,
        CAST(row_number() OVER (ORDER BY invoice_date ASC NULLS FIRST, line_id) AS BIGINT) AS line_key
 FROM invoice_lines
 """
+
+CANCELLATION_MATCHES_SQL = WAREHOUSE_CTES + """
+, sales AS (
+    SELECT analytics_id, invoice_no, invoice_date, quantity,
+           upper(customer_id) AS cu, upper(stock_code) AS pr
+    FROM analytics
+    WHERE transaction_status = 'Completed' AND invoice_date IS NOT NULL
+      AND customer_id IS NOT NULL AND stock_code IS NOT NULL
+), cancels AS (
+    SELECT * FROM analytics WHERE transaction_status = 'Cancelled' AND invoice_date IS NOT NULL
+), candidates AS (
+    SELECT c.analytics_id AS cid, s.analytics_id AS sid,
+           row_number() OVER (PARTITION BY c.analytics_id
+                              ORDER BY s.invoice_date DESC, s.analytics_id DESC) AS rn
+    FROM cancels c
+    JOIN sales s ON s.cu = upper(c.customer_id) AND s.pr = upper(c.stock_code)
+                AND s.invoice_date <= c.invoice_date
+)
+SELECT c.analytics_id AS cancel_analytics_id, c.invoice_no AS cancel_invoice_no, c.stock_code,
+       c.customer_id, c.quantity AS cancel_quantity, c.invoice_date AS cancel_invoice_date,
+       s.analytics_id AS sale_analytics_id, s.invoice_no AS sale_invoice_no,
+       s.invoice_date AS sale_invoice_date, s.quantity AS sale_quantity,
+       date_diff('minute', s.invoice_date, c.invoice_date) / 60.0 AS hours_after_sale
+FROM cancels c
+LEFT JOIN candidates m ON m.cid = c.analytics_id AND m.rn = 1
+LEFT JOIN sales s ON s.analytics_id = m.sid
+"""
