@@ -10,10 +10,10 @@ without a join.
 
 Fact loading looks each line up in the three other dimensions.  A dimension
 is broadcast only after its row count, read from the materialised dimension,
-is found below ``broadcast_rows``; larger ones use a shuffle join in which the
-few hottest values (a customer with a tenth of all lines, the anonymous
-customer) are split off and joined by broadcast, so no task receives a whole
-hot key.
+is found within ``joins.BROADCAST_ROWS``; larger ones use a shuffle join in
+which the few hottest values (a customer with a tenth of all lines, the
+anonymous customer) are split off and joined by broadcast, so no task
+receives a whole hot key.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_key, day_name, is_weekend, month_name
 from tillroll.functions.text import fold
-from tillroll.operators.joins import BROADCAST_ROWS, broadcast_if_small, skew_safe_join
+from tillroll.operators.joins import broadcast_if_small, skew_safe_join
 from tillroll.operators.keys import dense_keys
 from tillroll.runtime import materialize
 from tillroll.schemas import (
@@ -39,6 +39,7 @@ from tillroll.schemas import (
     UNKNOWN_PRODUCT_DESCRIPTION,
 )
 
+
 def dim_date(analytics: DataFrame) -> DataFrame:
     """One row per observed invoice day; no unknown member."""
     d = F.col("full_date")
@@ -180,10 +181,6 @@ def build_dimensions(analytics: DataFrame) -> Dimensions:
     )
 
 
-def _lookup_table(dim: DataFrame, value: str, key: str) -> DataFrame:
-    return dim.select(fold(F.col(value)).alias("_lookup"), F.col(key))
-
-
 def attach_key(
     lines: DataFrame,
     value: Column,

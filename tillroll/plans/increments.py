@@ -131,15 +131,10 @@ def batch_label(number: int) -> str:
     return f"{number:012d}"
 
 
-def load_day_label(day: dt.date) -> str:
-    return day.isoformat()
-
-
 __all__ = [
     "BATCHES",
     "BatchedLayer",
     "CLEANED_SCHEMA",
     "batch_label",
-    "load_day_label",
     "new_cleaned_lines",
 ]

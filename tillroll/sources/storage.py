@@ -38,15 +38,6 @@ def write_clustered(
     writer.parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path`` (with ``schema`` if given), or None if there is none."""
     try:
@@ -63,10 +54,6 @@ def append_rows(spark: SparkSession, path: str, rows: list[tuple], schema: str)
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def single_value(df: DataFrame, column: str):
-    row = df.agg(F.max(column)).first()
-    return row[0] if row else None
-
 
 VERSIONS = "location string, recorded_at timestamp"
 
