@@ -68,3 +68,24 @@ def test_as_of_matching_spans_partitions(spark):
     got = {r["analytics_id"]: r["_last_sale"]["sale_analytics_id"] for r in latest_sales(events).collect()}
     want = {i: i - 1 for i in range(400) if i % 7 == 3}
     assert got == want
+
+
+def test_percent_rounds_exact_halves_and_near_halves(spark):
+    from tillroll.functions.money import percent
+
+    rows = [
+        (1, 8, 12.5, 12.5),  # 12.5 exactly
+        (1, 32, 3.13, 3.12),  # 3.125: half up / half to even
+        (3, 32, 9.38, 9.38),  # 9.375
+        (0, 7, 0.0, 0.0),
+        (5, 0, None, None),
+        # 100 * a / b just below a half at the third decimal, with large counts
+        (2_000_000_000 * 5 - 1, 2_000_000_000 * 1000, 0.5, 0.5),
+        (12_344_999_999, 1_000_000_000_000, 1.23, 1.23),
+    ]
+    df = spark.createDataFrame(rows, "a long, b long, up double, even double")
+    got = df.select(
+        percent(F.col("a"), F.col("b")).alias("u"), percent(F.col("a"), F.col("b"), True).alias("e"), "up", "even"
+    ).collect()
+    for r in got:
+        assert r["u"] == r["up"] and r["e"] == r["even"], r

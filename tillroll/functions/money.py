@@ -29,14 +29,27 @@ def round_money(c: ColumnLike) -> Column:
     return F.round(_col(c), 2).cast(REPORT_MONEY_TYPE)
 
 
+def _exact_div(num: Column, den: Column) -> Column:
+    """Integer floor division of non-negative decimal(38,0) values, exactly."""
+    return ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
+
+
 def percent(part: ColumnLike, whole: ColumnLike, half_even: bool = False) -> Column:
     """100 * part / whole rounded to 2 places, as a double; NULL when whole is 0.
 
-    The quotient is an exact decimal with 14 fractional digits, far more than
-    any count ratio needs to tell a true half from a near one.
+    For non-negative counts.  Rounding is done in exact integer arithmetic on
+    the value in hundredths of a percent, so a ratio that lands on a half is
+    rounded the same way however large the counts are: halves away from zero
+    by default, halves to even with ``half_even``.
     """
-    num = _col(part).cast("decimal(20,0)") * F.lit(100)
-    den = F.nullif(_col(whole).cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
-    ratio = F.try_divide(num, den)
-    rounded = F.bround(ratio, 2) if half_even else F.round(ratio, 2)
-    return rounded.cast("double")
+    a = _col(part).cast("decimal(38,0)")
+    b = F.nullif(_col(whole).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    if half_even:
+        scaled = a * F.lit(10000)
+        q = _exact_div(scaled, b)
+        r2 = F.pmod(scaled, b) * 2
+        bump = F.when(r2 > b, 1).when((r2 == b) & (F.pmod(q, F.lit(2)) == 1), 1).otherwise(0)
+        hundredths = q + bump
+    else:
+        hundredths = _exact_div(a * F.lit(20000) + b, b * 2)
+    return (hundredths.cast("double") / F.lit(100.0)).alias("percent")
