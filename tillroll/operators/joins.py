@@ -33,18 +33,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 def hot_keys(left: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
     """Keys of ``left`` holding more than ``share`` of its rows.
 
-    At most 1 / share keys can qualify, so the result is small by
-    construction and is materialised for the two joins that read it.
+    One pass over ``left``: rows are counted per key (NULL included, so the
+    per-key counts also give the total), and at most 1 / share keys can
+    qualify, so the result is small by construction.  It is materialised for
+    the two joins that read it.
     """
-    total = left.count()
+    counts = materialize(left.groupBy(key).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
     threshold = max(1, int(total * share))
-    found = (
-        left.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > threshold)
-        .select(key)
-    )
+    found = counts.where(F.col(key).isNotNull() & (F.col("count") > threshold)).select(key)
     return materialize(found)
 
 
