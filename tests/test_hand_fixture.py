@@ -95,3 +95,22 @@ def test_top_customers_rank_unknown(warehouse):
 
 def test_adjustment_count_skips_null_invoice(warehouse):
     assert adjustments.adjustment_count(warehouse.cleaned).first()[0] == 1
+
+
+def test_lookup_with_product_fallback(warehouse):
+    from tillroll.operators.star import lookup_keys
+
+    plain = {r["analytics_id"]: r["product_key"] for r in lookup_keys(warehouse.analytics, warehouse.dims).collect()}
+    fallback = {
+        r["analytics_id"]: r["product_key"]
+        for r in lookup_keys(warehouse.analytics, warehouse.dims, product_fallback=True).collect()
+    }
+    assert plain[10] is None and fallback[10] == 1
+    assert {k: v for k, v in plain.items() if k != 10} == {k: v for k, v in fallback.items() if k != 10}
+
+
+def test_case_sensitive_cleaning_keeps_case_variants(spark):
+    from tillroll.operators.cleaning import cleaned_layer
+
+    kept = {r["cleaned_id"] for r in cleaned_layer(fixture.staging(spark), case_sensitive=True).collect()}
+    assert kept == set(fixture.EXPECTED) | {3}
