@@ -33,7 +33,7 @@ WORDS = regex.compile(
 #: A space beside other white space: there a word's split depends on its neighbours.
 UNEVEN_SPACE = re.compile(r"\s | \s|^ | $")
 #: Entries that a worker keeps in each of its tables before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Tokens decoded at once, which bounds the index arrays of a very long text.
 DECODE_STEP = 65_536
 
@@ -129,6 +129,10 @@ class Codec:
         """Ids of one word as packed 32-bit integers."""
         raw = word.encode().decode("latin-1")
         size, lengths, pairs, base = len(raw), self.lengths, self.pairs, len(self.halves)
+        # Most words never step back: then the longest match from each end to the next is all.
+        taken = [token for _, (_, token) in self.longest.iter_long(raw)]
+        if all([pairs[a * base + b] for a, b in zip(taken, taken[1:])]):
+            return array("i", [self.ids[i] for i in taken]).tobytes()
         longest = [0] * size
         for end, (length, token) in self.longest.iter(raw):
             longest[end - length + 1] = token
