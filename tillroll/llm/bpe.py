@@ -83,7 +83,7 @@ class Codec:
         for token, i in number.items():
             raw = bytes(as_byte[c] for c in token)
             self.ids[i], self.lengths[i] = vocab[token], len(raw)
-            self.longest.add_word(raw.decode("latin-1"), (len(raw), i))
+            self.longest.add_word(raw.decode("latin-1"), i)
             texts[vocab[token]] = raw
         self.longest.make_automaton()
         self.shorter = [self._next_prefix(token, number) for token in number]
@@ -129,23 +129,17 @@ class Codec:
         """Ids of one word as packed 32-bit integers."""
         raw = word.encode().decode("latin-1")
         size, lengths, pairs, base = len(raw), self.lengths, self.pairs, len(self.halves)
-        # Most words never step back: then the longest match from each end to the next is all.
-        taken = [token for _, (_, token) in self.longest.iter_long(raw)]
-        if all([pairs[a * base + b] for a, b in zip(taken, taken[1:])]):
-            return array("i", [self.ids[i] for i in taken]).tobytes()
-        longest = [0] * size
-        for end, (length, token) in self.longest.iter(raw):
-            longest[end - length + 1] = token
-        at, token = 0, longest[0]
+        longest = self.longest.iter_long
         taken: list[int] = []
         dead = set()
+        at, token = 0, next(longest(raw))[1]
         while True:
             end = at + lengths[token]
             if end not in dead and (not taken or pairs[taken[-1] * base + token]):
                 taken.append(token)
                 if end == size:
                     return array("i", [self.ids[i] for i in taken]).tobytes()
-                at, token = end, longest[end]
+                at, token = end, next(longest(raw, end))[1]
                 continue
             token = self.shorter[token]
             while token < 0:  # nothing fits here: step back and shorten the token before

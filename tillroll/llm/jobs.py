@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, simhash
+from tillroll.llm import bpe, mixing, simhash
 from tillroll.sources.tables import read_table
 
 
@@ -31,3 +31,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document's three-word shingles and the group within three bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), length=3, distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_weights(sources: list[str | None]) -> list[int]:
+    """Weights 5, 2 and 1 by turns over the sources in order."""
+    return [(5, 2, 1)[i % 3] for i in range(len(sources))]
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, its source's size and target, and the words that the mix takes."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    size = mixing.word_count(F.col("text"))
+    return mixing.mix(documents, source_weights).select(
+        "doc_id",
+        size.alias("size"),
+        "mix.source_size",
+        "mix.target",
+        (size * F.size("mix.shards")).alias("taken"),
+    )
