@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, mixing, simhash
+from tillroll.llm import bpe, mixing, quality, simhash, url_filter
 from tillroll.sources.tables import read_table
 
 
@@ -49,3 +49,23 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "mix.target",
         (size * F.size("mix.shards")).alias("taken"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document and whether the classifier accepts it."""
+    return quality.judged(read_table(spark, folder, "documents")).select("doc_id", "quality_score", "accepted")
+
+
+#: Stated verdicts for hosts and paths.
+URL_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
