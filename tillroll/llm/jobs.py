@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, mixing, quality, simhash, url_filter
+from tillroll.llm import bpe, language_id, mixing, quality, simhash, url_filter
 from tillroll.sources.tables import read_table
 
 
@@ -69,3 +69,12 @@ URL_RULES = (
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learnt from two thirds of the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = language_id.language(documents.where(~held_out), F.col("text"))
+    predicted = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
