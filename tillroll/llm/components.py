@@ -58,7 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         state = tuple(links.agg(F.count("*"), F.sum(spread)).first())
         if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
         before = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

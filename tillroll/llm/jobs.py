@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language_id, mixing, quality, simhash, url_filter
+from tillroll.llm import bpe, language_id, line_dedup, mixing, quality, simhash, url_filter
 from tillroll.sources.tables import read_table
 
 
@@ -78,3 +78,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language_id.language(documents.where(~held_out), F.col("text"))
     predicted = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without lines that repeat elsewhere, and how many went."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "lines_removed")
