@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language_id, line_dedup, mixing, quality, simhash, url_filter
+from tillroll.llm import bpe, language_id, line_dedup, mixing, quality, simhash, url_filter, vector_dedup
 from tillroll.sources.tables import read_table
 
 
@@ -84,3 +84,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Each document's text without lines that repeat elsewhere, and how many went."""
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "lines_removed")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings at a cosine of 0.95 or more."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
