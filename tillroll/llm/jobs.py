@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language_id, line_dedup, mixing, quality, simhash, url_filter, vector_dedup
+from tillroll.llm import bpe, language_id, line_dedup, mixing, passage_dedup, quality, simhash, url_filter, vector_dedup
 from tillroll.sources.tables import read_table
 
 
@@ -89,3 +89,15 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings at a cosine of 0.95 or more."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that repeat an earlier passage of 100 bytes, and a digest of the rest."""
+    cleaned = passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
