@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language_id, line_dedup, mixing, passage_dedup, quality, simhash, url_filter, vector_dedup
+from tillroll.llm import bpe, language_id, line_dedup, mixing, passage_dedup, quality, simhash, text_search, url_filter, vector_dedup
 from tillroll.sources.tables import read_table
 
 
@@ -101,3 +101,9 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches, among all documents, of every document whose id is divisible by 50."""
+    documents = read_table(spark, folder, "documents")
+    return text_search.search(documents, documents.where("doc_id % 50 = 0"))
