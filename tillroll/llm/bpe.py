@@ -12,14 +12,14 @@ buffer that an offset table indexes.
 from __future__ import annotations
 
 import json
-import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,13 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: A space beside other white space: there a word's split depends on its neighbours.
-UNEVEN_SPACE = re.compile(r"\s | \s|^ | $")
-#: Entries that a worker keeps in each of its tables before it starts afresh.
-REMEMBERED = 150_000
+#: A space between other white space, where a text can't be cut into words.
+SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+INNER_SPACE = f"{SPACE} ({SPACE}|$)"
+#: Marks that are words of their own after letters.
+SENTENCE_MARKS = (".", ",", ";", ":", "!", "?")
+#: Characters encoded together, which bounds the arrays that hold their ids.
+ENCODE_STEP = 1 << 22
 #: Tokens decoded at once, which bounds the index arrays of a very long text.
 DECODE_STEP = 65_536
 
@@ -46,14 +49,14 @@ def byte_characters() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Answers of a function by argument; emptied when full, to bound memory."""
+    """Answers of a function by argument; emptied when it holds `most`, to bound memory."""
 
-    def __init__(self, answer: Callable) -> None:
-        self.answer = answer
+    def __init__(self, answer: Callable, most: int) -> None:
+        self.answer, self.most = answer, most
 
     def __missing__(self, key):
         value = self.answer(key)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         self[key] = value
         return value
@@ -86,6 +89,7 @@ class Codec:
             self.longest.add_word(raw.decode("latin-1"), i)
             texts[vocab[token]] = raw
         self.longest.make_automaton()
+        self.packed = [array("i", [i]).tobytes() for i in self.ids]
         self.shorter = [self._next_prefix(token, number) for token in number]
         self.special = dict(self._special(spec))
         names = sorted(self.special, key=len, reverse=True)
@@ -93,10 +97,11 @@ class Codec:
         self.offsets = np.zeros(max(texts) + 2, np.int64)
         self.offsets[[i + 1 for i in texts]] = [len(raw) for raw in texts.values()]
         np.cumsum(self.offsets, out=self.offsets)
+        self.sizes = np.diff(self.offsets)
         self.buffer = np.frombuffer(b"".join(texts[i] for i in sorted(texts)), np.uint8)
-        self.pairs = Remembered(self._compatible)
-        self.words = Remembered(self._encode_word)
-        self.after_space = Remembered(lambda word: self._encode_words(" " + word))
+        self.pairs = Remembered(self._compatible, 300_000)
+        self.words = Remembered(self._encode_word, 50_000)
+        self.after_space = Remembered(self._encode_after_space, 600_000)
 
     @staticmethod
     def _special(spec: dict) -> list[tuple[str, int]]:
@@ -127,64 +132,101 @@ class Codec:
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word as packed 32-bit integers."""
-        raw = word.encode().decode("latin-1")
-        size, lengths, pairs, base = len(raw), self.lengths, self.pairs, len(self.halves)
-        longest = self.longest.iter_long
+        raw = word if word.isascii() else word.encode().decode("latin-1")
+        size, lengths, shorter, pairs, base = len(raw), self.lengths, self.shorter, self.pairs, len(self.halves)
         taken: list[int] = []
         dead = set()
-        at, token = 0, next(longest(raw))[1]
-        while True:
-            end = at + lengths[token]
-            if end not in dead and (not taken or pairs[taken[-1] * base + token]):
-                taken.append(token)
-                if end == size:
-                    return array("i", [self.ids[i] for i in taken]).tobytes()
-                at, token = end, next(longest(raw, end))[1]
-                continue
-            token = self.shorter[token]
-            while token < 0:  # nothing fits here: step back and shorten the token before
-                dead.add(at)
-                token = taken.pop()
-                at -= lengths[token]
-                token = self.shorter[token]
+        at, before, longest = 0, -1, self.longest.iter_long(raw)
+        while at < size:
+            _, token = next(longest)
+            end, shortened = at + lengths[token], False
+            while end in dead or before >= 0 and not pairs[before * base + token]:
+                token, shortened = shorter[token], True
+                while token < 0:  # nothing fits here: step back and shorten the token before
+                    dead.add(at)
+                    token = taken.pop()
+                    at -= lengths[token]
+                    before, token = taken[-1] if taken else -1, shorter[token]
+                end = at + lengths[token]
+            taken.append(token)
+            at, before = end, token
+            if shortened:
+                longest = self.longest.iter_long(raw, at)
+        return b"".join([self.packed[i] for i in taken])
 
     def _encode_words(self, text: str) -> bytes:
         return b"".join([self.words[w] for w in WORDS.findall(text)])
 
-    def _encode_part(self, text: str) -> bytes:
-        """Ids of a text without special tokens.
+    def _encode_after_space(self, piece: str) -> bytes:
+        if piece.isalpha():
+            return self._encode_word(" " + piece)
+        if piece[-1:] in SENTENCE_MARKS and piece[:-1].isalpha():
+            return self.after_space[piece[:-1]] + self.words[piece[-1]]
+        return self._encode_words(" " + piece)
 
-        A space between two other characters always begins a word, so such a
-        text can be cut there without looking at its neighbours.
-        """
-        if UNEVEN_SPACE.search(text):
-            return self._encode_words(text)
-        first, *others = text.split(" ")
-        return self._encode_words(first) + b"".join(map(self.after_space.__getitem__, others))
+    def _encode_text(self, text: str) -> bytes:
+        parts = self.at_special.split(text) if self.at_special else [text]
+        ids = self.special
+        return b"".join(array("i", [ids[p]]).tobytes() if p in ids else self._encode_words(p) for p in parts)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; special tokens in it count as themselves."""
-        if not text:
-            return np.zeros(0, np.int32)
-        parts = self.at_special.split(text) if self.at_special else [text]
-        packed = [
-            array("i", [self.special[part]]).tobytes() if part in self.special else self._encode_part(part)
-            for part in parts
-        ]
-        return np.frombuffer(b"".join(packed), np.int32)
+        return np.frombuffer(self._encode_text(text or ""), np.int32)
 
-    def decode(self, ids: np.ndarray | None) -> str:
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, one after the other, and the number of ids of each.
+
+        A space always begins a word unless it stands between white space.  Other
+        texts are cut at their spaces, and every distinct piece is encoded once.
+        """
+        whole = pc.match_substring_regex(texts, INNER_SPACE)
+        for name in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, name))
+        pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts = pieces.offsets.to_numpy()[:-1]
+        coded = pieces.flatten().dictionary_encode()
+        places = coded.indices.to_numpy().copy()
+        known = [self.after_space[piece] for piece in coded.dictionary.to_pylist()]
+        # what precedes the first space, or all of a text that wasn't cut, stands for itself
+        places[starts] = len(known) + np.arange(len(starts))
+        first = pc.list_element(pieces, 0)
+        known += [self._encode_text(t) for t in pc.if_else(whole, texts, first).to_pylist()]
+        sizes = np.array([len(ids) // 4 for ids in known])
+        begins = np.cumsum(sizes) - sizes
+        taken = sizes[places]
+        shift = begins[places] - (np.cumsum(taken) - taken)
+        ids = np.frombuffer(b"".join(known), np.int32)[np.repeat(shift, taken) + np.arange(taken.sum())]
+        return ids, np.add.reduceat(taken, starts)
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Ids of many texts; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        ids, counts, at = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        while at < len(texts):
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + ENCODE_STEP, side="right")))
+            for out, part in zip((ids, counts), self._encode_some(texts[at:to])):
+                out.append(part)
+            at = to
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), np.concatenate(ids))
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; broken UTF-8 becomes replacement characters."""
-        if ids is None:
-            return ""
         out = []
         for at in range(0, len(ids), DECODE_STEP):
-            step = np.asarray(ids[at : at + DECODE_STEP], np.int64)
-            start, length = self.offsets[step], self.offsets[step + 1] - self.offsets[step]
+            step = ids[at : at + DECODE_STEP]
+            start, length = self.offsets[step], self.sizes[step]
             shift = start - (np.cumsum(length) - length)
             out.append(self.buffer[np.repeat(shift, length) + np.arange(length.sum())].tobytes())
         return b"".join(out).decode("utf-8", errors="replace")
 
+    def decode_all(self, rows: pa.Array) -> pa.Array:
+        """The texts of many sequences of ids; null gives the empty text."""
+        ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+        empty = rows.is_null().to_pylist()
+        return pa.array(["" if e else self.decode(ids[a:b]) for e, a, b in zip(empty, ends, ends[1:])], pa.string())
+
 
 @lru_cache(maxsize=2)
 def codec(vocabulary: str) -> Codec:
@@ -202,15 +244,13 @@ class Tokenizer:
         with open(vocabulary_file, encoding="utf-8") as file:
             shared = spark.sparkContext.broadcast(file.read())
 
-        @F.pandas_udf(T.ArrayType(T.IntegerType()))
-        def encode(texts: pd.Series) -> pd.Series:
-            own = codec(shared.value)
-            return pd.Series([own.encode(text) for text in texts], dtype=object)
+        @F.arrow_udf(T.ArrayType(T.IntegerType()))
+        def encode(texts: pa.Array) -> pa.Array:
+            return codec(shared.value).encode_all(texts)
 
-        @F.pandas_udf(T.StringType())
-        def decode(ids: pd.Series) -> pd.Series:
-            own = codec(shared.value)
-            return pd.Series([own.decode(row) for row in ids], dtype=object)
+        @F.arrow_udf(T.StringType())
+        def decode(ids: pa.Array) -> pa.Array:
+            return codec(shared.value).decode_all(ids)
 
         self._encode, self._decode = encode, decode
 
