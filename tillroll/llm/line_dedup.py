@@ -14,7 +14,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.llm.components import LINK, connected_components, merge_labels
 from tillroll.runtime import materialize, materialize_table
@@ -33,7 +32,7 @@ LINE = "doc long, doc_id long, line int, key long, high long, low long, words bi
 
 
 def describe(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """SimHash halves and 16-bit word signs of normalised lines."""
+    """SimHash halves of normalised lines, and their words as one byte each."""
     sizes = np.array([len(words) for words in lines])
     hashes = np.array([xxhash.xxh64_intdigest(w) for words in lines for w in words], np.uint64)
     wide = np.stack([hashes, (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)], axis=1)
@@ -44,7 +43,7 @@ def describe(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[byt
     counts = np.add.reduceat(bits, np.concatenate(steps), axis=0).view(np.uint8).reshape(-1, 128)
     totals = np.add.reduceat(counts, np.cumsum([0] + [len(s) for s in steps[:-1]]), axis=0, dtype=np.int64)
     prints = np.packbits(2 * totals > sizes[:, None], axis=1, bitorder="little").view(np.int64)
-    signs = hashes.astype(np.uint16)
+    signs = hashes.astype(np.uint8)
     return prints[:, 0], prints[:, 1], [signs[a : a + n].tobytes() for a, n in zip(starts, sizes)]
 
 
@@ -122,20 +121,18 @@ def close_lines(lines: DataFrame) -> DataFrame:
 
 
 def edit_similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs whose word sequences have at least this edit similarity."""
-
-    @F.pandas_udf(T.StringType())
-    def as_text(words: pd.Series) -> pd.Series:
-        """One character for each word, so that string distance counts words."""
-        return pd.Series([(np.frombuffer(w, np.uint16) % 50_000 + 256).astype("<u2").tobytes().decode("utf-16-le") for w in words])
+    """Those pairs whose word sequences have at least this edit similarity.
 
+    A word counts as the character that its byte stands for, so that string
+    distance counts words; one in 256 changed words looks unchanged.
+    """
     pairs = materialize(pairs.where("a <> b").distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     words = lines.select("key", "words").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    words = materialize(words.select("key", as_text("words").alias("words")))
+    words = materialize(words.select("key", F.decode("words", "ISO-8859-1").alias("words")))
     first, second = (words.select(F.col("key").alias(k), F.col("words").alias(f"words_{k}")) for k in "ab")
-    longer = F.greatest(F.length("words_a"), F.length("words_b"))
-    alike = F.levenshtein("words_a", "words_b") <= (1 - similarity) * longer + 1e-9
+    most = f"int(floor({1 - similarity:.6f} * greatest(length(words_a), length(words_b)) + 0.000001))"
+    alike = F.expr(f"abs(length(words_a) - length(words_b)) <= {most} and levenshtein(words_a, words_b, {most}) >= 0")
     return pairs.join(first, "a").join(second, "b").where(alike).select("a", "b")
 
 
