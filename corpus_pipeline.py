@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every copy, and the text that they decode to."""
-    return bpe.encode_documents(docs, jobs.tokenizer(spark))
+    return bpe.encode_documents(docs, jobs.vocabulary())
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -21,9 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: The word split of byte-level BPE vocabularies.
 WORDS = regex.compile(
@@ -35,7 +34,7 @@ SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x
 INNER_SPACE = f"{SPACE} ({SPACE}|$)"
 #: Marks that are words of their own after letters.
 SENTENCE_MARKS = (".", ",", ";", ":", "!", "?")
-#: Characters encoded together, which bounds the arrays that hold their ids.
+#: Bytes of text encoded together, which bounds what a task holds beside its input.
 ENCODE_STEP = 1 << 22
 #: Tokens decoded at once, which bounds the index arrays of a very long text.
 DECODE_STEP = 65_536
@@ -99,9 +98,9 @@ class Codec:
         np.cumsum(self.offsets, out=self.offsets)
         self.sizes = np.diff(self.offsets)
         self.buffer = np.frombuffer(b"".join(texts[i] for i in sorted(texts)), np.uint8)
-        self.pairs = Remembered(self._compatible, 300_000)
+        self.pairs = Remembered(self._compatible, 200_000)
         self.words = Remembered(self._encode_word, 50_000)
-        self.after_space = Remembered(self._encode_after_space, 600_000)
+        self.after_space = Remembered(self._encode_after_space, 200_000)
 
     @staticmethod
     def _special(spec: dict) -> list[tuple[str, int]]:
@@ -173,12 +172,13 @@ class Codec:
         """Ids of a whole text; special tokens in it count as themselves."""
         return np.frombuffer(self._encode_text(text or ""), np.int32)
 
-    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some texts, one after the other, and the number of ids of each.
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Ids of many texts; a null text has none.
 
         A space always begins a word unless it stands between white space.  Other
         texts are cut at their spaces, and every distinct piece is encoded once.
         """
+        texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, INNER_SPACE)
         for name in self.special:
             whole = pc.or_(whole, pc.match_substring(texts, name))
@@ -196,20 +196,8 @@ class Codec:
         taken = sizes[places]
         shift = begins[places] - (np.cumsum(taken) - taken)
         ids = np.frombuffer(b"".join(known), np.int32)[np.repeat(shift, taken) + np.arange(taken.sum())]
-        return ids, np.add.reduceat(taken, starts)
-
-    def encode_all(self, texts: pa.Array) -> pa.Array:
-        """Ids of many texts; a null text has none."""
-        texts = pc.fill_null(texts, "")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy())
-        ids, counts, at = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
-        while at < len(texts):
-            done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + ENCODE_STEP, side="right")))
-            for out, part in zip((ids, counts), self._encode_some(texts[at:to])):
-                out.append(part)
-            at = to
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), np.concatenate(ids))
+        ends = np.concatenate([[0], np.cumsum(np.add.reduceat(taken, starts))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; broken UTF-8 becomes replacement characters."""
@@ -234,39 +222,34 @@ def codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
-class Tokenizer:
-    """Column functions that encode and decode with a vocabulary file.
-
-    The file (a few MB) is read once, where the job is planned, and broadcast.
-    """
-
-    def __init__(self, spark: SparkSession, vocabulary_file: str) -> None:
-        with open(vocabulary_file, encoding="utf-8") as file:
-            shared = spark.sparkContext.broadcast(file.read())
-
-        @F.arrow_udf(T.ArrayType(T.IntegerType()))
-        def encode(texts: pa.Array) -> pa.Array:
-            return codec(shared.value).encode_all(texts)
-
-        @F.arrow_udf(T.StringType())
-        def decode(ids: pa.Array) -> pa.Array:
-            return codec(shared.value).decode_all(ids)
-
-        self._encode, self._decode = encode, decode
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of each whole text; a null text has none."""
-        return self._encode(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text of each id sequence; null gives the empty text."""
-        return self._decode(ids)
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of texts of about ENCODE_STEP bytes; a longer text has one of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+    at = 0
+    while at < len(texts):
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + ENCODE_STEP, side="right")))
+        yield slice(at, to)
+        at = to
 
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """doc_id, ids and decoded text of every document; repeated rows stay repeated.
+def encode_documents(documents: DataFrame, vocabulary_file: str) -> DataFrame:
+    """`doc_id`, `ids` and `decoded`, the text of those ids, for every document.
 
-    Columns other than `doc_id` and `text` are ignored.
+    A null or empty text has no ids and decodes to the empty text; repeated rows
+    stay repeated, and columns other than `doc_id` and `text` are ignored.  The
+    vocabulary (a few MB) is read where the job is planned, and broadcast.
     """
-    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    with open(vocabulary_file, encoding="utf-8") as file:
+        shared = documents.sparkSession.sparkContext.broadcast(file.read())
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(shared.value)
+        for batch in batches:
+            doc_ids, texts = batch.columns
+            for part in slices(texts):
+                ids = own.encode_all(texts[part])
+                yield pa.RecordBatch.from_arrays([doc_ids[part], ids, own.decode_all(ids)], ["doc_id", "ids", "decoded"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(convert, "doc_id long, ids array<int>, decoded string")

@@ -11,14 +11,14 @@ from tillroll.llm import bpe, language_id, line_dedup, mixing, passage_dedup, qu
 from tillroll.sources.tables import read_table
 
 
-def tokenizer(spark: SparkSession) -> bpe.Tokenizer:
+def vocabulary() -> str:
     """The byte-level vocabulary of 50,257 ids in the folder that TOKENIZER_DIR names."""
-    return bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
-    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer(spark))
+    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), vocabulary())
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
