@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("invoice_lines", "export_records", "audit_entries")
+TABLES = ("invoice_lines", "export_records", "audit_entries", "credit_notes")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -78,6 +78,10 @@ CASES = {
     "profile_raw_lines": (jobs.profile_raw_lines, sql.PROFILE_RAW_LINES_SQL, ()),
     "line_surrogate_keys": (jobs.line_surrogate_keys, sql.LINE_SURROGATE_KEYS_SQL, ()),
     "cancellation_matches": (jobs.cancellation_matches, sql.CANCELLATION_MATCHES_SQL, ()),
+    "invoice_reversals": (jobs.invoice_reversals, sql.INVOICE_REVERSALS_SQL, ()),
+    "product_description_history": (jobs.product_description_history, sql.PRODUCT_DESCRIPTION_HISTORY_SQL, ()),
+    "revenue_restatements": (jobs.revenue_restatements, sql.REVENUE_RESTATEMENTS_SQL, ()),
+    "repair_invoice_gaps": (jobs.repair_invoice_gaps, sql.REPAIR_INVOICE_GAPS_SQL, ()),
 }
 
 

@@ -25,25 +25,26 @@ def test_cleaning_limits_copy_groups_before_the_shuffle(spark, small_folder):
     assert plan.rfind("Partial") > plan.find("Exchange")
 
 
-def test_reports_read_only_the_columns_they_need(spark, small_folder):
+def test_single_readers_store_nothing_and_read_few_columns(spark, small_folder):
     w = Warehouse.from_folder(spark, small_folder)
     plan = _plan(checks.revenue_totals(w.analytics))
-    read = plan[plan.find("ReadSchema"):].split("\n")[0]
-    assert "completed_revenue" in read and "customer_id" not in read and "invoice_no" not in read
+    assert "stored" not in vars(w)
+    assert "imported_at" not in plan[plan.find("ReadSchema"):].split("\n")[0]
 
 
 def test_monthly_window_runs_over_aggregated_months(spark, small_folder):
     w = Warehouse.from_folder(spark, small_folder)
-    plan = _plan(reports.monthly_growth(w.fact, w.dims))
+    plan = _plan(reports.monthly_growth(w.fact_with(), w.dims))
     window = plan.find("Window [lag(")
     assert window != -1
     below = plan[window:]
     # between the window and the scans there is a final aggregate of months
     assert below.find("HashAggregate") != -1
     assert below.find("HashAggregate") < below.find("Scan")
+    assert not {"product", "customer", "country"} & set(vars(w.dims))
 
 
-def test_dimensions_are_broadcast_after_a_size_check(spark, small_folder):
+def test_small_dimensions_are_broadcast(spark, small_folder):
     w = Warehouse.from_folder(spark, small_folder)
     plan = _plan(w.fact)
     assert plan.count("BroadcastHashJoin") >= 3

@@ -1,11 +1,10 @@
-"""The distributed paths used beyond single-task limits give the same answers."""
+"""Numbering, ranking and matching that spread over many tasks give the plain answers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import skew_safe_join
 from tillroll.operators.keys import dense_keys, rank_within_groups
 
 
@@ -13,7 +12,7 @@ def test_dense_keys_range_path_matches_row_number(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 37).alias("g"), (F.col("id") * 7919 % 5000).alias("v")
     )
-    got = dense_keys(df, [F.col("g"), F.col("v")], "k", start=2, single_task_rows=10)
+    got = dense_keys(df, [F.col("g"), F.col("v")], "k", start=2)
     want = df.withColumn("k", F.row_number().over(Window.orderBy("g", "v")) + 1)
     assert sorted(got.select("g", "v", "k").collect()) == sorted(want.collect())
 
@@ -25,26 +24,11 @@ def test_rank_within_groups_on_a_hot_group(spark):
         .otherwise(F.lit("cold")).alias("g"),
         ((F.col("id") * 7) % 3001).alias("o"),
     )
-    got = rank_within_groups(df, ["g"], "o", "r", single_task_rows=10)
+    got = rank_within_groups(df, ["g"], "o", "r")
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("o")))
     assert sorted(got.select("g", "o", "r").collect(), key=str) == sorted(want.collect(), key=str)
 
 
-def test_skew_safe_join_splits_hot_keys(spark):
-    left = spark.range(0, 4000).select(
-        F.when(F.col("id") < 3000, F.lit(1)).when(F.col("id") < 3500, F.lit(None))
-        .otherwise(F.col("id") % 50).alias("k"),
-        "id",
-    )
-    right = spark.range(0, 60).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    for how in ("inner", "left"):
-        got = skew_safe_join(left, right, "k", how, max_rows=5, share=0.01)
-        want = left.join(right, "k", how)
-        assert sorted(got.select("k", "id", "v").collect(), key=str) == sorted(
-            want.select("k", "id", "v").collect(), key=str
-        )
-
-
 def test_as_of_matching_spans_partitions(spark):
     """Made-up lines: one busy customer and product pair, sales and
     cancellations interleaved over many range partitions."""

@@ -53,3 +53,9 @@ def percent(part: ColumnLike, whole: ColumnLike, half_even: bool = False) -> Col
     else:
         hundredths = _exact_div(a * F.lit(20000) + b, b * 2)
     return (hundredths.cast("double") / F.lit(100.0)).alias("percent")
+
+
+def signed_percent(part: Column, whole: Column) -> Column:
+    """100 * part / whole for exact money of either sign, rounded once (halves away from zero)."""
+    units = lambda money: F.abs(money) * F.lit(10_000)
+    return percent(units(part), units(whole)) * F.signum(part) * F.signum(whole)

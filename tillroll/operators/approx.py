@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import fold
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.star import Dimensions
 
 RELATIVE_SD = 0.01
@@ -41,6 +40,6 @@ def approx_country_customers(fact: DataFrame, dims: Dimensions, rsd: float = REL
     per_key = fact.groupBy("country_key").agg(
         F.approx_count_distinct(identified, rsd).cast("double").alias("approx_customers")
     )
-    return per_key.join(broadcast_if_small(dims.country), "country_key").select(
+    return per_key.join(dims.country, "country_key").select(
         "country_name", "approx_customers"
     )

@@ -3,8 +3,8 @@
 A cancellation reverses the most recent earlier completed line of the same
 customer and product (both compared ignoring case) at or before the
 cancellation's time; among sales at the same minute the highest line id is
-the latest.  Lines without a customer or product cannot be matched and keep
-NULL sale columns.
+the latest.  Lines without a customer, product or date cannot be matched and
+keep NULL sale columns.
 
 This is an as-of join, written with Spark's own operators so that no
 (customer, product) pair has to fit in one task:
@@ -38,7 +38,7 @@ ORDER = ["invoice_date", "_kind", "analytics_id"]
 
 
 def _events(analytics: DataFrame) -> tuple[DataFrame, DataFrame]:
-    keyed = analytics.where(F.col("invoice_date").isNotNull()).select(
+    keyed = analytics.select(
         "analytics_id",
         "invoice_no",
         "stock_code",
@@ -50,6 +50,7 @@ def _events(analytics: DataFrame) -> tuple[DataFrame, DataFrame]:
         fold(F.col("stock_code")).alias("_product"),
     )
     matchable = F.col("_customer").isNotNull() & F.col("_product").isNotNull()
+    matchable &= F.col("invoice_date").isNotNull()
     sales = keyed.where((F.col("transaction_status") == "Completed") & matchable)
     cancels = keyed.where(F.col("transaction_status") == "Cancelled")
     events = sales.select(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_value, percent, round_money
 from tillroll.functions.text import fold
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.star import Dimensions, lookup_keys
+from tillroll.runtime import materialize
 from tillroll.schemas import MEASURES
 
 
@@ -206,28 +206,22 @@ def constraint_check(cleaned: DataFrame, dims: Dimensions, fact: DataFrame) -> D
         _key_rules("dim_country", dims.country, "country_key", "country_name"),
         _key_rules("fact_sales", fact, "sales_key", None),
     ]
-    refs = []
-    for column, dim in (
-        ("date_key", dims.date),
-        ("product_key", dims.product),
-        ("customer_key", dims.customer),
-        ("country_key", dims.country),
-    ):
-        found = fact.select(column).join(
-            broadcast_if_small(dim.select(column)),
-            column,
-            "left_semi",
-        )
-        missing = fact.agg(F.count(F.lit(1)).alias("_all")).crossJoin(
-            found.agg(F.count(F.lit(1)).alias("_found"))
-        )
-        refs.append(
-            missing.select(
-                F.lit("fact_sales").alias("table_name"),
-                F.lit(f"{column}_exists").alias("rule_name"),
-                (F.col("_all") - F.col("_found")).alias("violations"),
-            )
-        )
+    dim_of = {
+        "date_key": dims.date,
+        "product_key": dims.product,
+        "customer_key": dims.customer,
+        "country_key": dims.country,
+    }
+    # one pass over the fact gives its lines per key of every dimension
+    key = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("key")) for c in dim_of]))
+    used = materialize(fact.select(key.alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("_lines")).select("_k.*", "_lines"))
+    refs = [
+        used.where(F.col("name") == name)
+        .join(dim.select(F.col(name).alias("key")), "key", "left_anti")
+        .agg(F.coalesce(F.sum("_lines"), F.lit(0)).alias("violations"))
+        .select(F.lit("fact_sales").alias("table_name"), F.lit(f"{name}_exists").alias("rule_name"), "violations")
+        for name, dim in dim_of.items()
+    ]
     lengths = _as_rule_rows(
         cleaned.agg(
             *[

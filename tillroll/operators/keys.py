@@ -1,13 +1,12 @@
 """Dense surrogate keys and in-group positions without a single-task window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-partition, so it is used only after the input is counted and found within
-``SINGLE_TASK_ROWS``.  Beyond that, rows are range-partitioned by the order, each
-partition is sorted and written out once (so partition membership and
-positions cannot change between passes), the rows per partition are counted,
-and each partition adds the running total of the partitions before it to its
-local positions.  The offsets table has one row per partition, a bound fixed
-by the plan rather than by the data, so it is broadcast.
+partition.  Instead rows are range-partitioned by the order, each partition is
+sorted and written out once (so partition membership and positions cannot
+change between passes), the rows per partition are counted, and each partition
+adds the running total of the partitions before it to its local positions.  The
+offsets table has one row per partition, a bound fixed by the plan rather than
+by the data, so it is broadcast.
 """
 
 from __future__ import annotations
@@ -17,15 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import skew_safe_join
 from tillroll.runtime import materialize
 
 _PID = "_part"
 _POS = "_pos"
 
-# Inputs up to this many rows are numbered by one sorted task.
-SINGLE_TASK_ROWS = 1_000_000
-
 
 def dense_keys(
     df: DataFrame,
@@ -33,7 +28,6 @@ def dense_keys(
     name: str,
     start: int = 1,
     key_type: str = "bigint",
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``: start, start+1, ... following ``order_by``.
 
@@ -42,9 +36,6 @@ def dense_keys(
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     df = materialize(df)
-    if df.count() <= single_task_rows:
-        numbered = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
-        return df.withColumn(name, numbered.cast(key_type))
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -67,7 +58,6 @@ def rank_within_groups(
     group_by: Sequence[Column | str],
     order_by: str,
     name: str,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row within its group.
 
@@ -75,16 +65,14 @@ def rank_within_groups(
     NULL group values equal to each other, but a large group is spread over
     many range partitions instead of landing in one task: each row gets its
     global position in (group, order) order, and its rank is that position
-    minus the position of its group's first row.  Rows meet their group's
-    first position through ``skew_safe_join``, so a hot group is split too.
+    minus the position of its group's first row.  Spark splits a hot group in
+    the join with those first positions.
     """
     group = F.struct(*[F.col(c) if isinstance(c, str) else c for c in group_by])
     with_group = df.withColumn("_grp", group)
-    positioned = dense_keys(
-        with_group, [F.col("_grp"), F.col(order_by)], "_gpos", single_task_rows=single_task_rows
-    )
+    positioned = dense_keys(with_group, [F.col("_grp"), F.col(order_by)], "_gpos")
     firsts = positioned.groupBy("_grp").agg(F.min("_gpos").alias("_gfirst"))
-    ranked = skew_safe_join(positioned, firsts, "_grp")
+    ranked = positioned.join(firsts, "_grp")
     return ranked.withColumn(name, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int")).drop(
         "_grp", "_gpos", "_gfirst"
     )

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent
 from tillroll.functions.text import blank_to_null, empty_to_null
-from tillroll.operators.joins import skew_safe_join
 from tillroll.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
 
 
@@ -32,10 +31,8 @@ def raw_lines(invoice_lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> D
 def _customer_number(text: Column) -> Column:
     """A customer id text read as a whole number, NULL unless it is one."""
     trimmed = F.btrim(text, F.lit(" \t"))
-    numeric = trimmed.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$")
-    as_decimal = F.when(numeric, trimmed.try_cast("decimal(38,6)"))
-    whole = as_decimal == F.floor(as_decimal)
-    return F.when(whole, as_decimal.try_cast("bigint"))
+    digits = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)(\.0*)?$", 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def standardize_columns(invoice_lines: DataFrame) -> DataFrame:
@@ -124,7 +121,7 @@ def duplicate_rows(invoice_lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    members = skew_safe_join(raw.select("line_id", "_grp"), sizes, "_grp")
+    members = raw.select("line_id", "_grp").join(sizes, "_grp")
     return members.join(invoice_lines, "line_id").select(
         "line_id", *BUSINESS_COLUMNS, "group_size"
     )

@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, round_money
+from tillroll.functions.money import percent, round_money, signed_percent
 from tillroll.functions.text import fold
-from tillroll.operators.joins import broadcast_if_small, skew_safe_join
 from tillroll.operators.star import Dimensions
 
 
@@ -25,7 +24,7 @@ def _invoice() -> Column:
 
 def _month_lines(fact: DataFrame, dims: Dimensions) -> DataFrame:
     months = dims.date.select("date_key", "calendar_year", "calendar_month", "month_name")
-    return fact.join(broadcast_if_small(months), "date_key")
+    return fact.join(months, "date_key")
 
 
 def sales_kpis(fact: DataFrame) -> DataFrame:
@@ -71,15 +70,14 @@ def monthly_growth(fact: DataFrame, dims: Dimensions) -> DataFrame:
     )
     previous = F.lag("net_revenue").over(Window.orderBy("calendar_year", "calendar_month"))
     with_prev = months.withColumn("_prev", previous)
-    change = (F.col("net_revenue") - F.col("_prev")) * F.lit(100)
-    growth = F.try_divide(change, F.nullif(F.col("_prev"), F.lit(0)))
+    growth = signed_percent(F.col("net_revenue") - F.col("_prev"), F.col("_prev"))
     return with_prev.select(
         "calendar_year",
         "calendar_month",
         "month_name",
         round_money("net_revenue").alias("total_net_revenue"),
         round_money("_prev").alias("previous_month_revenue"),
-        F.round(growth, 2).cast("double").alias("growth_percentage"),
+        growth.alias("growth_percentage"),
     ).orderBy("calendar_year", "calendar_month")
 
 
@@ -92,7 +90,7 @@ def country_performance(fact: DataFrame, dims: Dimensions) -> DataFrame:
         ),
     )
     return (
-        per_key.join(broadcast_if_small(dims.country), "country_key")
+        per_key.join(dims.country, "country_key")
         .select(
             "country_name",
             round_money("_net").alias("total_net_revenue"),
@@ -131,7 +129,7 @@ def product_revenue(fact: DataFrame, dims: Dimensions, n: int = 20) -> DataFrame
         round_money(F.sum("completed_revenue")).alias("revenue"),
     )
     return (
-        skew_safe_join(per_key, dims.product, "product_key")
+        per_key.join(dims.product, "product_key")
         .orderBy(F.desc("revenue"), "stock_code")
         .limit(n)
         .select("stock_code", "product_description", "units_sold", "revenue")
@@ -156,7 +154,7 @@ def top_customers(fact: DataFrame, dims: Dimensions, n: int = 10) -> DataFrame:
     """Customers by net revenue; the unknown customer is ranked like any other."""
     per_key = fact.groupBy("customer_key").agg(round_money(F.sum("net_revenue")).alias("net_revenue"))
     return (
-        skew_safe_join(per_key, dims.customer, "customer_key")
+        per_key.join(dims.customer, "customer_key")
         .orderBy(F.desc("net_revenue"), "customer_id")
         .limit(n)
         .select("customer_id", "net_revenue")
@@ -170,7 +168,7 @@ def country_monthly_revenue(fact: DataFrame, dims: Dimensions) -> DataFrame:
         F.count_distinct(_invoice()).alias("invoices"),
     )
     return (
-        per_key.join(broadcast_if_small(dims.country), "country_key")
+        per_key.join(dims.country, "country_key")
         .select(
             "country_name", "calendar_year", "calendar_month", "completed_revenue", "net_revenue", "invoices"
         )
@@ -191,7 +189,7 @@ def customer_monthly_activity(fact: DataFrame, dims: Dimensions) -> DataFrame:
             round_money(F.sum("net_revenue")).alias("net_revenue"),
         )
     )
-    return skew_safe_join(per_key, dims.customer, "customer_key").select(
+    return per_key.join(dims.customer, "customer_key").select(
         "customer_id", "calendar_year", "calendar_month", "completed_invoices", "units_sold", "net_revenue"
     )
 

@@ -8,26 +8,24 @@ skew-safe ``dense_keys``.  The date dimension holds only observed days and
 its key is the day itself as yyyyMMdd, so the fact derives ``date_key``
 without a join.
 
-Fact loading looks each line up in the three other dimensions.  A dimension
-is broadcast only after its row count, read from the materialised dimension,
-is found within ``joins.BROADCAST_ROWS``; larger ones use a shuffle join in
-which the few hottest values (a customer with a tenth of all lines, the
-anonymous customer) are split off and joined by broadcast, so no task
-receives a whole hot key.
+Fact loading looks each line up in the three other dimensions.  They are stored
+as Parquet tables, so Spark knows their size in bytes: small ones are broadcast,
+larger ones joined by a shuffle whose oversized partitions Spark splits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_key, day_name, is_weekend, month_name
 from tillroll.functions.text import fold
-from tillroll.operators.joins import broadcast_if_small, skew_safe_join
 from tillroll.operators.keys import dense_keys
-from tillroll.runtime import materialize
+from tillroll.runtime import materialize_table
 from tillroll.schemas import (
     DIM_DATE_COLUMNS,
     FACT_COLUMNS,
@@ -171,14 +169,27 @@ class Dimensions:
     country: DataFrame
 
 
-def build_dimensions(analytics: DataFrame) -> Dimensions:
-    """Build and materialise the four dimensions (each read several times later)."""
-    return Dimensions(
-        date=materialize(dim_date(analytics)),
-        product=materialize(dim_product(analytics)),
-        customer=materialize(dim_customer(analytics)),
-        country=materialize(dim_country(analytics)),
-    )
+class StoredDimensions:
+    """The four dimensions of an analytics layer, each built and stored when first read."""
+
+    def __init__(self, analytics: DataFrame):
+        self.analytics = analytics
+
+    @cached_property
+    def date(self) -> DataFrame:
+        return materialize_table(dim_date(self.analytics), "dim-date")
+
+    @cached_property
+    def product(self) -> DataFrame:
+        return materialize_table(dim_product(self.analytics), "dim-product")
+
+    @cached_property
+    def customer(self) -> DataFrame:
+        return materialize_table(dim_customer(self.analytics), "dim-customer")
+
+    @cached_property
+    def country(self) -> DataFrame:
+        return materialize_table(dim_country(self.analytics), "dim-country")
 
 
 def attach_key(
@@ -190,42 +201,33 @@ def attach_key(
     how: str = "inner",
 ) -> DataFrame:
     """Join ``lines`` to ``dim`` on folded ``value`` = folded ``dim_value``, adding ``key``.
-
-    The dimension is broadcast only after its size is checked; a larger one
-    is joined with hot lookup values split off (see ``skew_safe_join``).
-    """
+"""
     lookup = dim.select(fold(F.col(dim_value)).alias("_lookup"), F.col(key))
     keyed = lines.withColumn("_lookup", fold(value))
-    return skew_safe_join(keyed, lookup, "_lookup", how).drop("_lookup")
+    return keyed.join(lookup, "_lookup", how).drop("_lookup")
+
 
+# For each key of the fact: the line's column, its unknown member, and the dimension.
+LOOKUPS = {
+    "product_key": ("stock_code", UNKNOWN_PRODUCT_CODE, "product", "stock_code"),
+    "customer_key": ("customer_id", UNKNOWN_CUSTOMER, "customer", "customer_id"),
+    "country_key": ("country", UNKNOWN_COUNTRY, "country", "country_name"),
+}
 
-def fact_sales(analytics: DataFrame, dims: Dimensions) -> DataFrame:
-    """Dated analytics lines with their four dimension keys; undated lines are left out.
 
-    A NULL code, customer or country is looked up as its unknown member.
+def fact_sales(
+    analytics: DataFrame, dims: Dimensions | StoredDimensions, keys: Sequence[str] = tuple(LOOKUPS)
+) -> DataFrame:
+    """Dated analytics lines with their dimension keys; undated lines are left out.
+
+    A NULL code, customer or country is looked up as its unknown member.  Readers
+    that need only some of the keys name them in ``keys`` and spare the others'
+    joins; the columns of those are absent.
     """
-    dated = analytics.where(F.col("invoice_date").isNotNull())
-    keyed = attach_key(
-        dated,
-        F.coalesce(F.col("stock_code"), F.lit(UNKNOWN_PRODUCT_CODE)),
-        dims.product,
-        "stock_code",
-        "product_key",
-    )
-    keyed = attach_key(
-        keyed,
-        F.coalesce(F.col("customer_id"), F.lit(UNKNOWN_CUSTOMER)),
-        dims.customer,
-        "customer_id",
-        "customer_key",
-    )
-    keyed = attach_key(
-        keyed,
-        F.coalesce(F.col("country"), F.lit(UNKNOWN_COUNTRY)),
-        dims.country,
-        "country_name",
-        "country_key",
-    )
+    keyed = analytics.where(F.col("invoice_date").isNotNull())
+    for key in keys:
+        column, unknown, dim, value = LOOKUPS[key]
+        keyed = attach_key(keyed, F.coalesce(F.col(column), F.lit(unknown)), getattr(dims, dim), value, key)
     columns = {
         "sales_key": F.col("analytics_id"),
         "source_analytics_id": F.col("analytics_id"),
@@ -233,7 +235,8 @@ def fact_sales(analytics: DataFrame, dims: Dimensions) -> DataFrame:
         "invoice_datetime": F.col("invoice_date"),
         "created_at": F.current_timestamp(),
     }
-    return keyed.select(*[(columns.get(c, F.col(c))).alias(c) for c in FACT_COLUMNS])
+    wanted = [c for c in FACT_COLUMNS if c not in LOOKUPS or c in keys]
+    return keyed.select(*[(columns.get(c, F.col(c))).alias(c) for c in wanted])
 
 
 def lookup_keys(analytics: DataFrame, dims: Dimensions, product_fallback: bool = False) -> DataFrame:
@@ -248,7 +251,7 @@ def lookup_keys(analytics: DataFrame, dims: Dimensions, product_fallback: bool =
         code = F.coalesce(code, F.lit(UNKNOWN_PRODUCT_CODE))
     dates = dims.date.select(F.col("date_key").alias("_date_lookup"), F.col("date_key"))
     keyed = analytics.withColumn("_date_lookup", date_key("invoice_date_only"))
-    keyed = keyed.join(broadcast_if_small(dates), "_date_lookup", "left").drop("_date_lookup")
+    keyed = keyed.join(dates, "_date_lookup", "left").drop("_date_lookup")
     keyed = attach_key(keyed, code, dims.product, "stock_code", "product_key", how="left")
     keyed = attach_key(
         keyed,

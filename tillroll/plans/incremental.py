@@ -98,7 +98,7 @@ class DailyMerge:
             return False
         batch = self.staging.where(F.col("_load_day") == F.lit(day)).drop("_load_day")
         source_rows = batch.count() if lines is None else lines
-        inserted = new_cleaned_lines(batch, self.stored(), batch_rows=source_rows)
+        inserted = new_cleaned_lines(batch, self.stored())
         self._commit(label, MERGE_STEP, source_rows, inserted)
         return True
 
@@ -115,7 +115,7 @@ class DailyMerge:
             return 0
         batch = self.staging.where(F.col("_load_day").isin(list(pending)))
         inserted = materialize(
-            new_cleaned_lines(batch, self.stored(), sum(pending.values()), extra=("_load_day",))
+            new_cleaned_lines(batch, self.stored(), extra=("_load_day",))
         )
         # one row per merged day: bounded by the calendar
         per_day = dict(inserted.groupBy("_load_day").count().collect())

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import classify, copy_group, deduplicate, normalize_text
-from tillroll.operators.joins import BROADCAST_ROWS, is_small
 from tillroll.runtime import materialize
 from tillroll.schemas import CLEANED_BUSINESS_COLUMNS, CLEANED_COLUMNS
 from tillroll.sources.storage import append_rows, read_if_exists
@@ -99,30 +98,23 @@ CLEANED_SCHEMA = (
 def new_cleaned_lines(
     batch: DataFrame,
     stored: DataFrame,
-    batch_rows: int | None = None,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cleaned lines of ``batch`` that copy neither a stored line nor a lower id in the batch.
 
-    The batch's kept lines are materialised and counted.  When they are few
-    enough to broadcast, the stored layer is only scanned and probed against
-    the batch's copy keys (no shuffle of the stored layer); the stored layer
-    holds each copy key once, so the matches are no more than the batch and
-    are broadcast back for the anti-join.  A larger batch uses a shuffle join.
-    ``batch_rows``, when the caller already knows the batch's line count, is
-    an upper bound of the kept lines and spares counting them.  ``extra``
-    batch columns are carried through.
+    Copies share their invoice time, so only stored lines from the span of times
+    in the batch are read; Parquet skips the files and row groups outside it.
+    ``extra`` batch columns are carried through.
     """
     kept = classify(deduplicate(normalize_text(batch)), extra).select(*CLEANED_COLUMNS, *extra)
     keyed = kept.withColumn("_grp", copy_group(CLEANED_BUSINESS_COLUMNS))
-    seen = stored.select(copy_group(CLEANED_BUSINESS_COLUMNS).alias("_grp"))
-    small = batch_rows <= BROADCAST_ROWS if batch_rows is not None else None
-    if small is None:
-        keyed = materialize(keyed)
-        small = is_small(keyed)
-    if small:
-        matched = seen.join(F.broadcast(keyed.select("_grp")), "_grp", "left_semi")
-        return keyed.join(F.broadcast(matched), "_grp", "left_anti").drop("_grp")
+    keyed = materialize(keyed)
+    first, last = keyed.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    when = F.col("invoice_date")
+    near = when.isNull() if first is None else when.isNull() | when.between(
+        F.lit(str(first)).cast("timestamp_ntz"), F.lit(str(last)).cast("timestamp_ntz")
+    )
+    seen = stored.where(near).select(copy_group(CLEANED_BUSINESS_COLUMNS).alias("_grp"))
     return keyed.join(seen, "_grp", "left_anti").drop("_grp")
 
 

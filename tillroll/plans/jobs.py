@@ -1,10 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the warehouse's
 input tables, and returns the job's result as a DataFrame.
 
-Jobs build only the layers they read.  A job over the star schema builds the
-cleaned and analytics layers, materialises analytics once, builds the four
-dimensions from it and loads the fact; a job over the cleaned layer stays a
-single lazy plan.
+Jobs build only the layers they read.  A job over the cleaned or analytics layer
+stays a single lazy plan; one over the star schema stores analytics once, builds
+the dimensions that it needs from it, and joins only those to the fact lines.
 """
 
 from __future__ import annotations
@@ -19,12 +18,14 @@ from tillroll.operators import (
     checks,
     cleaning,
     customers,
+    history,
     profiling,
     reports,
     star,
 )
+from tillroll.plans import builds
 from tillroll.plans.warehouse import Warehouse
-from tillroll.sources.tables import read_audit_entries, read_invoice_lines, staging_lines
+from tillroll.sources.tables import read_audit_entries, read_invoice_lines, read_table, staging_lines
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -35,31 +36,37 @@ def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def build_cleaned_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).cleaned
+    """Write, check, report on and log the cleaned layer."""
+    return builds.build_cleaned(builds.LayerStore(spark, folder), _warehouse(spark, folder).staging)
 
 
 def build_analytics_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).analytics
+    """Write, check and log the analytics layer."""
+    return builds.build_analytics(builds.LayerStore(spark, folder), _warehouse(spark, folder).cleaned)
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).dims.date
+    return builds.build_dimension(builds.LayerStore(spark, folder), "dim_date", _warehouse(spark, folder).analytics)
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).dims.product
+    """Write the product dimension and report codes with several descriptions."""
+    return builds.build_dimension(builds.LayerStore(spark, folder), "dim_product", _warehouse(spark, folder).stored)
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).dims.customer
+    """Write the customer dimension and compare its size with the known ids."""
+    return builds.build_dimension(builds.LayerStore(spark, folder), "dim_customer", _warehouse(spark, folder).stored)
 
 
 def build_dim_country(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).dims.country
+    """Write the country dimension and compare its size with the known countries."""
+    return builds.build_dimension(builds.LayerStore(spark, folder), "dim_country", _warehouse(spark, folder).stored)
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _warehouse(spark, folder).fact
+    """Write dimensions and fact, reconcile them with the analytics layer, and log the step."""
+    return builds.build_fact(builds.LayerStore(spark, folder), _warehouse(spark, folder).stored)
 
 
 # Cleaning checks ------------------------------------------------------------
@@ -146,27 +153,27 @@ def product_cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_checks(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return checks.dimension_checks(w.analytics, w.dims)
+    return checks.dimension_checks(w.stored, w.dims)
 
 
 def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return checks.unmatched_keys(w.analytics, w.dims)
+    return checks.unmatched_keys(w.stored, w.dims)
 
 
 def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return star.key_lookup(w.analytics, w.dims)
+    return star.key_lookup(w.stored, w.dims)
 
 
 def fact_count_check(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return checks.fact_count_check(w.analytics, w.fact)
+    return checks.fact_count_check(w.stored, w.fact)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return checks.revenue_reconciliation(w.analytics, w.fact)
+    return checks.revenue_reconciliation(w.stored, w.fact)
 
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,51 +185,51 @@ def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_kpis(_warehouse(spark, folder).fact)
+    return reports.sales_kpis(_warehouse(spark, folder).fact_with("customer_key"))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.monthly_revenue(w.fact, w.dims)
+    return reports.monthly_revenue(w.fact_with(), w.dims)
 
 
 def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.monthly_growth(w.fact, w.dims)
+    return reports.monthly_growth(w.fact_with(), w.dims)
 
 
 def country_performance(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.country_performance(w.fact, w.dims)
+    return reports.country_performance(w.fact_with("country_key", "customer_key"), w.dims)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.top_products(w.fact, w.dims)
+    return reports.top_products(w.fact_with("product_key"), w.dims)
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.product_revenue(w.fact, w.dims)
+    return reports.product_revenue(w.fact_with("product_key"), w.dims)
 
 
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cancellation_rate(_warehouse(spark, folder).fact)
+    return reports.cancellation_rate(_warehouse(spark, folder).fact_with())
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.top_customers(w.fact, w.dims)
+    return reports.top_customers(w.fact_with("customer_key"), w.dims)
 
 
 def country_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.country_monthly_revenue(w.fact, w.dims)
+    return reports.country_monthly_revenue(w.fact_with("country_key"), w.dims)
 
 
 def customer_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return reports.customer_monthly_activity(w.fact, w.dims)
+    return reports.customer_monthly_activity(w.fact_with("customer_key"), w.dims)
 
 
 # Adjustment investigation ---------------------------------------------------------
@@ -310,35 +317,55 @@ def audit_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return customers.customer_rfm(w.fact, w.dims)
+    return customers.customer_rfm(w.fact_with("customer_key"), w.dims)
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return customers.rfm_segments(w.fact, w.dims)
+    return customers.rfm_segments(w.fact_with("customer_key"), w.dims)
 
 
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return customers.customer_clusters(w.fact, w.dims)
+    return customers.customer_clusters(w.fact_with("customer_key"), w.dims)
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return customers.customer_cohorts(w.fact, w.dims)
+    return customers.customer_cohorts(w.fact_with("customer_key"), w.dims)
 
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return baskets.product_pairs(w.fact, w.dims)
+    return baskets.product_pairs(w.fact_with("product_key"), w.dims)
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.frequent_itemsets(_warehouse(spark, folder).fact)
+    return baskets.frequent_itemsets(_warehouse(spark, folder).fact_with("product_key"))
 
 
 def cancellation_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return cancellations.cancellation_matches(_warehouse(spark, folder).analytics)
+    return cancellations.cancellation_matches(_warehouse(spark, folder).stored)
+
+
+# Changes over time ------------------------------------------------------------------
+
+
+def invoice_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    return history.invoice_reversals(_warehouse(spark, folder).analytics, read_table(spark, folder, "credit_notes"))
+
+
+def product_description_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_description_history(_warehouse(spark, folder).analytics)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.revenue_restatements(_warehouse(spark, folder).staging)
+
+
+def repair_invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the repaired layer as a table of its own and report what was filled."""
+    return builds.build_repaired(builds.LayerStore(spark, folder), _warehouse(spark, folder).cleaned)
 
 
 # Approximate counts -------------------------------------------------------------------
@@ -350,24 +377,30 @@ def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_country_customers(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
-    return approx.approx_country_customers(w.fact, w.dims)
+    return approx.approx_country_customers(w.fact_with("country_key", "customer_key"), w.dims)
 
 
 # Warehouse runs ------------------------------------------------------------------------
 
 
 def run_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """A full refresh into a fresh target, continuing the given stage-run log."""
+    """A full refresh that continues the given stage-run log.
+
+    A run that was stopped is taken up where it stopped; after a finished one, the
+    next call starts anew in a folder of its own.
+    """
     from tillroll.plans.refresh import WarehouseRefresh
-    from tillroll.runtime import scratch_path
+    from tillroll.sources.storage import append_rows, read_if_exists
 
+    root = builds.folder_root(spark, "refresh", folder)
+    finished = read_if_exists(spark, f"{root}/finished", "run int")
+    number = finished.count() if finished is not None else 0
     refresh = WarehouseRefresh(
-        spark,
-        _warehouse(spark, folder).staging,
-        scratch_path(spark, "warehouse"),
-        earlier_log=read_audit_entries(spark, folder),
+        spark, _warehouse(spark, folder).staging, f"{root}/run-{number}", earlier_log=read_audit_entries(spark, folder)
     )
-    return refresh.run()
+    rows = refresh.run()
+    append_rows(spark, f"{root}/finished", [(number,)], "run int")
+    return rows
 
 
 def incremental_cleaned_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -793,7 +793,7 @@ CANCELLATION_MATCHES_SQL = WAREHOUSE_CTES + """
     WHERE transaction_status = 'Completed' AND invoice_date IS NOT NULL
       AND customer_id IS NOT NULL AND stock_code IS NOT NULL
 ), cancels AS (
-    SELECT * FROM analytics WHERE transaction_status = 'Cancelled' AND invoice_date IS NOT NULL
+    SELECT * FROM analytics WHERE transaction_status = 'Cancelled'
 ), candidates AS (
     SELECT c.analytics_id AS cid, s.analytics_id AS sid,
            row_number() OVER (PARTITION BY c.analytics_id
@@ -811,3 +811,88 @@ FROM cancels c
 LEFT JOIN candidates m ON m.cid = c.analytics_id AND m.rn = 1
 LEFT JOIN sales s ON s.analytics_id = m.sid
 """
+
+INVOICE_REVERSALS_SQL = WAREHOUSE_CTES + """
+, sales AS (
+    SELECT upper(invoice_no) AS inv, upper(stock_code) AS code, invoice_no, quantity, invoice_date
+    FROM analytics WHERE transaction_status = 'Completed' AND invoice_no IS NOT NULL
+), invoices AS (
+    SELECT inv, min(invoice_no) AS invoice_no, sum(quantity) AS sold, min(invoice_date) AS first_sale
+    FROM sales GROUP BY inv
+), credits AS (
+    SELECT upper(NULLIF(trim(invoice_no, ' '), '')) AS inv, upper(NULLIF(trim(stock_code, ' '), '')) AS code,
+           credited_at, units
+    FROM (SELECT DISTINCT ON (credit_line_id) * FROM credit_notes) WHERE units > 0
+), per_code AS (
+    SELECT s.inv, s.code, least(s.sold, sum(c.units)) AS cancelled
+    FROM (SELECT inv, code, sum(quantity) AS sold FROM sales GROUP BY inv, code) s
+    JOIN invoices i USING (inv)
+    JOIN credits c ON c.inv = s.inv AND c.code = s.code
+        AND (c.credited_at IS NULL OR i.first_sale IS NULL OR c.credited_at >= i.first_sale)
+    GROUP BY s.inv, s.code, s.sold
+)
+SELECT invoice_no, CAST(sold AS BIGINT) AS sold_units,
+       CAST(coalesce(sum(cancelled), 0) AS BIGINT) AS cancelled_units,
+       CAST(coalesce(sum(cancelled), 0) AS DOUBLE) / CAST(sold AS DOUBLE) AS cancelled_share
+FROM invoices LEFT JOIN per_code USING (inv) GROUP BY inv, invoice_no, sold
+"""
+
+PRODUCT_DESCRIPTION_HISTORY_SQL = WAREHOUSE_CTES + """
+, named AS (
+    SELECT *, upper(stock_code) AS code, upper(product_description) AS folded FROM analytics
+    WHERE stock_code IS NOT NULL AND product_description IS NOT NULL AND invoice_date IS NOT NULL
+), marked AS (
+    SELECT *, CASE WHEN folded = lag(folded) OVER w THEN 0 ELSE 1 END AS starts
+    FROM named WINDOW w AS (PARTITION BY code ORDER BY invoice_date, analytics_id)
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY code ORDER BY invoice_date, analytics_id) AS period FROM marked
+)
+SELECT (SELECT min(n.stock_code) FROM named n WHERE n.code = numbered.code) AS stock_code,
+       CAST(period AS BIGINT) AS period, min(product_description) AS product_description,
+       min(invoice_date) AS first_seen, max(invoice_date) AS last_seen, count(*) AS line_count
+FROM numbered GROUP BY code, period
+"""
+
+REVENUE_RESTATEMENTS_SQL = WAREHOUSE_CTES + """
+, added AS (
+    SELECT sales_year, sales_month,
+           CAST(year(imported_at AT TIME ZONE 'UTC') AS SMALLINT) AS load_year,
+           CAST(month(imported_at AT TIME ZONE 'UTC') AS TINYINT) AS load_month,
+           count(*) AS lines_added, CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,4)) AS net_revenue_added
+    FROM analytics JOIN invoice_lines ON line_id = analytics_id
+    WHERE analytics.invoice_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(net_revenue_added) OVER (
+    PARTITION BY sales_year, sales_month ORDER BY load_year, load_month) AS DECIMAL(38,4)) AS net_revenue_known
+FROM added
+"""
+
+REPAIR_INVOICE_GAPS_SQL = WAREHOUSE_CTES + """
+, agreed AS (
+    SELECT upper(invoice_no) AS inv,
+           CASE WHEN count(DISTINCT invoice_date) = 1 THEN min(invoice_date) END AS d,
+           CASE WHEN count(DISTINCT upper(customer_id)) = 1 THEN min(customer_id) END AS cu,
+           CASE WHEN count(DISTINCT upper(country)) = 1 THEN min(country) END AS co
+    FROM cleaned WHERE invoice_no IS NOT NULL GROUP BY 1
+), repaired AS (
+    SELECT cleaned_id, source_staging_id, invoice_no, stock_code, product_description, quantity,
+           coalesce(invoice_date, d) AS invoice_date, unit_price, coalesce(customer_id, cu) AS customer_id,
+           coalesce(country, co) AS country, transaction_status,
+           CAST((invoice_date IS NULL AND d IS NOT NULL) AS INT) + CAST((customer_id IS NULL AND cu IS NOT NULL) AS INT)
+           + CAST((country IS NULL AND co IS NOT NULL) AS INT) AS filled_columns
+    FROM cleaned LEFT JOIN agreed ON upper(invoice_no) = inv
+)
+SELECT cleaned_id, source_staging_id, invoice_no, stock_code, product_description, quantity, invoice_date,
+       unit_price, customer_id, country, transaction_status,
+       CASE WHEN invoice_no IS NULL THEN 'Missing Invoice Number'
+            WHEN stock_code IS NULL THEN 'Missing Stock Code'
+            WHEN product_description IS NULL THEN 'Missing Description'
+            WHEN customer_id IS NULL THEN 'Missing Customer ID'
+            WHEN country IS NULL THEN 'Missing Country'
+            WHEN unit_price < 0 THEN 'Negative Unit Price'
+            WHEN unit_price = 0 THEN 'Zero Unit Price'
+            WHEN quantity = 0 THEN 'Zero Quantity'
+            ELSE 'Valid' END AS data_quality_flag,
+       filled_columns
+FROM repaired
+"""

@@ -46,13 +46,13 @@ MANIFEST = "run_id string, item string, location string, value bigint, recorded_
 
 # Tables in write order, with the layout each is clustered by.
 TABLES = (
-    ("cleaned", ("invoice_date",), ("transaction_status", "stock_code")),
-    ("analytics", ("invoice_date",), ("transaction_status", "stock_code", "customer_id", "country")),
-    ("dim_date", ("date_key",), ()),
-    ("dim_product", ("product_key",), ()),
-    ("dim_customer", ("customer_key",), ()),
-    ("dim_country", ("country_key",), ()),
-    ("fact_sales", ("date_key",), ("product_key", "customer_key", "country_key")),
+    ("cleaned", ("to_date(invoice_date)", "transaction_status", "stock_code")),
+    ("analytics", ("invoice_date_only", "transaction_status", "stock_code", "customer_id", "country")),
+    ("dim_date", ("date_key",)),
+    ("dim_product", ("product_key",)),
+    ("dim_customer", ("customer_key",)),
+    ("dim_country", ("country_key",)),
+    ("fact_sales", ("date_key", "product_key", "customer_key", "country_key")),
 )
 
 # The audit stage that ends with each table, in order.
@@ -167,10 +167,10 @@ class WarehouseRefresh:
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run (or resume) the refresh; return the audit rows of this run."""
         state = self._current_run()
-        for table, range_by, sort_by in TABLES:
+        for table, layout in TABLES:
             if table not in state.tables:
                 location = f"{self.target}/{table}/v={state.run_id}-{uuid.uuid4().hex[:8]}"
-                write_clustered(self._build(state, table), location, range_by, sort_by)
+                write_clustered(self._build(state, table), location, layout)
                 self._record(state.run_id, table, location)
                 state.tables[table] = location
             if table in STAGE_ENDS:

@@ -1,11 +1,9 @@
 """The warehouse as a set of layers built from staged lines.
 
-``Warehouse`` builds each layer on first use and keeps it for later readers:
-the cleaned layer stays a lazy plan (Catalyst fuses it into whatever reads
-it), the analytics layer is written once as Parquet because the four
-dimensions and the fact all read it (each only a few of its columns), and the
-dimensions are materialised because each is small, read repeatedly and must
-have a checked size before a broadcast.
+``Warehouse`` builds each layer when it is first read.  The cleaned and analytics
+layers are lazy plans that Catalyst fuses into whatever reads them.  Readers that
+pass over analytics more than once, as dimensions and fact do, use ``stored``,
+which writes it once as Parquet.  A dimension is built only if it is read.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import cleaned_layer
 from tillroll.operators.enrichment import analytics_layer
-from tillroll.operators.star import Dimensions, build_dimensions, fact_sales
+from tillroll.operators.star import StoredDimensions, fact_sales
 from tillroll.runtime import materialize_table
 from tillroll.sources.tables import read_invoice_lines, staging_lines
 
@@ -38,12 +36,21 @@ class Warehouse:
 
     @cached_property
     def analytics(self) -> DataFrame:
-        return materialize_table(analytics_layer(self.cleaned), "analytics")
+        return analytics_layer(self.cleaned)
 
     @cached_property
-    def dims(self) -> Dimensions:
-        return build_dimensions(self.analytics)
+    def stored(self) -> DataFrame:
+        """The analytics layer, written down for several readers."""
+        return materialize_table(self.analytics, "analytics")
+
+    @cached_property
+    def dims(self) -> StoredDimensions:
+        return StoredDimensions(self.stored)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_sales(self.analytics, self.dims)
+        return fact_sales(self.stored, self.dims)
+
+    def fact_with(self, *keys: str) -> DataFrame:
+        """The fact with only these of its product, customer and country keys."""
+        return fact_sales(self.stored, self.dims, keys)

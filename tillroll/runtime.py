@@ -35,6 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder as the session names it, which later sessions find again."""
+    return (spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_root(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the checkpoint root for ``name``."""
     root = checkpoint_root(spark).rstrip("/")

@@ -7,10 +7,10 @@ or CRLF; the line reader takes CR as part of the line ending.  Every file is
 read with an explicit all-text schema and typed in a projection, so a value
 that does not parse exactly becomes NULL instead of failing the load.
 
-Load ids follow (file path, position in file).  CSV has no row index, so the
-position is recovered from the file split's start and the read order inside
-the split, and the ids are written out at once so they are never recomputed
-from a different split layout.
+Load ids follow (file path, position in file).  Text files have no row index, so
+the position is recovered from the file split's start and the read order inside
+the split, and the lines are written out at once so that positions are never
+recomputed from a different split layout.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-_INT = r"^[+-]?[0-9]{1,10}$"
-_PRICE = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,4})?$"
+_INT = r"^[+-]?0*[0-9]{1,10}$"
+_PRICE = r"^[+-]?0*[0-9]{1,8}(\.[0-9]{1,4}0*)?$"
 _DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
@@ -70,20 +70,31 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def read_staging_text(spark: SparkSession, folder: str) -> DataFrame:
-    """All data lines of every ``*.csv`` under ``folder``, fields as text, with their position."""
-    return (
-        spark.read.schema(TEXT_SCHEMA)
-        .options(**CSV_READ_OPTIONS)
-        .option("recursiveFileLookup", "true")
+    """All data lines of every ``*.csv`` under ``folder``, fields as text, with their position.
+
+    Files are read as lines, so that blank ones count too; the first line of
+    each file is its header.  A final carriage return belongs to the line ending.
+    """
+    lines = materialize(
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .csv(folder)
+        .option("lineSep", "\n")
+        .text(folder)
         .select(
-            "*",
+            F.regexp_replace("value", "\r$", "").alias("value"),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_read_pos"),
         )
     )
+    place = F.struct("_block", "_read_pos")
+    headers = lines.groupBy("_file").agg(F.min(place).alias("_header"))
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "multiLine", "encoding")}
+    fields = F.from_csv("value", F.lit(TEXT_SCHEMA), options)
+    data = lines.join(headers, "_file").where(place != F.col("_header"))
+    return data.select(fields.alias("_fields"), "_file", "_block", "_read_pos").select(
+        "_fields.*", "_file", "_block", "_read_pos"
+    )
 
 
 def type_staging(text: DataFrame) -> DataFrame:
@@ -104,8 +115,7 @@ def type_staging(text: DataFrame) -> DataFrame:
 
 def load_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed staging rows of a folder of CSV exports, numbered 1, 2, ... in file order."""
-    text = materialize(read_staging_text(spark, folder))
-    numbered = dense_keys(text, ["_file", "_block", "_read_pos"], "staging_id")
+    numbered = dense_keys(read_staging_text(spark, folder), ["_file", "_block", "_read_pos"], "staging_id")
     return type_staging(numbered)
 
 
@@ -122,7 +132,8 @@ def write_staging_csv(raw: DataFrame, path: str) -> None:
 
 
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TEXT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
+    # an exported description may hold line breaks
+    return spark.read.schema(TEXT_SCHEMA).options(**CSV_READ_OPTIONS | {"multiLine": "true"}).csv(path)
 
 
 def write_quality_report(report: DataFrame, path: str) -> None:

@@ -16,26 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_clustered(
-    df: DataFrame,
-    path: str,
-    range_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Write ``df`` laid out for selective reads.
-
-    Rows are range-partitioned on ``range_by`` (so each file covers a narrow
-    range and Parquet min/max statistics prune whole files) and sorted within
-    files on ``sort_by`` (so row groups prune on the lookup columns too).
+def write_clustered(df: DataFrame, path: str, layout: Sequence[str]) -> None:
+    """Write ``df`` ordered by the SQL expressions of ``layout``, for selective reads.
+
+    Each file covers a narrow range, so Parquet's minima and maxima prune whole
+    files and row groups; a range may split the rows of one day.
     """
-    out = df.repartitionByRange(*range_by) if range_by else df
-    if sort_by or range_by:
-        out = out.sortWithinPartitions(*range_by, *sort_by)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    order = [F.expr(c) for c in layout]
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
