@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.runtime import materialize, materialize_table
 
 #: Documents of a shard, queries that meet a shard together, and documents of a block.
-SHARD, QUERIES, BLOCK = 25_000, 4_000, 128
+SHARD, QUERIES, BLOCK = 10_000, 16_000, 128
 K1, B = 1.2, 0.75
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
 
@@ -34,14 +34,16 @@ def bag(text: bytes | None) -> tuple[np.ndarray, np.ndarray, int]:
     return hashes[order], np.fromiter(counts.values(), np.int32, len(counts))[order], len(words)
 
 
-def bags_of(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `words` (hashes), `counts` and `size` of every document."""
+def words_of(documents: DataFrame) -> DataFrame:
+    """`doc_id`, `word` (a hash) and `count` for every distinct word of every document."""
 
     @F.pandas_udf("words array<long>, counts array<int>, size int")
     def count(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([bag(text) for text in texts], columns=["words", "counts", "size"])
 
-    return documents.select("doc_id", count(F.col("text").cast("binary")).alias("bag")).select("doc_id", "bag.*")
+    bags = documents.select("doc_id", count(F.col("text").cast("binary")).alias("bag"))
+    zipped = F.arrays_zip(F.col("bag.words").alias("word"), F.col("bag.counts").alias("count"))
+    return bags.select("doc_id", F.explode(zipped).alias("w")).select("doc_id", "w.*")
 
 
 class BlockIndex:
@@ -49,11 +51,11 @@ class BlockIndex:
 
     def __init__(self, rows: pd.DataFrame, average: float) -> None:
         self.ids = rows["doc_id"].to_numpy()
-        sizes = rows["words"].str.len().to_numpy()
-        doc = np.repeat(np.arange(len(rows)), sizes)
-        word = np.concatenate([np.zeros(0, np.int64), *rows["words"]])
-        count = np.concatenate([np.zeros(0, np.int32), *rows["counts"]]).astype(np.float64)
-        length = rows["size"].to_numpy(np.float64)[doc]
+        words, counts, sizes = zip(*map(bag, rows["text"])) if len(rows) else ((), (), ())
+        doc = np.repeat(np.arange(len(rows)), [len(w) for w in words])
+        word = np.concatenate([np.zeros(0, np.int64), *words])
+        count = np.concatenate([np.zeros(0, np.int32), *counts]).astype(np.float64)
+        length = np.array(sizes, np.float64)[doc]
         order = np.lexsort((doc, word))
         self.doc, word = doc[order].astype(np.int32), word[order]
         self.weight = (count * (K1 + 1) / (count + K1 * (1 - B + B * length / average)))[order]
@@ -104,27 +106,26 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     word with the query are returned, so a null or empty query finds nothing.
     Rows without a doc_id are ignored; repeated rows are found repeatedly.
     """
-    bags = materialize_table(bags_of(documents.where("doc_id is not null")), "word-bags")
-    total, words = bags.agg(F.count("*"), F.sum("size")).first()
-    average = max(1.0, (words or 0) / max(1, total))
-    asked = bags_of(queries.where("doc_id is not null")).select(F.col("doc_id").alias("query_id"), F.explode("words").alias("word"))
-    asked = materialize(asked)
-    held = bags.select(F.explode("words").alias("word")).join(asked.select("word").distinct(), "word", "left_semi")
-    held = held.groupBy("word").agg(F.count("*").alias("n"))
+    texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+    held = words_of(texts).groupBy("word").agg(F.count("*").alias("n"), F.sum("count").alias("uses"))
+    held = materialize_table(held, "word-counts")
+    total = texts.count()
+    average = max(1.0, (held.agg(F.sum("uses")).first()[0] or 0) / max(1, total))
     rarity = F.log1p((total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    pairs = asked.join(held, "word").select("query_id", F.struct("word", rarity.alias("rarity")).alias("pair"))
-    whole = materialize(pairs.groupBy("query_id").agg(F.sort_array(F.collect_list("pair")).alias("pairs")))
+    asked = words_of(queries.where("doc_id is not null")).join(held, "word")
+    pairs = F.sort_array(F.collect_list(F.struct("word", rarity.alias("rarity"))))
+    whole = materialize(asked.groupBy(F.col("doc_id").alias("query_id")).agg(pairs.alias("pairs")))
 
     shards, blocks = max(1, -(-total // SHARD)), max(1, -(-whole.count() // QUERIES))
     spread = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = bags.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).withColumn("part", spread(blocks))
-    right = whole.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn("shard", spread(shards))
+    left = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).withColumn("part", spread(blocks))
+    right = whole.select("query_id", F.col("pairs.word").alias("words"), F.col("pairs.rarity").alias("rarity"))
+    right = right.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn("shard", spread(shards))
 
     def best(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         index, out = BlockIndex(rows, average), []
-        for query, pairs in zip(wanted["query_id"], wanted["pairs"]):
-            words = np.array([p["word"] for p in pairs], np.int64)
-            found, scores = index.search(words, np.array([p["rarity"] for p in pairs]), k)
+        for query, words, rarity in zip(wanted["query_id"], wanted["words"], wanted["rarity"]):
+            found, scores = index.search(np.asarray(words, np.int64), np.asarray(rarity, np.float64), k)
             out.append(pd.DataFrame({"query_id": query, "doc_id": found, "score": scores}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
 
