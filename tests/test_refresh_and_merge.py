@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tillroll.plans.incremental import DailyMerge, incremental_cleaned_merge
@@ -85,3 +86,33 @@ def test_catch_up_passes_equal_day_by_day(spark, small_folder):
     days = DailyMerge(spark, staging, target).load_days(dt.date(2023, 10, 1))
     assert log.count() == len(days) + 1
     assert log.where("pipeline_step = 'daily_merge_to_cleaned'").agg({"source_rows": "sum"}).first()[0] == sum(days.values())
+
+
+@pytest.mark.parametrize("stop_at", ["layer", "audit", "progress"])
+def test_merge_stopped_after_any_write_logs_the_day_once(spark, small_folder, stop_at, monkeypatch):
+    staging = staging_lines(read_invoice_lines(spark, small_folder)).where("imported_at < '2023-02-01'")
+    target = _target(spark, f"stopped-{stop_at}")
+    merge = DailyMerge(spark, staging, target)
+    merge.start(dt.date(2023, 1, 20))
+    day, lines = next(iter(merge.load_days(dt.date(2023, 1, 20)).items()))
+
+    def stop(*_):
+        raise InterruptedError
+
+    record = merge._record
+    if stop_at == "layer":  # right after the lines are stored
+        monkeypatch.setattr("tillroll.plans.incremental.read_log", stop)
+    else:  # before or after progress is written, the audit row being there
+        after = stop_at == "progress"
+        monkeypatch.setattr(merge, "_record", lambda c, i: record(c, i) if after or None in c.values() else stop())
+    if stop_at == "progress":
+        merge.merge(day, lines)
+    else:
+        with pytest.raises(InterruptedError):
+            merge.merge(day, lines)
+    monkeypatch.undo()
+    again = DailyMerge(spark, staging, target)
+    assert again.merge(day, lines) == (stop_at != "progress")
+    rows = spark.read.parquet(f"{target}/audit_log").where("pipeline_step = 'daily_merge_to_cleaned'").collect()
+    stored = again.layer_rows().join(staging.where(F.to_date("imported_at") == F.lit(day)), F.col("cleaned_id") == F.col("staging_id")).count()
+    assert [(r["source_rows"], r["output_rows"]) for r in rows] == [(lines, stored)] and stored > 0

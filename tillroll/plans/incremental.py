@@ -10,7 +10,9 @@ The layer is one Parquet folder that merges append to.  Merging is
 idempotent by content: a day merged a second time finds all its kept lines
 already stored and inserts nothing, and a merge stopped part way leaves only
 complete kept lines, so re-running it inserts exactly the missing ones.  A
-small progress table records the merged days so a restarted run skips them.
+small progress table reserves each day's audit id before anything is written
+and records the day only after its audit row, so that a run taken up after a
+stop at any point logs the day once, with all the lines it inserted.
 """
 
 from __future__ import annotations
@@ -20,8 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import cleaned_layer
-from tillroll.plans.audit import audit_row, max_audit_id
+from tillroll.plans.audit import max_audit_id, read_log
 from tillroll.plans.increments import CLEANED_SCHEMA, compact, new_cleaned_lines
 from tillroll.runtime import materialize
 from tillroll.schemas import AUDIT_LOG, CLEANED_COLUMNS, STAGE_CLEANED
@@ -30,7 +31,8 @@ from tillroll.sources.storage import append_rows, read_if_exists
 MERGE_STEP = "daily_merge_to_cleaned"
 INITIAL_BATCH = "initial"
 MICROS_PER_DAY = 86_400_000_000
-PROGRESS = "batch string, inserted bigint, recorded_at timestamp"
+# A batch has a row when it is begun, without a count, and one when it is finished.
+PROGRESS = "batch string, audit_id bigint, inserted bigint, recorded_at timestamp"
 
 
 def load_day(imported_at: str = "imported_at") -> Column:
@@ -47,36 +49,61 @@ class DailyMerge:
         self.progress_path = f"{root}/_merged"
         self.log_path = f"{root}/audit_log"
         progress = read_if_exists(spark, self.progress_path, PROGRESS)
-        # one row per merged day: bounded by the calendar
-        self.merged = set() if progress is None else {r[0] for r in progress.select("batch").collect()}
-        self.next_audit_id = max_audit_id(spark, self.log_path) + 1
+        # two rows per merged day: bounded by the calendar
+        rows = [] if progress is None else sorted(progress.collect(), key=lambda r: r["recorded_at"])
+        self.merged = {r["batch"] for r in rows if r["inserted"] is not None}
+        self.begun = {r["batch"]: r["audit_id"] for r in rows if r["batch"] not in self.merged}
+        reserved = max((r["audit_id"] for r in rows), default=0)
+        self.next_audit_id = max(max_audit_id(spark, self.log_path), reserved) + 1
 
     def stored(self) -> DataFrame:
         found = read_if_exists(self.spark, self.layer_path, CLEANED_SCHEMA)
         return found if found is not None else self.spark.createDataFrame([], CLEANED_SCHEMA)
 
-    def _commit(self, label: str, step: str, source_rows: int, rows: DataFrame) -> None:
-        rows = materialize(rows)
-        inserted = rows.count()  # counts the materialised rows
-        compact(rows, inserted).write.mode("append").parquet(self.layer_path)
+    def _record(self, counts: dict[str, int | None], ids: dict[str, int]) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        append_rows(self.spark, self.progress_path, [(label, inserted, now)], PROGRESS)
-        audit_row(self.spark, self.next_audit_id, step, source_rows, inserted).write.mode(
-            "append"
-        ).parquet(self.log_path)
-        self.next_audit_id += 1
-        self.merged.add(label)
+        rows = [(label, ids[label], inserted, now) for label, inserted in counts.items()]
+        append_rows(self.spark, self.progress_path, rows, PROGRESS)
+
+    def _merge(self, lines: DataFrame, sources: dict[str, int], step: str) -> None:
+        """Merge staged ``lines``, whose ``_batch`` is one of the labels in ``sources``.
+
+        Writes in this order: reserved audit ids, the lines, the audit rows, progress.
+        """
+        resumed = [label for label in sources if label in self.begun]
+        ids = {label: self.begun[label] for label in resumed}
+        for label in sources.keys() - ids.keys():
+            ids[label] = 0
+        for label in sorted(label for label, audit_id in ids.items() if not audit_id):
+            ids[label], self.next_audit_id = self.next_audit_id, self.next_audit_id + 1
+        self._record({label: None for label in sources if label not in resumed}, ids)
+        inserted = dict.fromkeys(sources, 0)
+        if resumed:  # what the stopped run had already stored
+            known = lines.where(F.col("_batch").isin(resumed)).select(F.col("staging_id").alias("cleaned_id"), "_batch")
+            inserted |= dict(self.stored().join(known, "cleaned_id").groupBy("_batch").count().collect())
+        new = materialize(new_cleaned_lines(lines, self.stored(), extra=("_batch",)))
+        counts = dict(new.groupBy("_batch").count().collect())
+        compact(new.drop("_batch"), sum(counts.values())).write.mode("append").parquet(self.layer_path)
+        for label, count in counts.items():
+            inserted[label] += count
+        log = read_log(self.spark, self.log_path)
+        logged = set() if log is None else {r[0] for r in log.where(F.col("audit_id").isin(list(ids.values()))).select("audit_id").collect()}
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [
+            (ids[label], step, source, inserted[label], source - inserted[label], now)
+            for label, source in sorted(sources.items())
+            if ids[label] not in logged
+        ]
+        self.spark.createDataFrame(rows, AUDIT_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._record(inserted, ids)
+        self.merged.update(sources)
 
     def start(self, before: dt.date) -> None:
         """Build the initial layer from lines loaded before ``before`` (UTC)."""
         if INITIAL_BATCH in self.merged:
             return
-        initial = self.staging.where(F.col("_load_day") < F.lit(before)).drop("_load_day")
-        rows = new_cleaned_lines(initial, self.stored()) if self._has_rows() else cleaned_layer(initial)
-        self._commit(INITIAL_BATCH, STAGE_CLEANED, initial.count(), rows)
-
-    def _has_rows(self) -> bool:
-        return read_if_exists(self.spark, self.layer_path, CLEANED_SCHEMA) is not None
+        initial = self.staging.where(F.col("_load_day") < F.lit(before)).withColumn("_batch", F.lit(INITIAL_BATCH))
+        self._merge(initial, {INITIAL_BATCH: initial.count()}, STAGE_CLEANED)
 
     def load_days(self, since: dt.date) -> dict[dt.date, int]:
         """Lines per load day from ``since`` on, in one pass.
@@ -93,14 +120,9 @@ class DailyMerge:
 
     def merge(self, day: dt.date, lines: int | None = None) -> bool:
         """Merge the lines loaded on ``day``; False if that day was already merged."""
-        label = day.isoformat()
-        if label in self.merged:
-            return False
-        batch = self.staging.where(F.col("_load_day") == F.lit(day)).drop("_load_day")
-        source_rows = batch.count() if lines is None else lines
-        inserted = new_cleaned_lines(batch, self.stored())
-        self._commit(label, MERGE_STEP, source_rows, inserted)
-        return True
+        if lines is None:
+            lines = self.staging.where(F.col("_load_day") == F.lit(day)).count()
+        return self.merge_days({day: lines}) == 1
 
     def merge_days(self, days: dict[dt.date, int]) -> int:
         """Catch up on several consecutive load days in one pass; returns days merged.
@@ -108,35 +130,14 @@ class DailyMerge:
         Equal to merging the days one by one: load ids grow with load order,
         so within the run a line is dropped exactly when it copies a stored
         line or a lower load id of the same or an earlier day.  Each day
-        still gets its own progress row and audit row.
+        still gets its own progress rows and audit row.
         """
         pending = {d: n for d, n in days.items() if d.isoformat() not in self.merged}
-        if not pending:
-            return 0
-        batch = self.staging.where(F.col("_load_day").isin(list(pending)))
-        inserted = materialize(
-            new_cleaned_lines(batch, self.stored(), extra=("_load_day",))
-        )
-        # one row per merged day: bounded by the calendar
-        per_day = dict(inserted.groupBy("_load_day").count().collect())
-        total = sum(per_day.values())
-        compact(inserted.drop("_load_day"), total).write.mode("append").parquet(self.layer_path)
-        now = dt.datetime.now(dt.timezone.utc)
-        ordered = sorted(pending)
-        append_rows(
-            self.spark,
-            self.progress_path,
-            [(d.isoformat(), per_day.get(d, 0), now) for d in ordered],
-            PROGRESS,
-        )
-        rows = [
-            (self.next_audit_id + i, MERGE_STEP, pending[d], per_day.get(d, 0), pending[d] - per_day.get(d, 0), now)
-            for i, d in enumerate(ordered)
-        ]
-        self.spark.createDataFrame(rows, AUDIT_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
-        self.next_audit_id += len(rows)
-        self.merged.update(d.isoformat() for d in ordered)
-        return len(ordered)
+        if pending:
+            lines = self.staging.where(F.col("_load_day").isin(list(pending)))
+            lines = lines.withColumn("_batch", F.date_format("_load_day", "yyyy-MM-dd"))
+            self._merge(lines, {d.isoformat(): n for d, n in pending.items()}, MERGE_STEP)
+        return len(pending)
 
     def layer_rows(self) -> DataFrame:
         return self.stored().select(*CLEANED_COLUMNS)
