@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.runtime import materialize, materialize_table
+from tillroll.runtime import materialize_table
 
 #: Bytes of the rolling hash that triggers the end of a phrase.
 TRIGGER = 24
@@ -103,7 +103,7 @@ def parse(text: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def phrases_of(documents: DataFrame, length: int) -> DataFrame:
-    """All phrases of the texts; of those repeated within a batch, too."""
+    """All phrases of the texts, with their place, number of starts and hashes."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,7 +167,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
     long_enough = texts.where((F.length("text") >= length) & F.col("doc_id").isNotNull())
     phrases = materialize_table(phrases_of(long_enough, length), "phrases")
     distinct = phrases.groupBy("phrase").agg(F.min(F.struct("doc_id", "at", "run")).alias("first"), F.min("trigger").alias("trigger"))
-    distinct = materialize(distinct.select("trigger", "first.*"))
+    distinct = materialize_table(distinct.select("trigger", "first.*"), "distinct-phrases")
     shared = distinct.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
     opened = distinct.join(shared, "trigger", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("runs"))
     passages = materialize_table(passages_in(long_enough.join(opened, "doc_id"), length), "passages")

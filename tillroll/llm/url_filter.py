@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.runtime import materialize
+
 #: Words whose presence in a host name marks it as unwanted for training.
 UNWANTED = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "xxx")
 UNKNOWN, NUMBER = "<unknown>", "<number>"
@@ -62,7 +64,9 @@ def frequent_words(text: Column, pages: DataFrame, most: int) -> dict[str, int]:
     """Counts of the `most` most frequent lower-case words (a-z) of all pages."""
     words = pages.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+"), F.lit(0))).alias("word"))
     counts = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
-    return {row["word"]: row["n"] for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()}
+    # cut before collecting, or every partition would send its own `most` to the driver
+    top = materialize(counts.orderBy(F.desc("n"), "word").limit(most))
+    return {row["word"]: row["n"] for row in top.collect()}
 
 
 class Segmenter:
