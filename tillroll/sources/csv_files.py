@@ -69,15 +69,15 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(valid, F.try_make_timestamp_ntz(*parts))
 
 
-def read_staging_text(spark: SparkSession, folder: str) -> DataFrame:
-    """All data lines of every ``*.csv`` under ``folder``, fields as text, with their position.
+def read_staging_text(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """All data lines of the files under ``folder`` whose name fits ``pattern``, fields as text, with their position.
 
     Files are read as lines, so that blank ones count too; the first line of
     each file is its header.  A final carriage return belongs to the line ending.
     """
     lines = materialize(
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", pattern)
         .option("lineSep", "\n")
         .text(folder)
         .select(
@@ -113,16 +113,16 @@ def type_staging(text: DataFrame) -> DataFrame:
     )
 
 
-def load_staging_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_staging_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Typed staging rows of a folder of CSV exports, numbered 1, 2, ... in file order."""
-    numbered = dense_keys(read_staging_text(spark, folder), ["_file", "_block", "_read_pos"], "staging_id")
+    numbered = dense_keys(read_staging_text(spark, folder, pattern), ["_file", "_block", "_read_pos"], "staging_id")
     return type_staging(numbered)
 
 
-def load_staging_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+def load_staging_files(spark: SparkSession, folder: str, target: str, pattern: str = "*.csv") -> DataFrame:
     """Load ``folder`` into the staging table at ``target`` (a new version) and read it back."""
     table = VersionedTable(spark, target)
-    table.write(load_staging_csv(spark, folder))
+    table.write(load_staging_csv(spark, folder, pattern))
     return table.current()
 
 
