@@ -35,7 +35,7 @@ INNER_SPACE = f"{SPACE} ({SPACE}|$)"
 #: Marks that are words of their own after letters.
 SENTENCE_MARKS = (".", ",", ";", ":", "!", "?")
 #: Bytes of text encoded together, which bounds what a task holds beside its input.
-ENCODE_STEP = 1 << 22
+ENCODE_STEP = 1 << 20
 #: Tokens decoded at once, which bounds the index arrays of a very long text.
 DECODE_STEP = 65_536
 
@@ -98,9 +98,9 @@ class Codec:
         np.cumsum(self.offsets, out=self.offsets)
         self.sizes = np.diff(self.offsets)
         self.buffer = np.frombuffer(b"".join(texts[i] for i in sorted(texts)), np.uint8)
-        self.pairs = Remembered(self._compatible, 200_000)
-        self.words = Remembered(self._encode_word, 50_000)
-        self.after_space = Remembered(self._encode_after_space, 200_000)
+        self.pairs = Remembered(self._compatible, 100_000)
+        self.words = Remembered(self._encode_word, 20_000)
+        self.after_space = Remembered(self._encode_after_space, 100_000)
 
     @staticmethod
     def _special(spec: dict) -> list[tuple[str, int]]:

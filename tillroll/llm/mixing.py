@@ -120,8 +120,8 @@ def mix(
     documents: DataFrame,
     weights: Callable[[list[str | None]], Sequence[float]],
     most: int = 3,
-    block_words: int = 1_000_000,
-    shard_words: int = 20_000_000,
+    block_words: int = 100_000,
+    shard_words: int = 2_000_000,
     seed: int = 7,
 ) -> DataFrame:
     """Say for every document how often, and into which shards, the mix takes it.
@@ -135,8 +135,9 @@ def mix(
 
     Documents are drawn by doc_id, so rows that share one are taken alike.  Empty
     texts go with the others of their source, and a source without any word is
-    left out.  The table of sources is held by the driver: it has one row for
-    each source name, never one for each document.
+    left out.  The driver holds a table with one row for each source name and one
+    number for each source and shard, never one for each document; very large
+    corpora want a larger `shard_words`.
     """
     documents = documents.drop("mix")
     key = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << KEY_BITS))
