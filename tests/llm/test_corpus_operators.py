@@ -204,6 +204,19 @@ def test_vector_links_match_brute_force(spark):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def check_links(spark, vectors: np.ndarray) -> None:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    assert [got[i] for i in range(len(units))] == ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
+def test_every_link_of_a_dense_group_counts(spark):
+    rng = np.random.default_rng(3)
+    dense = rng.normal(size=32) + rng.normal(scale=0.2, size=(6000, 32))
+    check_links(spark, np.concatenate([dense, rng.normal(size=(6000, 32))]))
+
+
 def test_repeated_passages_match_brute_force(documents, nothing):
     seen, want = set(), {}
     for doc_id, text in sorted({(r["doc_id"], r["text"] or "") for r in documents.collect()}):

@@ -1,11 +1,9 @@
-"""Near-duplicate vectors by search on a pruned neighbour graph.
-
-Vectors are dealt into overlapping shards around cluster centres.  Each shard
-gives its members a robustly pruned list of neighbours, and the lists of all
-shards are united.  Every vector then walks the graph greedily from its shard's
-medoid towards itself and, once within range, on to all that is within range.
-Found links are verified in double precision, and recall is audited against
-brute force on a sample.
+"""Near-duplicate vectors by exact comparison within cells.
+
+Every vector lives in the cell of its nearest cluster centre and visits each
+other cell that can hold a vector close enough to it.  A cell compares its own
+vectors with all that live in it or visit it, so each link is met, and counts
+once at each of its ends.
 """
 
 from __future__ import annotations
@@ -19,12 +17,8 @@ from pyspark.sql import types as T
 from tillroll.llm.components import connected_components, merge_labels
 from tillroll.runtime import materialize
 
-#: Members of a shard on average, and of the parts into which a larger one is cut.
-SHARD, PART = 1000, 3000
-#: Neighbours kept, neighbours looked at, and places in the list of a greedy walk.
-DEGREE, NEAREST, WALK = 24, 96, 12
-#: A neighbour is dropped if a kept one is this much closer to it.
-SLACK = 1.2
+#: Vectors of a cell on average, and of each side of a comparison in one task.
+CELL, PART = 4000, 8000
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -33,81 +27,6 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def prune(rows: np.ndarray) -> list[np.ndarray]:
-    """Neighbour lists of a shard: near ones first, and none that a kept one makes redundant."""
-    lists = []
-    count = min(NEAREST, len(rows) - 1)
-    for at in range(0, len(rows), 256):
-        cosine = rows[at : at + 256] @ rows.T
-        own = np.arange(len(cosine))
-        cosine[own, own + at] = -2
-        near = np.argpartition(-cosine, count - 1, axis=1)[:, :count] if count else np.zeros((len(own), 0), int)
-        away = 2 - 2 * np.take_along_axis(cosine, near, axis=1)
-        order = np.argsort(away, axis=1, kind="stable")
-        near, away = np.take_along_axis(near, order, axis=1), np.take_along_axis(away, order, axis=1)
-        between = 2 - 2 * np.einsum("qid,qjd->qij", rows[near], rows[near])
-        open_, kept = np.ones(near.shape, bool), np.zeros(near.shape, bool)
-        for _ in range(min(DEGREE, count)):
-            first = open_.argmax(axis=1)
-            live = open_[own, first]
-            kept[own[live], first[live]] = True
-            open_ &= ~(live[:, None] & (SLACK**2 * between[own, first] <= away))
-            open_[own, first] = False
-        lists += [n[k] for n, k in zip(near, kept)]
-    return lists
-
-
-def walk(rows: np.ndarray, graph: np.ndarray, first: int, least: float, step: int = 1000) -> np.ndarray:
-    """Which rows each of `step` rows from `first` on finds at `least` cosine or more.
-
-    `graph` has a row of neighbours for each row, filled up with its own number.
-    All queries step together: first greedily from the medoid with a short list
-    of the best rows seen, then from every row in range, the query's own among
-    them, to its neighbours.
-    """
-    queries = rows[first : first + step]
-    seen = np.zeros((len(queries), len(rows)), bool)
-    hit = np.zeros_like(seen)
-    medoid = int((rows @ rows.mean(axis=0)).argmax())
-    own = np.arange(len(queries))
-    best = np.full((len(queries), WALK), medoid)
-    score = np.full((len(queries), WALK), -2.0)
-    score[:, 0] = queries @ rows[medoid]
-    fresh = score > -2
-    seen[:, medoid] = True
-    while fresh.any():
-        place = np.where(fresh, score, -3).argmax(axis=1)
-        active = fresh[own, place]
-        fresh[own, place] = False
-        q, node = own[active], best[own, place][active]
-        next_ = graph[node]
-        cosine = np.einsum("qd,qnd->qn", queries[q], rows[next_])
-        cosine[seen[q[:, None], next_]] = -2
-        seen[q[:, None], next_] = True
-        merged = np.concatenate([score[q], cosine], axis=1)
-        top = np.argpartition(-merged, WALK - 1, axis=1)[:, :WALK]
-        best[q] = np.take_along_axis(np.concatenate([best[q], next_], axis=1), top, axis=1)
-        still = np.concatenate([fresh[q], cosine > -2], axis=1)
-        fresh[q] = np.take_along_axis(still, top, axis=1)
-        score[q] = np.take_along_axis(merged, top, axis=1)
-    inside = score >= least
-    q, node = np.concatenate([own, np.repeat(own, inside.sum(axis=1))]), np.concatenate([own + first, best[inside]])
-    seen[:] = False
-    seen[q, node] = hit[q, node] = True
-    while len(q):
-        reached = np.zeros_like(seen)
-        for at in range(0, len(q), 1 << 16):
-            reached[q[at : at + (1 << 16), None], graph[node[at : at + (1 << 16)]]] = True
-        q, node = np.nonzero(reached & ~seen)
-        seen[q, node] = True
-        parts = [slice(at, at + (1 << 16)) for at in range(0, len(q), 1 << 16)]
-        near = [np.einsum("nd,nd->n", queries[q[p]], rows[node[p]]) >= least for p in parts]
-        inside = np.concatenate([np.zeros(0, bool), *near])
-        q, node = q[inside], node[inside]
-        hit[q, node] = True
-    return hit
-
-
 def centres(vectors: DataFrame, count: int, sample: int = 20_000, seed: int = 5) -> np.ndarray:
     """Centres of `count` clusters by k-means on at most about `sample` vectors."""
     chosen = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample).select("embedding")
@@ -122,100 +41,75 @@ def centres(vectors: DataFrame, count: int, sample: int = 20_000, seed: int = 5)
     return middle
 
 
-def nearest_shards(spark, middle: np.ndarray, overlap: int) -> Column:
-    """The `overlap` shards whose centres are nearest to a vector, by number."""
-    shared = spark.sparkContext.broadcast(middle.T)
+def cells_in_reach(spark, middle: np.ndarray, least: float) -> Column:
+    """Cells that can hold vectors at `least` cosine or more to a vector, its own first.
+
+    The plane halfway between two centres parts their cells, so a vector farther
+    from that plane than linked vectors are from each other has no link beyond it.
+    """
+    apart = np.sqrt(np.maximum(2 - 2 * middle @ middle.T, 0))
+    shared = spark.sparkContext.broadcast((middle.T, apart * np.sqrt(2 - 2 * least) + 1e-9))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def assign(embeddings: pd.Series) -> pd.Series:
-        wanted, out = min(overlap, shared.value.shape[1]), []
-        for at in range(0, len(embeddings), 2048):
-            near = unit(embeddings.iloc[at : at + 2048]) @ shared.value
-            out += list(np.sort(np.argpartition(-near, wanted - 1, axis=1)[:, :wanted], axis=1).astype(np.int32))
+        (columns, reach), out = shared.value, []
+        for at in range(0, len(embeddings), 1024):
+            near = unit(embeddings.iloc[at : at + 1024]) @ columns
+            own = near.argmax(axis=1)
+            near = near.max(axis=1, keepdims=True) - near <= reach[own]
+            near[np.arange(len(own)), own] = False
+            out += [np.append(cell, np.nonzero(row)[0]).astype(np.int32) for cell, row in zip(own, near)]
         return pd.Series(out, dtype=object)
 
     return assign("embedding")
 
 
-def links_in_shards(vectors: DataFrame, middle: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """Links found, as rows `vec_id`, `n` (copies linked to) and `root` (a vector in the same group).
+def compare(own: pd.DataFrame, others: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links from `own` to `others`: how many copies each is linked to, and a vector of its group."""
+    if not len(own) or not len(others):
+        return pd.DataFrame({"vec_id": [], "n": [], "root": []}).astype("int64")
+    ids, place = np.unique(np.concatenate([own["vec_id"], others["vec_id"]]), return_inverse=True)
+    left, right = place[: len(own)], place[len(own) :]
+    rows, columns, copies = unit(own["embedding"]), unit(others["embedding"]).T, others["copies"].to_numpy()
+    labels, linked = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for at in range(0, len(rows), 256):
+        near = (rows[at : at + 256] @ columns >= least) & (left[at : at + 256, None] != right)
+        linked[left[at : at + 256]] = near @ copies
+        i, j = np.nonzero(near)
+        merge_labels(labels, left[at + i], right[j])
+    found = (linked > 0) | (labels != np.arange(len(ids)))
+    return pd.DataFrame({"vec_id": ids[found], "n": linked[found], "root": ids[labels[found]]})
 
-    `vectors` has `vec_id`, `embedding` and `copies`.  A shard above the usual
-    size is cut into parts, and each pair of parts is searched by a task of its own.
-    """
-    spark = vectors.sparkSession
-    placed = materialize(vectors.withColumn("shards", nearest_shards(spark, middle, overlap)))
-    sizes = {r["shard"]: r["n"] for r in placed.select(F.explode("shards").alias("shard")).groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    parts = F.array(*[F.lit(-(-sizes.get(i, 1) // PART)) for i in range(len(middle))])
-    members = placed.withColumn("shard", F.explode("shards")).withColumn("parts", F.get(parts, "shard"))
-    members = members.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["vec_id"].to_numpy()
-        return pd.DataFrame({"vec_id": ids, "near": [ids[n] for n in prune(unit(rows["embedding"]))]})
-
-    lists = members.groupBy("shard", "part").applyInPandas(build, "vec_id long, near array<long>")
-    graph = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    # every part meets the later ones of its shard, and itself
-    met = members.join(graph, "vec_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        units, ids = unit(rows["embedding"]), rows["vec_id"].to_numpy()
-        place = {v: i for i, v in enumerate(ids)}
-        graph = np.repeat(np.arange(len(ids))[:, None], 4 * DEGREE, axis=1)
-        for i, near in enumerate(rows["near"]):
-            known = [place[v] for v in near if v in place][: 4 * DEGREE]
-            graph[i, : len(known)] = known
-        hits = np.concatenate([walk(units, graph, at, least) for at in range(0, len(ids), 1000)])
-        hits |= hits.T
-        np.fill_diagonal(hits, False)
-        if rows["low"].iloc[0] != rows["high"].iloc[0]:  # links within a part are its own task's
-            hits &= rows["part"].to_numpy()[:, None] != rows["part"].to_numpy()
-        labels, copies = np.arange(len(ids)), rows["copies"].to_numpy()
-        shards, here = np.stack(rows["shards"]), rows["shard"].iloc[0]
-        linked = np.zeros(len(ids), np.int64)
-        for i in np.nonzero(hits.any(axis=1))[0]:
-            j = np.nonzero(hits[i])[0]
-            # a pair that meets in several shards counts in the first of them
-            common = (shards[j][:, :, None] == shards[i]).any(axis=2)
-            j = j[np.where(common, shards[j], np.iinfo(np.int32).max).min(axis=1) == here]
-            linked[i] = copies[j].sum()
-            merge_labels(labels, np.full(len(j), i), j)
-        found = linked > 0
-        return pd.DataFrame({"vec_id": ids[found], "n": linked[found], "root": ids[labels[found]]})
-
-    return materialize(met.groupBy("shard", "low", "high").applyInPandas(search, "vec_id long, n long, root long"))
-
-
-def audit(vectors: DataFrame, found: DataFrame, least: float, sample: int = 200, seed: int = 9) -> float:
-    """Share of the links of `sample` vectors, by brute force over all, that were found."""
-    chosen = materialize(vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample)).toPandas()
-    if not len(chosen):
-        return 1.0
-    shared = vectors.sparkSession.sparkContext.broadcast((chosen["vec_id"].to_numpy(), unit(chosen["embedding"]).T))
-
-    def count(batches):
-        for rows in batches:
-            ids, columns = shared.value
-            near = (unit(rows["embedding"]) @ columns >= least) & (rows["vec_id"].to_numpy()[:, None] != ids)
-            yield pd.DataFrame({"vec_id": ids, "truth": rows["copies"].to_numpy() @ near})
-
-    truth = vectors.mapInPandas(count, "vec_id long, truth long").groupBy("vec_id").agg(F.sum("truth").alias("truth"))
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
-    row = truth.join(counts, "vec_id", "left").agg(F.sum("truth").alias("truth"), F.sum("n").alias("n")).first()
-    return (row["n"] or 0) / row["truth"] if row["truth"] else 1.0
 
+def links_in_cells(vectors: DataFrame, middle: np.ndarray, least: float) -> DataFrame:
+    """All links, as rows `vec_id`, `n` (copies linked to) and `root` (a vector in the same group).
 
-def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95, recall: float = 0.97) -> DataFrame:
+    `vectors` has `vec_id`, `embedding` and `copies`.  A vector can have several
+    rows, whose `n` add up.  Large cells are cut into parts, and each part meets
+    each part of the cell's vectors and visitors in a task of its own.
+    """
+    placed = materialize(vectors.withColumn("cells", cells_in_reach(vectors.sparkSession, middle, least)))
+    dealt = placed.select(F.posexplode("cells").alias("place", "cell")).groupBy("cell")
+    sizes = {r["cell"]: r for r in dealt.agg(F.count_if(F.col("place") == 0).alias("own"), F.count("*").alias("all")).collect()}
+    parts = lambda side: F.get(F.array(*[F.lit(-(-sizes[i][side] // PART) if i in sizes else 0) for i in range(len(middle))]), "cell")
+    part = lambda side: F.pmod(F.xxhash64("vec_id"), parts(side)).cast("int")
+    # a cell in which no vector lives has no part to visit
+    every = lambda side: F.explode(F.filter(F.sequence(F.lit(0), parts(side)), lambda i: i < parts(side)))
+    own = placed.withColumn("cell", F.get("cells", F.lit(0))).withColumn("i", part("own")).withColumn("j", every("all"))
+    others = placed.withColumn("cell", F.explode("cells")).withColumn("j", part("all")).withColumn("i", every("own"))
+    sides = [side.select("cell", "i", "j", "vec_id", "embedding", "copies").groupBy("cell", "i", "j") for side in (own, others)]
+    met = sides[0].cogroup(sides[1]).applyInPandas(lambda a, b: compare(a, b, least), "vec_id long, n long, root long")
+    return materialize(met)
+
+
+def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` for every vector.
 
     Vectors are linked at a cosine of `least` or more.  `n_links` counts the
     other vectors that a vector is linked to, `component_id` is the smallest
-    vec_id reachable, and `kept` says that it is the vector's own.  Shards overlap
-    more until the audited recall is reached.  Vectors that are null, empty, zero
-    or hold a null or non-finite component are linked with nothing.  Exact copies
-    are searched once; vectors of another length than most are not expected.
+    vec_id reachable, and `kept` says that it is the vector's own.  Vectors that are
+    null, empty, zero or hold a null or non-finite component are linked with nothing.
+    Exact copies are compared once; vectors of another length than most are not expected.
     """
     value = F.col("embedding").cast("array<double>")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
@@ -224,11 +118,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95, recall: f
     copies = materialize(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     total = copies.count()
     if total:
-        middle = centres(copies, min(4096, max(1, total // SHARD)))
-        for overlap in (2, 4, 8):
-            found = links_in_shards(copies, middle, overlap, least)
-            if audit(copies, found, least) >= recall:
-                break
+        found = links_in_cells(copies, centres(copies, min(4096, max(1, total // CELL))), least)
     else:
         found = copies.selectExpr("vec_id", "copies as n", "vec_id as root")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
