@@ -217,6 +217,14 @@ def test_every_link_of_a_dense_group_counts(spark):
     check_links(spark, np.concatenate([dense, rng.normal(size=(6000, 32))]))
 
 
+def test_pairs_beside_a_dense_group_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    dense = rng.normal(size=32) + rng.normal(scale=0.1, size=(700, 32))
+    pairs = rng.normal(size=(200, 32)).repeat(2, axis=0) + rng.normal(scale=0.05, size=(400, 32))
+    monkeypatch.setattr(vector_dedup, "PART", 300)
+    check_links(spark, np.concatenate([dense, pairs]))
+
+
 def test_repeated_passages_match_brute_force(documents, nothing):
     seen, want = set(), {}
     for doc_id, text in sorted({(r["doc_id"], r["text"] or "") for r in documents.collect()}):
