@@ -161,6 +161,22 @@ def test_repeated_and_similar_lines_stay_once(spark, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def kept_lines(spark, lines: list[str]) -> list[int]:
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return sorted(r["doc_id"] for r in line_dedup.remove_repeated_lines(table).where("lines_removed = 0").collect())
+
+
+def test_lines_with_changed_words_go(spark):
+    rng, lines = random.Random(5), []
+    for i in range(150):
+        words = [f"{prose(1000 * i + j, 1)[:-1]}x{'abcdefghij'[j % 10]}" for j in range(10 + i % 20)]
+        changed = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 5):
+            changed[at] = prose(rng.randrange(10**6), 1)[:-1] + "q"
+        lines += [" ".join(words), " ".join(changed)]
+    assert kept_lines(spark, lines) == list(range(0, 300, 2))
+
+
 def test_search_equals_exhaustive_scoring(spark, documents):
     bags = {r["doc_id"]: text_search.bag((r["text"] or "").encode()) for r in documents.distinct().collect()}
     unique = documents.dropDuplicates(["doc_id"])

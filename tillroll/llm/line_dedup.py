@@ -1,8 +1,8 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
-Lines are normalised and get a 128-bit SimHash of their words.  Lines that agree
-in one of five blocks of bits are compared, those that are close are checked by
-edit similarity, and of each connected group of lines the first occurrence stays.
+Two lines of high edit similarity share most words, so that at least one of the
+rarest words of each is the same.  Lines that share such a word are compared, and
+of each connected group of similar lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -25,41 +25,83 @@ PLAIN = bytes(
 )
 #: Words described together, which bounds memory for documents of many lines.
 WORD_STEP = 100_000
-#: Differing bits, of 128, beyond which two lines aren't checked any further.
-#: Unrelated lines differ in 64, a word in twenty changes about 13.
-CLOSE = 24
-LINE = "doc long, doc_id long, line int, key long, high long, low long, words binary"
+#: Counters that words share by their hash, and occurrences of a word beyond which its lines are cut into parts.
+COUNTERS, PART = 1 << 22, 50_000
+LINE = "doc long, doc_id long, line int, key long, words binary, rare array<long>"
 
 
-def describe(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """SimHash halves of normalised lines, and their words as one byte each."""
+def split_words(text: bytes) -> list[list[bytes]]:
+    """The normalised words of each line."""
+    return [line.split() for line in text.translate(PLAIN).split(b"\n")]
+
+
+def hash_words(lines: list[list[bytes]]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for words in lines for w in words], np.uint64)
+
+
+def count_words(texts: DataFrame) -> np.ndarray:
+    """How often words occur; words whose hashes end alike count together."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, (hash_words(split_words(text)) % np.uint64(COUNTERS)).view(np.int64), 1)
+        held = np.nonzero(total)[0]
+        yield pd.DataFrame({"counter": held, "n": total[held]})
+
+    rows = texts.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(COUNTERS, np.uint32)
+    total[rows["counter"].to_numpy(np.int64)] = np.minimum(rows["n"].to_numpy(np.int64), (1 << 32) - 1)
+    return total
+
+
+def most_edits(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Edits that a line of so many words and a shorter one may be apart."""
+    return np.floor((1 - similarity) * sizes + 1e-6).astype(np.int64)
+
+
+def rare_words(lines: list[list[bytes]], keys: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[list[bytes], list[np.ndarray]]:
+    """The words of each line as one byte each, and the rare ones under which to compare it.
+
+    One more word than may differ is enough.  A word that occurs once is shared
+    with no other line.  Lines of a frequent word are cut into parts, and each
+    pair of parts has a number of its own.
+    """
     sizes = np.array([len(words) for words in lines])
-    hashes = np.array([xxhash.xxh64_intdigest(w) for words in lines for w in words], np.uint64)
-    wide = np.stack([hashes, (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)], axis=1)
-    bits = np.unpackbits(wide.view(np.uint8).reshape(-1, 16), axis=1, bitorder="little").view(np.uint64)
-    starts = np.cumsum(sizes) - sizes
-    # eight one-byte counters share an integer, so that at most 255 words add up at once
-    steps = [np.arange(start, start + size, 255) for start, size in zip(starts, sizes)]
-    counts = np.add.reduceat(bits, np.concatenate(steps), axis=0).view(np.uint8).reshape(-1, 128)
-    totals = np.add.reduceat(counts, np.cumsum([0] + [len(s) for s in steps[:-1]]), axis=0, dtype=np.int64)
-    prints = np.packbits(2 * totals > sizes[:, None], axis=1, bitorder="little").view(np.int64)
-    signs = hashes.astype(np.uint8)
-    return prints[:, 0], prints[:, 1], [signs[a : a + n].tobytes() for a, n in zip(starts, sizes)]
-
-
-def lines_of(documents: DataFrame, min_words: int) -> DataFrame:
+    hashes, line = hash_words(lines), np.repeat(np.arange(len(lines)), sizes)
+    starts, signs = np.cumsum(sizes) - sizes, hashes.astype(np.uint8)
+    often = counts[(hashes % np.uint64(COUNTERS)).view(np.int64)].astype(np.int64)
+    order = np.lexsort((hashes, often, line))
+    first = np.arange(len(order)) - starts[line] <= most_edits(sizes, similarity)[line]
+    again = np.append(False, (hashes[order][1:] == hashes[order][:-1]) & (line[1:] == line[:-1]))
+    chosen = first & ~again & (often[order] > 1)
+    word, line, parts = hashes[order][chosen], line[chosen], -(-often[order][chosen] // PART)
+    own = np.repeat(keys[line] % parts, parts)
+    other = np.arange(len(own)) - np.repeat(np.cumsum(parts) - parts, parts)
+    pair = (np.minimum(own, other) * 0x632BE5AB + np.maximum(own, other) * 0x9E3779B97F4A7C1).view(np.uint64)
+    rare = (np.repeat(word, parts) + pair).view(np.int64)
+    ends = np.searchsorted(np.repeat(line, parts), np.arange(1, len(lines)))
+    return [signs[a : a + n].tobytes() for a, n in zip(starts, sizes)], np.split(rare, ends)
+
+
+def lines_of(documents: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """One row for each line of `min_words` or more words."""
+    texts = documents.where("text is not null").select(document_key(), "doc_id", F.col("text").cast("binary").alias("text"))
+    shared = documents.sparkSession.sparkContext.broadcast(count_words(texts))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             where, lines, held = [], [], 0
             for doc, doc_id, text in batch.itertuples(index=False):
-                for number, line in enumerate(text.translate(PLAIN).split(b"\n")):
-                    words = line.split()
-                    if len(words) >= min_words:
-                        where.append((doc, doc_id, number, xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)))
-                        lines.append(words)
-                        held += len(words)
+                for number, (line, words) in enumerate(zip(text.split(b"\n"), split_words(text))):
+                    if len(words) < min_words:
+                        continue
+                    long = len(words) >= min_words
+                    same = b" ".join(words) if long else line.strip()
+                    where.append((doc, doc_id, number, xxhash.xxh64_intdigest(same) - (1 << 63)))
+                    lines.append(words if long else [])
+                    held += len(words) + 1
                     if held >= WORD_STEP:
                         yield frame(where, lines)
                         where, lines, held = [], [], 0
@@ -68,10 +110,9 @@ def lines_of(documents: DataFrame, min_words: int) -> DataFrame:
 
     def frame(where: list[tuple], lines: list[list[bytes]]) -> pd.DataFrame:
         rows = pd.DataFrame(where, columns=["doc", "doc_id", "line", "key"]).astype({"doc_id": "Int64"})
-        high, low, words = describe(lines)
-        return rows.assign(high=high, low=low, words=words)
+        words, rare = rare_words(lines, rows["key"].to_numpy(), shared.value, similarity)
+        return rows.assign(words=words, rare=rare)
 
-    texts = documents.where("text is not null").select(document_key(), "doc_id", F.col("text").cast("binary").alias("text"))
     return texts.mapInPandas(split, LINE)
 
 
@@ -80,77 +121,83 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
-def link_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Close pairs among neighbouring rows with the same block, enough to connect them.
+def edit_distances(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Edit distance of each pair of byte strings."""
+    n, m = (np.array([len(x) for x in side]) for side in (left, right))
+    a, b = (np.frombuffer(b"".join(x.ljust(k, b"\0") for x in side), np.uint8).reshape(-1, k) for side, k in ((left, n.max()), (right, m.max())))
+    steps = np.arange(b.shape[1] + 1, dtype=np.int32)
+    row, out = np.tile(steps, (len(b), 1)), np.zeros(len(b), np.int64)
+    for i in range(a.shape[1]):
+        changed = np.minimum(row[:, 1:] + 1, row[:, :-1] + (b != a[:, i : i + 1]))
+        row = np.concatenate([np.full((len(b), 1), i + 1, np.int32), changed], axis=1)
+        row = np.minimum.accumulate(row - steps, axis=1) + steps
+        done = np.nonzero(n == i + 1)[0]
+        out[done] = row[done, m[done]]
+    return out
 
-    Rows come sorted by block.  Each is compared with ever farther rows of its
-    block until the block is one group or all pairs are done.  Where a block goes
-    on in the next batch, one row of each of its groups is carried over.
-    """
-    carried = None
-    for batch in batches:
-        rows = batch if carried is None else pd.concat([carried, batch], ignore_index=True)
-        block, keys = rows["block"].to_numpy(), rows["key"].to_numpy()
-        prints = rows[["high", "low"]].to_numpy().view(np.uint64)
-        labels, found = np.arange(len(rows)), []
-        runs = np.concatenate([[0], np.nonzero(np.diff(block))[0] + 1])
-        run_of = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, len(rows))))
-        left, far = np.arange(len(rows)), 1
-        while len(left := left[left + far < len(rows)]) and len(left := left[run_of[left] == run_of[left + far]]):
-            differing = np.bitwise_count(prints[left] ^ prints[left + far]).sum(axis=1, dtype=np.int64)
-            near = left[(differing <= CLOSE) & (labels[left] != labels[left + far])]
-            if len(near):
-                found.append(np.stack([keys[near], keys[near + far]], axis=1))
-                merge_labels(labels, near, near + far)
-            whole = np.minimum.reduceat(labels, runs) == np.maximum.reduceat(labels, runs)
-            left, far = left[~whole[run_of[left]]], far + 1
-        if found:
-            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-        last = np.arange(runs[-1], len(rows))
-        carried = rows.iloc[last[labels[last] == last]]
-
-
-def close_lines(lines: DataFrame) -> DataFrame:
-    """Pairs of keys `a`, `b` whose SimHashes share a block and are close."""
-    bits = lambda column, start, size: F.shiftrightunsigned(column, start).bitwiseAND(F.lit((1 << size) - 1))
-    blocks = [bits("high", 0, 25), bits("high", 25, 25), bits("low", 0, 25), bits("low", 25, 25)]
-    blocks.append(F.shiftleft(bits("high", 50, 14), 14).bitwiseOR(bits("low", 50, 14)))
-    numbered = F.array(*[block * 5 + i for i, block in enumerate(blocks)])
-    dealt = lines.select(F.explode(numbered).alias("block"), "high", "low", "key")
-    return dealt.repartition("block").sortWithinPartitions("block", "high", "low").mapInPandas(link_runs, LINK)
-
-
-def edit_similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs whose word sequences have at least this edit similarity.
-
-    A word counts as the character that its byte stands for, so that string
-    distance counts words; one in 256 changed words looks unchanged.
+
+def link_similar(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links that connect all similar lines among those with the same rare word.
+
+    Each line is compared with ever farther ones of its word, which are sorted by
+    length.  Only pairs already connected by similar lines are left out.  A word
+    counts as one byte; one in 256 changed words looks unchanged.
     """
-    pairs = materialize(pairs.where("a <> b").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    words = lines.select("key", "words").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    words = materialize(words.select("key", F.decode("words", "ISO-8859-1").alias("words")))
-    first, second = (words.select(F.col("key").alias(k), F.col("words").alias(f"words_{k}")) for k in "ab")
-    most = f"int(floor({1 - similarity:.6f} * greatest(length(words_a), length(words_b)) + 0.000001))"
-    alike = F.expr(f"abs(length(words_a) - length(words_b)) <= {most} and levenshtein(words_a, words_b, {most}) >= 0")
-    return pairs.join(first, "a").join(second, "b").where(alike).select("a", "b")
+    sizes = rows["words"].str.len().to_numpy(np.int64)
+    order = np.lexsort((sizes, rows["rare"]))
+    sizes, word, words = sizes[order], rows["rare"].to_numpy()[order], rows["words"].to_numpy()[order]
+    keys, place = np.unique(rows["key"].to_numpy()[order], return_inverse=True)
+    # an edit changes at most two of the bits that say which signs occur an odd number of times
+    signs = np.frombuffer(b"".join(words), np.uint8)
+    ones, starts = np.uint64(1) << (signs % 64).astype(np.uint64), np.cumsum(sizes) - sizes
+    odd = np.stack([np.bitwise_xor.reduceat(np.where(signs // 64 % 2 == i, ones, np.uint64(0)), starts) for i in (0, 1)], axis=1)
+    most, labels = most_edits(sizes, similarity), np.arange(len(keys))
+    runs = np.concatenate([[0], np.nonzero(np.diff(word))[0] + 1])
+    run_of = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, len(word))))
+    left, far = np.arange(len(word)), 1
+    while len(left := left[left + far < len(word)]):
+        right = left + far
+        left = left[(run_of[left] == run_of[right]) & (sizes[right] - sizes[left] <= most[right])]
+        right = left + far
+        near = np.bitwise_count(odd[left] ^ odd[right]).sum(axis=1, dtype=np.int64) <= 2 * most[right]
+        near = left[near & (labels[place[left]] != labels[place[right]])]
+        near = near[np.argsort(sizes[near], kind="stable")]
+        while len(near):
+            some = near[: max(1, 1_000_000 // int(sizes[near[: 1000] + far].max()))][:1000]
+            near = near[len(some) :]
+            some = some[edit_distances(list(words[some]), list(words[some + far])) <= most[some + far]]
+            merge_labels(labels, place[some], place[some + far])
+        if far & (far - 1) == 0:
+            roots = labels[place]
+            whole = np.minimum.reduceat(roots, runs) == np.maximum.reduceat(roots, runs)
+            left = left[~whole[run_of[left]]]
+        far += 1
+    linked = labels != np.arange(len(keys))
+    return pd.DataFrame({"a": keys[linked], "b": keys[labels[linked]]})
+
+
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """Links `a`, `b` between keys that connect all similar lines."""
+    tasks = lines.count() // 5000 + 1
+    dealt = lines.select("key", "words", F.explode("rare").alias("rare")).withColumn("task", F.pmod(F.xxhash64("rare"), F.lit(tasks)))
+    return dealt.groupBy("task").applyInPandas(lambda rows: link_similar(rows, similarity), LINK)
 
 
 def remove_repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents with `text` freed of repeated lines, and `lines_removed`.
 
-    A line repeats another if their normalised words are equal, or close and of
-    at least this edit similarity; of each connected group the occurrence with
-    the smallest doc_id and position stays.  Lines of fewer than `min_words`
-    words always stay, as do null and empty texts.  Exact repeats of a whole row
+    A line repeats another if their normalised words have at least this edit
+    similarity; of each connected group the occurrence with the smallest doc_id
+    and position stays.  Lines of fewer than `min_words` words always
+    stay, as do null and empty texts.  Exact repeats of a whole row
     keep the same lines.  Input columns named `lines_removed` are replaced.
     """
-    lines = materialize_table(lines_of(documents, min_words), "lines")
+    lines = materialize_table(lines_of(documents, min_words, similarity), "lines")
     place = F.struct("doc_id", "doc", "line")
     distinct = materialize(
-        lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("high").alias("high"), F.first("low").alias("low"))
+        lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("words").alias("words"), F.first("rare").alias("rare"))
     )
-    groups = connected_components(edit_similar(close_lines(distinct), lines, similarity)).withColumnRenamed("node", "key")
+    groups = connected_components(similar_lines(distinct, similarity)).withColumnRenamed("node", "key")
     repeated = distinct.join(groups, "key", "left").where("n > 1 or component is not null")
     repeated = repeated.select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
