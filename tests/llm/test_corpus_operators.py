@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -177,6 +178,12 @@ def test_lines_with_changed_words_go(spark):
     assert kept_lines(spark, lines) == list(range(0, 300, 2))
 
 
+def test_reordered_line_hides_no_similar_one():
+    words = bytes(range(10))
+    rows = pd.DataFrame({"key": [1, 2, 3], "words": [words, words[::-1], words[:9] + b"z"], "rare": [7, 7, 7]})
+    assert line_dedup.link_similar(rows, 0.8).to_numpy().tolist() == [[3, 1]]
+
+
 def test_search_equals_exhaustive_scoring(spark, documents):
     bags = {r["doc_id"]: text_search.bag((r["text"] or "").encode()) for r in documents.distinct().collect()}
     unique = documents.dropDuplicates(["doc_id"])
