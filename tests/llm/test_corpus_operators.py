@@ -156,7 +156,7 @@ def test_repeated_and_similar_lines_stay_once(spark, nothing):
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, lines_removed int")
     got = sorted(((r["doc_id"] or 0, r["text"], r["lines_removed"]) for r in line_dedup.remove_repeated_lines(table).collect()), key=str)
     by_id = {i: (text, n) for i, text, n in got}
-    assert len(got) == len(rows) and by_id[2] == (f"Short line.\n{prose(3, 12)}", 1)
+    assert len(got) == len(rows) and by_id[2] == (prose(3, 12), 2)
     assert by_id[4] == (None, 0) and by_id[5] == ("", 0) and by_id[6] == (prose(4, 12), 0)
     assert (by_id[0][1], by_id[1][1]) == (0, 1)  # a row without a doc_id comes first
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
@@ -184,6 +184,11 @@ def test_reordered_line_hides_no_similar_one():
     assert line_dedup.link_similar(rows, 0.8).to_numpy().tolist() == [[3, 1]]
 
 
+def test_short_and_unspaced_lines_go(spark):
+    lines = ["To be kept.", "To be kept.", "Page 1", "Page 2", "今天的天气很好我们去公园", "今天的天气很好我们去花园", " ", " "]
+    assert kept_lines(spark, lines) == [0, 2, 3, 4, 6, 7]
+
+
 def test_search_equals_exhaustive_scoring(spark, documents):
     bags = {r["doc_id"]: text_search.bag((r["text"] or "").encode()) for r in documents.distinct().collect()}
     unique = documents.dropDuplicates(["doc_id"])

@@ -7,6 +7,7 @@ of each connected group of similar lines the first occurrence stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,10 @@ PLAIN = bytes(
     c + 32 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c if c >= 128 or 97 <= c <= 122 or c == 10 else 32
     for c in range(256)
 )
+#: Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = re.compile(
+    rb"(\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80\x81\x9e\x9f][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}|\xf0[\xa0-\xb3][\x80-\xbf]{2})"
+)
 #: Words described together, which bounds memory for documents of many lines.
 WORD_STEP = 100_000
 #: Counters that words share by their hash, and occurrences of a word beyond which its lines are cut into parts.
@@ -31,8 +36,11 @@ LINE = "doc long, doc_id long, line int, key long, words binary, rare array<long
 
 
 def split_words(text: bytes) -> list[list[bytes]]:
-    """The normalised words of each line."""
-    return [line.split() for line in text.translate(PLAIN).split(b"\n")]
+    """The normalised words of each line; a character counts as a word in scripts without spaces."""
+    plain = text.translate(PLAIN)
+    if not plain.isascii():
+        plain = UNSPACED.sub(rb" \1 ", plain)
+    return [line.split() for line in plain.split(b"\n")]
 
 
 def hash_words(lines: list[list[bytes]]) -> np.ndarray:
@@ -86,7 +94,7 @@ def rare_words(lines: list[list[bytes]], keys: np.ndarray, counts: np.ndarray, s
 
 
 def lines_of(documents: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """One row for each line of `min_words` or more words."""
+    """One row for each line that isn't blank; those under `min_words` words have no `rare` ones."""
     texts = documents.where("text is not null").select(document_key(), "doc_id", F.col("text").cast("binary").alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(count_words(texts))
 
@@ -95,7 +103,7 @@ def lines_of(documents: DataFrame, min_words: int, similarity: float) -> DataFra
             where, lines, held = [], [], 0
             for doc, doc_id, text in batch.itertuples(index=False):
                 for number, (line, words) in enumerate(zip(text.split(b"\n"), split_words(text))):
-                    if len(words) < min_words:
+                    if not line.strip():
                         continue
                     long = len(words) >= min_words
                     same = b" ".join(words) if long else line.strip()
@@ -188,8 +196,8 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 5, similarity:
 
     A line repeats another if their normalised words have at least this edit
     similarity; of each connected group the occurrence with the smallest doc_id
-    and position stays.  Lines of fewer than `min_words` words always
-    stay, as do null and empty texts.  Exact repeats of a whole row
+    and position stays.  Lines of fewer than `min_words` words repeat only lines
+    that are the same to the letter.  Blank lines stay, as do null and empty texts.  Exact repeats of a whole row
     keep the same lines.  Input columns named `lines_removed` are replaced.
     """
     lines = materialize_table(lines_of(documents, min_words, similarity), "lines")
