@@ -129,18 +129,23 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
-def edit_distances(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Edit distance of each pair of byte strings."""
+def within_edits(left: list[bytes], right: list[bytes], most: np.ndarray) -> np.ndarray:
+    """Whether the byte strings of each pair are at most so many edits apart."""
     n, m = (np.array([len(x) for x in side]) for side in (left, right))
     a, b = (np.frombuffer(b"".join(x.ljust(k, b"\0") for x in side), np.uint8).reshape(-1, k) for side, k in ((left, n.max()), (right, m.max())))
     steps = np.arange(b.shape[1] + 1, dtype=np.int32)
-    row, out = np.tile(steps, (len(b), 1)), np.zeros(len(b), np.int64)
+    row, out, open_ = np.tile(steps, (len(b), 1)), np.zeros(len(b), bool), np.arange(len(b))
     for i in range(a.shape[1]):
         changed = np.minimum(row[:, 1:] + 1, row[:, :-1] + (b != a[:, i : i + 1]))
         row = np.concatenate([np.full((len(b), 1), i + 1, np.int32), changed], axis=1)
         row = np.minimum.accumulate(row - steps, axis=1) + steps
-        done = np.nonzero(n == i + 1)[0]
-        out[done] = row[done, m[done]]
+        done = np.nonzero(n[open_] == i + 1)[0]
+        out[open_[done]] = row[done, m[open_[done]]] <= most[open_[done]]
+        if i % 8 == 7:  # the least value of a row never falls again
+            live = (row.min(axis=1) <= most[open_]) & (n[open_] > i + 1)
+            a, b, row, open_ = a[live], b[live], row[live], open_[live]
+            if not len(open_):
+                break
     return out
 
 
@@ -159,6 +164,8 @@ def link_similar(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     signs = np.frombuffer(b"".join(words), np.uint8)
     ones, starts = np.uint64(1) << (signs % 64).astype(np.uint64), np.cumsum(sizes) - sizes
     odd = np.stack([np.bitwise_xor.reduceat(np.where(signs // 64 % 2 == i, ones, np.uint64(0)), starts) for i in (0, 1)], axis=1)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    held = np.bincount(line * 256 + signs, minlength=256 * len(sizes)).astype(np.int32).reshape(-1, 256)
     most, labels = most_edits(sizes, similarity), np.arange(len(keys))
     runs = np.concatenate([[0], np.nonzero(np.diff(word))[0] + 1])
     run_of = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, len(word))))
@@ -169,11 +176,15 @@ def link_similar(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
         right = left + far
         near = np.bitwise_count(odd[left] ^ odd[right]).sum(axis=1, dtype=np.int64) <= 2 * most[right]
         near = left[near & (labels[place[left]] != labels[place[right]])]
+        # nor can lines be similar that have too few signs in common
+        parts = [near[at : at + 5000] for at in range(0, len(near), 5000)]
+        common = [np.minimum(held[part], held[part + far]).sum(axis=1) for part in parts]
+        near = near[np.concatenate([np.zeros(0, int), *common]) >= (sizes - most)[near + far]]
         near = near[np.argsort(sizes[near], kind="stable")]
         while len(near):
             some = near[: max(1, 1_000_000 // int(sizes[near[: 1000] + far].max()))][:1000]
             near = near[len(some) :]
-            some = some[edit_distances(list(words[some]), list(words[some + far])) <= most[some + far]]
+            some = some[within_edits(list(words[some]), list(words[some + far]), most[some + far])]
             merge_labels(labels, place[some], place[some + far])
         if far & (far - 1) == 0:
             roots = labels[place]
