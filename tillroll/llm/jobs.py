@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language_id, line_dedup, mixing, passage_dedup, quality, simhash, text_search, url_filter, vector_dedup
+from tillroll.llm import (
+    bpe, divergence, language_id, line_dedup, mixing, passage_dedup, quality, simhash, text_search, token_counts, url_filter,
+    vector_dedup,
+)
 from tillroll.sources.tables import read_table
 
 
@@ -107,3 +110,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches, among all documents, of every document whose id is divisible by 50."""
     documents = read_table(spark, folder, "documents")
     return text_search.search(documents, documents.where("doc_id % 50 = 0"))
+
+
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 4096
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than the context of a model."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), pieces)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which 200 terms from the language."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"), limit=200)
