@@ -81,6 +81,8 @@ CASES = {
     "invoice_reversals": (jobs.invoice_reversals, sql.INVOICE_REVERSALS_SQL, ()),
     "product_description_history": (jobs.product_description_history, sql.PRODUCT_DESCRIPTION_HISTORY_SQL, ()),
     "revenue_restatements": (jobs.revenue_restatements, sql.REVENUE_RESTATEMENTS_SQL, ()),
+    "incremental_star_load": (jobs.incremental_star_load, sql.STAR_LOAD_SQL, ("created_at",)),
+    "publish_sales_reports": (jobs.publish_sales_reports, sql.SALES_REPORTS_SQL, ()),
     "repair_invoice_gaps": (jobs.repair_invoice_gaps, sql.REPAIR_INVOICE_GAPS_SQL, ()),
 }
 

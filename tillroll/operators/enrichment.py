@@ -18,6 +18,8 @@ cancelled".
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,11 @@ def indicator_flags() -> dict[str, Column]:
     }
 
 
-def analytics_layer(cleaned: DataFrame) -> DataFrame:
-    """Cleaned layer -> analytics layer; ids carried over as lineage."""
+def analytics_layer(cleaned: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Cleaned layer -> analytics layer; ids carried over as lineage.
+
+    ``extra`` columns are carried through after the layer's own.
+    """
     columns: dict[str, Column] = {
         "analytics_id": F.col("cleaned_id"),
         "source_cleaned_id": F.col("cleaned_id"),
@@ -71,4 +76,4 @@ def analytics_layer(cleaned: DataFrame) -> DataFrame:
         **indicator_flags(),
         "created_at": F.current_timestamp(),
     }
-    return cleaned.select(*[columns[c].alias(c) for c in ANALYTICS_COLUMNS])
+    return cleaned.select(*[columns[c].alias(c) for c in ANALYTICS_COLUMNS], *extra)

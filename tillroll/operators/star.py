@@ -99,15 +99,13 @@ def dim_country(analytics: DataFrame) -> DataFrame:
     return _numbered_members(members, "_fold", "country_key", "country_name", unknown)
 
 
-def product_descriptions(analytics: DataFrame) -> DataFrame:
-    """Per folded stock code: its smallest spelling and its most frequent description.
+def description_counts(analytics: DataFrame) -> DataFrame:
+    """Lines per folded stock code and folded description, with the smallest spelling of each.
 
-    Lines of every status count.  Descriptions are grouped ignoring case; the
-    highest count wins and ties go to the smaller folded description, with
-    NULL smallest.  A winning NULL reads 'Description Unavailable'.
+    Counts of several sets of lines can be put together before a winner is chosen.
     """
     code, desc = F.col("stock_code"), F.col("product_description")
-    pairs = (
+    return (
         analytics.where(code.isNotNull())
         .groupBy(fold(code).alias("_fold"), fold(desc).alias("_dfold"))
         .agg(
@@ -116,8 +114,16 @@ def product_descriptions(analytics: DataFrame) -> DataFrame:
             F.min(desc).alias("_desc"),
         )
     )
+
+
+def winning_descriptions(counts: DataFrame) -> DataFrame:
+    """Per folded stock code: its smallest spelling and its most frequent description.
+
+    The highest count wins and ties go to the smaller folded description, with NULL
+    smallest.  A winning NULL reads 'Description Unavailable'.
+    """
     per_code = Window.partitionBy("_fold")
-    ranked = pairs.withColumn(
+    ranked = counts.withColumn(
         "_rank",
         F.row_number().over(
             per_code.orderBy(F.desc("_lines"), F.asc_nulls_first("_dfold"))
@@ -130,6 +136,11 @@ def product_descriptions(analytics: DataFrame) -> DataFrame:
     )
 
 
+def product_descriptions(analytics: DataFrame) -> DataFrame:
+    """The code and description shown for each product; lines of every status count."""
+    return winning_descriptions(description_counts(analytics))
+
+
 def dim_product(analytics: DataFrame) -> DataFrame:
     spark = analytics.sparkSession
     unknown = spark.range(1).select(

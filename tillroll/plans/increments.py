@@ -99,14 +99,17 @@ def new_cleaned_lines(
     batch: DataFrame,
     stored: DataFrame,
     extra: tuple[str, ...] = (),
+    order_by: str = "staging_id",
 ) -> DataFrame:
-    """Cleaned lines of ``batch`` that copy neither a stored line nor a lower id in the batch.
+    """Cleaned lines of ``batch`` that copy neither a stored line nor an earlier one of the batch.
+
+    ``order_by`` says which lines of the batch are earlier: by default, those with a lower id.
 
     Copies share their invoice time, so only stored lines from the span of times
     in the batch are read; Parquet skips the files and row groups outside it.
     ``extra`` batch columns are carried through.
     """
-    kept = classify(deduplicate(normalize_text(batch)), extra).select(*CLEANED_COLUMNS, *extra)
+    kept = classify(deduplicate(normalize_text(batch), order_by=order_by), extra).select(*CLEANED_COLUMNS, *extra)
     keyed = kept.withColumn("_grp", copy_group(CLEANED_BUSINESS_COLUMNS))
     keyed = materialize(keyed)
     first, last = keyed.agg(F.min("invoice_date"), F.max("invoice_date")).first()

@@ -8,6 +8,8 @@ the dimensions that it needs from it, and joins only those to the fact lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
@@ -20,6 +22,7 @@ from tillroll.operators import (
     customers,
     history,
     profiling,
+    recommendations,
     reports,
     star,
 )
@@ -214,7 +217,9 @@ def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cancellation_rate(_warehouse(spark, folder).fact_with())
+    """Needs no dimension and one pass over the lines, so nothing is stored for it."""
+    lines = _warehouse(spark, folder).analytics.where("invoice_date IS NOT NULL")
+    return reports.cancellation_rate(lines)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +340,13 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_cohorts(w.fact_with("customer_key"), w.dims)
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every identified customer, learnt from purchases before December 2023."""
+    w = _warehouse(spark, folder)
+    fact = w.fact_with("customer_key", "product_key")
+    return recommendations.product_recommendations(fact, w.dims, dt.datetime(2023, 12, 1))
+
+
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
     return baskets.product_pairs(w.fact_with("product_key"), w.dims)
@@ -380,6 +392,16 @@ def approx_country_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_country_customers(w.fact_with("country_key", "customer_key"), w.dims)
 
 
+def publish_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema once, publish the six standing reports from it, and list their figures."""
+    from tillroll.plans.publishing import SalesReports
+
+    sales = SalesReports(spark, builds.folder_root(spark, "sales-reports", folder))
+    sales.store_star(_warehouse(spark, folder))
+    sales.publish()
+    return sales.figures()
+
+
 # Warehouse runs ------------------------------------------------------------------------
 
 
@@ -417,6 +439,20 @@ def incremental_cleaned_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact after loading lines up to 2023-09-30 at once and later ones by load day.
+
+    The backlog of load days is caught up a month of days per pass, each day a batch
+    with keys and an audit row of its own.
+    """
+    from tillroll.plans.star_load import load_star
+    from tillroll.runtime import scratch_path
+
+    return load_star(
+        spark, _warehouse(spark, folder).staging, scratch_path(spark, "star"), batches_per_pass=31
+    ).fact_sales()
+
+
 def profile_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report, after exporting the raw lines and checking the export."""
     from tillroll.plans.profile_export import profile_and_export

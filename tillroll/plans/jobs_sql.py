@@ -896,3 +896,62 @@ SELECT cleaned_id, source_staging_id, invoice_no, stock_code, product_descriptio
        filled_columns
 FROM repaired
 """
+
+# The fact with keys issued batch by batch: lines loaded before 2023-10-01 (UTC) first,
+# then one batch for each load day.
+STAR_LOAD_SQL = WAREHOUSE_CTES + """
+, batched AS (
+    SELECT a.*, CASE WHEN l.imported_at < '2023-10-01 00:00+00' THEN DATE '2023-09-30'
+                     ELSE CAST(l.imported_at AS DATE) END AS batch
+    FROM analytics a JOIN invoice_lines l ON l.line_id = a.analytics_id
+),
+products AS (
+    SELECT f, row_number() OVER (ORDER BY batch, f) + 1 AS k
+    FROM (SELECT upper(stock_code) AS f, min(batch) AS batch FROM batched GROUP BY 1)
+    WHERE f <> 'UNKNOWN'
+),
+customers AS (
+    SELECT f, row_number() OVER (ORDER BY batch, f) + 1 AS k
+    FROM (SELECT upper(customer_id) AS f, min(batch) AS batch FROM batched GROUP BY 1)
+    WHERE f <> 'UNKNOWN'
+),
+countries AS (
+    SELECT f, row_number() OVER (ORDER BY batch, f) + 1 AS k
+    FROM (SELECT upper(country) AS f, min(batch) AS batch FROM batched GROUP BY 1)
+    WHERE f <> 'UNKNOWN'
+)
+SELECT fact.* REPLACE (
+    CAST(coalesce(p.k, 1) AS INTEGER) AS product_key,
+    CAST(coalesce(c.k, 1) AS INTEGER) AS customer_key,
+    CAST(coalesce(n.k, 1) AS INTEGER) AS country_key)
+FROM fact JOIN analytics a ON a.analytics_id = fact.sales_key
+LEFT JOIN products p ON p.f = upper(a.stock_code)
+LEFT JOIN customers c ON c.f = upper(a.customer_id)
+LEFT JOIN countries n ON n.f = upper(a.country)
+"""
+
+
+def _figures(report: str, item: str, query: str, measures: str) -> str:
+    """The figures of a report in long form."""
+    names = measures.split()
+    listed = ", ".join(f"'{name}'" for name in names)
+    values = ", ".join(f"CAST({name} AS DECIMAL(38,2))" for name in names)
+    return f"SELECT '{report}' AS report, {item} AS item, unnest([{listed}]) AS measure, unnest([{values}]) AS value FROM ({query})"
+
+
+SALES_REPORTS_SQL = " UNION ALL ".join(
+    [
+        _figures(
+            "sales_kpis", "'all'", SALES_KPIS_SQL,
+            "total_completed_revenue total_net_revenue completed_invoices units_sold identified_customers",
+        ),
+        _figures(
+            "monthly_growth", "printf('%04d-%02d', calendar_year, calendar_month)", MONTHLY_GROWTH_SQL,
+            "total_net_revenue previous_month_revenue growth_percentage",
+        ),
+        _figures("country_performance", "country_name", COUNTRY_PERFORMANCE_SQL, "total_net_revenue total_invoices identified_customers"),
+        _figures("top_products", "stock_code", TOP_PRODUCTS_SQL, "completed_revenue units_sold"),
+        _figures("cancellation_rate", "'all'", CANCELLATION_RATE_SQL, "total_invoices cancelled_invoices cancellation_rate"),
+        _figures("top_customers", "customer_id", TOP_CUSTOMERS_SQL, "net_revenue"),
+    ]
+)

@@ -9,6 +9,8 @@ never a half-written current table.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +62,6 @@ class VersionedTable:
         self.versions_path = f"{self.root}/_versions"
 
     def write(self, df: DataFrame, fmt: str = "parquet", **options) -> str:
-        import datetime as dt
-        import uuid
-
         location = f"{self.root}/v={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").options(**options).format(fmt).save(location)
         append_rows(self.spark, self.versions_path, [(location, dt.datetime.now(dt.timezone.utc))], VERSIONS)
@@ -80,3 +79,57 @@ class VersionedTable:
         if location is None:
             raise FileNotFoundError(f"no version of {self.root} has been written")
         return self.spark.read.parquet(location)
+
+
+GROUP_RECORDS = "load int, table string, location string, recorded_at timestamp"
+
+
+class TableGroup:
+    """Tables that belong together: written one by one, made current by a single record.
+
+    ``store`` puts rows in a fresh folder that nobody else reads yet.  ``record`` names
+    all folders stored since the last record in one appended file, so that other readers
+    see either none or all of them.  After a stop before that, the writes are repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.records_path = f"{self.root}/_records"
+        self.stored: dict[str, str] = {}
+
+    def store(self, name: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
+        """Write a table, ordered by ``layout`` across and within its files, and read it back."""
+        location = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        if layout:
+            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        rows.write.mode("errorifexists").parquet(location)
+        self.stored[name] = location
+        return self.spark.read.parquet(location)
+
+    def record(self) -> None:
+        """Make everything stored since the last record current."""
+        now, load = dt.datetime.now(dt.timezone.utc), self.loads() + 1
+        append_rows(self.spark, self.records_path, [(load, name, at, now) for name, at in self.stored.items()], GROUP_RECORDS)
+        self.stored = {}
+
+    def _recorded(self) -> list:
+        """One row for each table of each load: as many as the loads, not the data."""
+        records = read_if_exists(self.spark, self.records_path, GROUP_RECORDS)
+        return [] if records is None else records.orderBy("load").collect()
+
+    def loads(self) -> int:
+        """Number of the last recorded load, 0 before the first."""
+        return max((r["load"] for r in self._recorded()), default=0)
+
+    def latest(self) -> dict[str, DataFrame]:
+        """The tables of the last recorded load."""
+        rows = self._recorded()
+        return {r["table"]: self.spark.read.parquet(r["location"]) for r in rows if r["load"] == rows[-1]["load"]}
+
+    def appended(self, name: str) -> DataFrame | None:
+        """The rows of ``name`` from all recorded loads and, for their writer, the load under way."""
+        locations = [r["location"] for r in self._recorded() if r["table"] == name]
+        if name in self.stored:
+            locations.append(self.stored[name])
+        return self.spark.read.parquet(*locations) if locations else None
