@@ -179,8 +179,9 @@ def test_lines_with_changed_words_go(spark):
 
 
 def test_reordered_line_hides_no_similar_one():
-    words = bytes(range(10))
-    rows = pd.DataFrame({"key": [1, 2, 3], "words": [words, words[::-1], words[:9] + b"z"], "rare": [7, 7, 7]})
+    words = np.arange(10, dtype=np.uint16)
+    changed = np.append(words[:9], np.uint16(300))
+    rows = pd.DataFrame({"key": [1, 2, 3], "words": [w.tobytes() for w in (words, words[::-1], changed)], "sequence": [7, 7, 7]})
     assert line_dedup.link_similar(rows, 0.8).to_numpy().tolist() == [[3, 1]]
 
 

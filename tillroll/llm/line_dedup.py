@@ -1,28 +1,30 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
-Two lines of high edit similarity share most words, so that at least one of the
-rarest words of each is the same.  Lines that share such a word are compared, and
-of each connected group of similar lines the first occurrence stays.
+Two lines of high edit similarity have three words in a row in common.  Each line is
+therefore entered under its sequences of three words: a line of up to ALL_OF words under
+all of them, a longer one under a few, chosen by their hashes so that similar lines
+choose alike.  Lines under the same sequence are compared, and of each connected group
+of similar lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import LINK, connected_components, merge_labels
-from tillroll.runtime import materialize, materialize_table
+from tillroll.runtime import materialize_table
 
-#: Lower case, and white space for punctuation; digits count as one sign.
+#: Lower case, and white space for punctuation.
 PLAIN = bytes(
-    c + 32 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c if c >= 128 or 97 <= c <= 122 or c == 10 else 32
-    for c in range(256)
+    c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 or c == 10 else 32 for c in range(256)
 )
 #: Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
 UNSPACED = re.compile(
@@ -30,9 +32,13 @@ UNSPACED = re.compile(
 )
 #: Words described together, which bounds memory for documents of many lines.
 WORD_STEP = 100_000
-#: Counters that words share by their hash, and occurrences of a word beyond which its lines are cut into parts.
-COUNTERS, PART = 1 << 22, 50_000
-LINE = "doc long, doc_id long, line int, key long, words binary, rare array<long>"
+#: Words up to which a line is entered under all its sequences, and sequences of a longer one.
+#: Of long lines that are just similar, with their changes spread out, about 98 % then meet;
+#: nearly all do from a similarity of 0.9 on.
+ALL_OF, SEQUENCES = 30, 10
+#: Lines of one sequence beyond which they are cut into parts.
+PART = 50_000
+LINE = "doc long, doc_id long, line int, key long, words binary"
 
 
 def split_words(text: bytes) -> list[list[bytes]]:
@@ -43,60 +49,39 @@ def split_words(text: bytes) -> list[list[bytes]]:
     return [line.split() for line in plain.split(b"\n")]
 
 
-def hash_words(lines: list[list[bytes]]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for words in lines for w in words], np.uint64)
-
-
-def count_words(texts: DataFrame) -> np.ndarray:
-    """How often words occur; words whose hashes end alike count together."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, (hash_words(split_words(text)) % np.uint64(COUNTERS)).view(np.int64), 1)
-        held = np.nonzero(total)[0]
-        yield pd.DataFrame({"counter": held, "n": total[held]})
-
-    rows = texts.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(COUNTERS, np.uint32)
-    total[rows["counter"].to_numpy(np.int64)] = np.minimum(rows["n"].to_numpy(np.int64), (1 << 32) - 1)
-    return total
-
-
 def most_edits(sizes: np.ndarray, similarity: float) -> np.ndarray:
     """Edits that a line of so many words and a shorter one may be apart."""
     return np.floor((1 - similarity) * sizes + 1e-6).astype(np.int64)
 
 
-def rare_words(lines: list[list[bytes]], keys: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[list[bytes], list[np.ndarray]]:
-    """The words of each line as one byte each, and the rare ones under which to compare it.
-
-    One more word than may differ is enough.  A word that occurs once is shared
-    with no other line.  Lines of a frequent word are cut into parts, and each
-    pair of parts has a number of its own.
-    """
-    sizes = np.array([len(words) for words in lines])
-    hashes, line = hash_words(lines), np.repeat(np.arange(len(lines)), sizes)
-    starts, signs = np.cumsum(sizes) - sizes, hashes.astype(np.uint8)
-    often = counts[(hashes % np.uint64(COUNTERS)).view(np.int64)].astype(np.int64)
-    order = np.lexsort((hashes, often, line))
-    first = np.arange(len(order)) - starts[line] <= most_edits(sizes, similarity)[line]
-    again = np.append(False, (hashes[order][1:] == hashes[order][:-1]) & (line[1:] == line[:-1]))
-    chosen = first & ~again & (often[order] > 1)
-    word, line, parts = hashes[order][chosen], line[chosen], -(-often[order][chosen] // PART)
-    own = np.repeat(keys[line] % parts, parts)
-    other = np.arange(len(own)) - np.repeat(np.cumsum(parts) - parts, parts)
-    pair = (np.minimum(own, other) * 0x632BE5AB + np.maximum(own, other) * 0x9E3779B97F4A7C1).view(np.uint64)
-    rare = (np.repeat(word, parts) + pair).view(np.int64)
-    ends = np.searchsorted(np.repeat(line, parts), np.arange(1, len(lines)))
-    return [signs[a : a + n].tobytes() for a, n in zip(starts, sizes)], np.split(rare, ends)
-
-
-def lines_of(documents: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """One row for each line that isn't blank; those under `min_words` words have no `rare` ones."""
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Hashes in which every bit depends on all bits of the value."""
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (29, 0xC4CEB9FE1A85EC53)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(32))
+
+
+def chosen_sequences(keys: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the sequences under which to enter lines, and the keys of the lines."""
+    signs = np.frombuffer(b"".join(words), np.uint16).astype(np.uint64)
+    sizes = np.array([len(w) // 2 for w in words], np.int64)
+    line = np.repeat(np.arange(len(words)), sizes)
+    three = (signs[:-2] << np.uint64(32)) | (signs[1:-1] << np.uint64(16)) | signs[2:]
+    whole = line[:-2] == line[2:]
+    # Five words may be similar around a changed third one.
+    start = (np.cumsum(sizes) - sizes)[sizes == 5]
+    around = (signs[start] << np.uint64(48)) | (signs[start + 1] << np.uint64(32)) | (signs[start + 3] << np.uint64(16)) | signs[start + 4]
+    hashes = mixed(np.concatenate([three[whole], ~around]))
+    line = np.concatenate([line[:-2][whole], np.flatnonzero(sizes == 5)])
+    order = np.lexsort((hashes, line))
+    hashes, line = hashes[order], line[order]
+    chosen = (np.arange(len(line)) - np.searchsorted(line, line) < SEQUENCES) | (sizes[line] <= ALL_OF)
+    return hashes[chosen].view(np.int64), keys[line[chosen]]
+
+
+def lines_of(documents: DataFrame, min_words: int) -> DataFrame:
+    """One row for each line that isn't blank, with 16 bits for each word of those of `min_words` or more."""
     texts = documents.where("text is not null").select(document_key(), "doc_id", F.col("text").cast("binary").alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(count_words(texts))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,7 +93,7 @@ def lines_of(documents: DataFrame, min_words: int, similarity: float) -> DataFra
                     long = len(words) >= min_words
                     same = b" ".join(words) if long else line.strip()
                     where.append((doc, doc_id, number, xxhash.xxh64_intdigest(same) - (1 << 63)))
-                    lines.append(words if long else [])
+                    lines.append(np.array([zlib.crc32(w) & 0xFFFF for w in words], np.uint16).tobytes() if long else b"")
                     held += len(words) + 1
                     if held >= WORD_STEP:
                         yield frame(where, lines)
@@ -116,10 +101,9 @@ def lines_of(documents: DataFrame, min_words: int, similarity: float) -> DataFra
             if lines:
                 yield frame(where, lines)
 
-    def frame(where: list[tuple], lines: list[list[bytes]]) -> pd.DataFrame:
+    def frame(where: list[tuple], lines: list[bytes]) -> pd.DataFrame:
         rows = pd.DataFrame(where, columns=["doc", "doc_id", "line", "key"]).astype({"doc_id": "Int64"})
-        words, rare = rare_words(lines, rows["key"].to_numpy(), shared.value, similarity)
-        return rows.assign(words=words, rare=rare)
+        return rows.assign(words=lines)
 
     return texts.mapInPandas(split, LINE)
 
@@ -130,9 +114,12 @@ def document_key() -> Column:
 
 
 def within_edits(left: list[bytes], right: list[bytes], most: np.ndarray) -> np.ndarray:
-    """Whether the byte strings of each pair are at most so many edits apart."""
-    n, m = (np.array([len(x) for x in side]) for side in (left, right))
-    a, b = (np.frombuffer(b"".join(x.ljust(k, b"\0") for x in side), np.uint8).reshape(-1, k) for side, k in ((left, n.max()), (right, m.max())))
+    """Whether the words of each pair, 16 bits each, are at most so many edits apart."""
+    n, m = (np.array([len(x) // 2 for x in side]) for side in (left, right))
+    a, b = (
+        np.frombuffer(b"".join(x.ljust(2 * k, b"\0") for x in side), np.uint16).reshape(-1, k)
+        for side, k in ((left, n.max()), (right, m.max()))
+    )
     steps = np.arange(b.shape[1] + 1, dtype=np.int32)
     row, out, open_ = np.tile(steps, (len(b), 1)), np.zeros(len(b), bool), np.arange(len(b))
     for i in range(a.shape[1]):
@@ -150,22 +137,22 @@ def within_edits(left: list[bytes], right: list[bytes], most: np.ndarray) -> np.
 
 
 def link_similar(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links that connect all similar lines among those with the same rare word.
+    """Links that connect all similar lines among those entered under the same sequence.
 
-    Each line is compared with ever farther ones of its word, which are sorted by
-    length.  Only pairs already connected by similar lines are left out.  A word
-    counts as one byte; one in 256 changed words looks unchanged.
+    Each line is compared with ever farther ones of its sequence, which are sorted by
+    length.  Only pairs already connected by similar lines are left out.  Words count
+    as the same if 16 bits of their hashes are.
     """
-    sizes = rows["words"].str.len().to_numpy(np.int64)
-    order = np.lexsort((sizes, rows["rare"]))
-    sizes, word, words = sizes[order], rows["rare"].to_numpy()[order], rows["words"].to_numpy()[order]
+    sizes = rows["words"].str.len().to_numpy(np.int64) // 2
+    order = np.lexsort((sizes, rows["sequence"]))
+    sizes, word, words = sizes[order], rows["sequence"].to_numpy()[order], rows["words"].to_numpy()[order]
     keys, place = np.unique(rows["key"].to_numpy()[order], return_inverse=True)
     # an edit changes at most two of the bits that say which signs occur an odd number of times
-    signs = np.frombuffer(b"".join(words), np.uint8)
+    signs = np.frombuffer(b"".join(words), np.uint16) % 256
     ones, starts = np.uint64(1) << (signs % 64).astype(np.uint64), np.cumsum(sizes) - sizes
     odd = np.stack([np.bitwise_xor.reduceat(np.where(signs // 64 % 2 == i, ones, np.uint64(0)), starts) for i in (0, 1)], axis=1)
     line = np.repeat(np.arange(len(sizes)), sizes)
-    held = np.bincount(line * 256 + signs, minlength=256 * len(sizes)).astype(np.int32).reshape(-1, 256)
+    held = np.bincount(line * 256 + signs.astype(np.int64), minlength=256 * len(sizes)).astype(np.int32).reshape(-1, 256)
     most, labels = most_edits(sizes, similarity), np.arange(len(keys))
     runs = np.concatenate([[0], np.nonzero(np.diff(word))[0] + 1])
     run_of = np.repeat(np.arange(len(runs)), np.diff(np.append(runs, len(word))))
@@ -195,10 +182,44 @@ def link_similar(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"a": keys[linked], "b": keys[labels[linked]]})
 
 
+def entered_lines(lines: DataFrame) -> DataFrame:
+    """`sequence` and `key` of lines that share a sequence with another line.
+
+    The lines of a frequent sequence are cut into parts, and each pair of parts gets a
+    number of its own in place of the sequence.
+    """
+
+    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.drop_duplicates("key")
+            for at in range(0, len(batch), 5000):
+                part = batch[at : at + 5000]
+                sequence, key = chosen_sequences(part["key"].to_numpy(), part["words"].tolist())
+                yield pd.DataFrame({"sequence": sequence, "key": key})
+
+    long = lines.where("length(words) > 0").select("key", "words")
+    in_order = Window.partitionBy("sequence").orderBy("key")
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = long.mapInPandas(enter, "sequence long, key long").select(
+        "sequence",
+        "key",
+        F.lag("key").over(in_order).alias("before"),
+        F.first("key").over(everywhere).alias("lowest"),
+        F.last("key").over(everywhere).alias("highest"),
+        F.ceil(F.count("key").over(everywhere) / PART).cast("int").alias("parts"),
+    )
+    found = found.where("lowest != highest and not before <=> key").withColumn("own", F.pmod("key", "parts").cast("int"))
+    parted = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    pair = F.xxhash64("sequence", F.least("own", "other"), F.greatest("own", "other"))
+    return parted.select(F.when(F.col("parts") == 1, F.col("sequence")).otherwise(pair).alias("sequence"), "key")
+
+
 def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Links `a`, `b` between keys that connect all similar lines."""
-    tasks = lines.count() // 5000 + 1
-    dealt = lines.select("key", "words", F.explode("rare").alias("rare")).withColumn("task", F.pmod(F.xxhash64("rare"), F.lit(tasks)))
+    """Links `a`, `b` between keys that connect similar lines."""
+    entered = materialize_table(entered_lines(lines), "entered-lines")
+    words = lines.join(entered.select("key"), "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
+    tasks = entered.count() // 20_000 + 1
+    dealt = entered.join(words, "key").withColumn("task", F.pmod(F.xxhash64("sequence"), F.lit(tasks)))
     return dealt.groupBy("task").applyInPandas(lambda rows: link_similar(rows, similarity), LINK)
 
 
@@ -208,15 +229,13 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 5, similarity:
     A line repeats another if their normalised words have at least this edit
     similarity; of each connected group the occurrence with the smallest doc_id
     and position stays.  Lines of fewer than `min_words` words repeat only lines
-    that are the same to the letter.  Blank lines stay, as do null and empty texts.  Exact repeats of a whole row
-    keep the same lines.  Input columns named `lines_removed` are replaced.
+    that are the same to the letter.  Blank lines stay, as do null and empty texts.
+    Exact repeats of a whole row keep the same lines.  Input columns named `lines_removed` are replaced.
     """
-    lines = materialize_table(lines_of(documents, min_words, similarity), "lines")
+    lines = materialize_table(lines_of(documents, min_words), "lines")
     place = F.struct("doc_id", "doc", "line")
-    distinct = materialize(
-        lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("words").alias("words"), F.first("rare").alias("rare"))
-    )
-    groups = connected_components(similar_lines(distinct, similarity)).withColumnRenamed("node", "key")
+    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    groups = connected_components(similar_lines(lines, similarity)).withColumnRenamed("node", "key")
     repeated = distinct.join(groups, "key", "left").where("n > 1 or component is not null")
     repeated = repeated.select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
