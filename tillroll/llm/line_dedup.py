@@ -185,8 +185,8 @@ def link_similar(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
 def entered_lines(lines: DataFrame) -> DataFrame:
     """`sequence` and `key` of lines that share a sequence with another line.
 
-    The lines of a frequent sequence are cut into parts, and each pair of parts gets a
-    number of its own in place of the sequence.
+    Sequences shared by exactly the same lines count once.  The lines of a frequent
+    sequence are cut into parts, and each pair of parts gets a number of its own.
     """
 
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,20 +198,13 @@ def entered_lines(lines: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"sequence": sequence, "key": key})
 
     long = lines.where("length(words) > 0").select("key", "words")
-    in_order = Window.partitionBy("sequence").orderBy("key")
-    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = long.mapInPandas(enter, "sequence long, key long").select(
-        "sequence",
-        "key",
-        F.lag("key").over(in_order).alias("before"),
-        F.first("key").over(everywhere).alias("lowest"),
-        F.last("key").over(everywhere).alias("highest"),
-        F.ceil(F.count("key").over(everywhere) / PART).cast("int").alias("parts"),
-    )
-    found = found.where("lowest != highest and not before <=> key").withColumn("own", F.pmod("key", "parts").cast("int"))
-    parted = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pair = F.xxhash64("sequence", F.least("own", "other"), F.greatest("own", "other"))
-    return parted.select(F.when(F.col("parts") == 1, F.col("sequence")).otherwise(pair).alias("sequence"), "key")
+    together = Window.partitionBy("sequence")
+    found = long.mapInPandas(enter, "sequence long, key long").repartition("sequence").distinct()
+    found = found.withColumns({"lines": F.count("key").over(together), "members": F.bit_xor("key").over(together)})
+    found = found.where("lines > 1").select("key", "members", F.ceil(F.col("lines") / PART).cast("int").alias("parts"))
+    own, other = F.pmod("key", "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    parted = found.select("key", "members", own.alias("own"), other.alias("other"))
+    return parted.select("key", F.xxhash64("members", F.least("own", "other"), F.greatest("own", "other")).alias("sequence")).distinct()
 
 
 def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
@@ -220,7 +213,8 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     words = lines.join(entered.select("key"), "key", "left_semi").groupBy("key").agg(F.first("words").alias("words"))
     tasks = entered.count() // 20_000 + 1
     dealt = entered.join(words, "key").withColumn("task", F.pmod(F.xxhash64("sequence"), F.lit(tasks)))
-    return dealt.groupBy("task").applyInPandas(lambda rows: link_similar(rows, similarity), LINK)
+    links = dealt.groupBy("task").applyInPandas(lambda rows: link_similar(rows, similarity), LINK)
+    return materialize_table(links, "similar-lines")
 
 
 def remove_repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -241,7 +235,7 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 5, similarity:
     kept = repeated.groupBy("component").agg(F.min("first").alias("kept"))
     fate = repeated.join(kept, "component").select("key", "kept")
     dropped = lines.select("key", "doc", "line", place.alias("place")).join(fate, "key").where("not place <=> kept")
-    dropped = dropped.groupBy("doc").agg(F.collect_set("line").alias("dropped"))
+    dropped = materialize_table(dropped.groupBy("doc").agg(F.collect_set("line").alias("dropped")), "repeated-lines")
 
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.when(~F.array_contains("dropped", i), line))
     columns = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "lines_removed")]

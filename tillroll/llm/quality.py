@@ -69,19 +69,16 @@ LABELLERS = (
 )
 
 
-def vote_pattern(text: Column) -> Column:
-    """All votes on a text as one number in base three; null for a text without words."""
+def vote_pattern(text: bytes | None) -> int | None:
+    """All votes on a text as one number in base three; none for a text without words."""
+    profile = Profile(text or b"")
+    cast = [labeller(profile) for labeller in LABELLERS]
+    return sum(v * 3**i for i, v in enumerate(cast)) if profile.words else None
 
-    @F.pandas_udf(T.IntegerType())
-    def votes(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            profile = Profile(text or b"")
-            cast = [labeller(profile) for labeller in LABELLERS]
-            out.append(sum(v * 3**i for i, v in enumerate(cast)) if profile.words else None)
-        return pd.Series(out, dtype="Int32")
 
-    return votes(text.cast("binary"))
+@F.pandas_udf(T.IntegerType())
+def vote_patterns(texts: pd.Series) -> pd.Series:
+    return pd.Series([vote_pattern(text) for text in texts], dtype="Int32")
 
 
 def posteriors(counts: dict[int, int], rounds: int = 100) -> np.ndarray:
@@ -128,8 +125,7 @@ def features(text: bytes) -> np.ndarray:
 
 
 def fit(rows: np.ndarray, belief: np.ndarray, rounds: int = 300) -> np.ndarray:
-    """Weights and, last, the intercept of a logistic regression on soft labels."""
-    rows = np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1)
+    """Weights of a logistic regression on soft labels."""
     weights, speed, size = np.zeros((3, rows.shape[1]), np.float32)
     # both classes count alike, however rare one is
     each = belief / max(belief.sum(), 1) + (1 - belief) / max((1 - belief).sum(), 1)
@@ -148,25 +144,29 @@ def train(documents: DataFrame, sample: int = 4000, seed: int = 11) -> np.ndarra
     All documents vote; the scorer learns from about `sample` of them, chosen by
     a hash of doc_id, which bounds what the one training task holds.
     """
-    voted = documents.select("doc_id", "text", vote_pattern(F.col("text")).alias("votes"))
+    voted = documents.select(vote_patterns(F.col("text").cast("binary")).alias("votes"))
     counts = {row["votes"]: row["n"] for row in voted.groupBy("votes").agg(F.count("*").alias("n")).collect()}
     total = sum(n for votes, n in counts.items() if votes is not None)
     if not total:
         return np.zeros(BUCKETS + 2, np.float32)
     belief = posteriors(counts)
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")), F.lit(1 << 30)) < int(min(1, sample / total) * (1 << 30))
-    chosen = documents.where(drawn).select(F.col("text").cast("binary").alias("text"), vote_pattern(F.col("text")).alias("votes"))
+    chosen = documents.where(drawn).select(F.col("text").cast("binary").alias("text"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Features, with a last one that is always 1 for the intercept, and the belief that a text is good."""
         for batch in batches:
-            batch = batch.dropna()
-            yield pd.DataFrame({"row": [features(t).tobytes() for t in batch["text"]], "good": belief[batch["votes"].astype(int)]})
+            voted = [(text, vote_pattern(text)) for text in batch["text"]]
+            rows = [(np.append(features(t), np.float32(1)).tobytes(), belief[v]) for t, v in voted if v is not None]
+            yield pd.DataFrame(rows, columns=["row", "good"])
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"row": [], "good": []}), *batches])
-        if len(rows):
-            matrix = np.frombuffer(b"".join(rows["row"]), np.float32).reshape(len(rows), -1)
-            yield pd.DataFrame({"weights": [fit(matrix, rows["good"].to_numpy(np.float32)).tobytes()]})
+        rows, good = [np.zeros((0, BUCKETS + 2), np.float32)], []
+        for batch in batches:
+            rows.append(np.frombuffer(b"".join(batch["row"]), np.float32).reshape(len(batch), -1))
+            good += batch["good"].tolist()
+        if good:
+            yield pd.DataFrame({"weights": [fit(np.concatenate(rows), np.array(good, np.float32)).tobytes()]})
 
     described = chosen.mapInPandas(describe, "row binary, good double").repartition(1)
     learnt = described.mapInPandas(learn, "weights binary").collect()
