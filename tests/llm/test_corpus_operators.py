@@ -199,7 +199,8 @@ def test_search_equals_exhaustive_scoring(spark, documents):
         for word in words:
             held[word] = held.get(word, 0) + 1
     found = {}
-    for r in text_search.search(unique, unique.where("doc_id % 10 = 0"), k=5).collect():
+    queries = unique.where("doc_id % 10 = 0")
+    for r in text_search.search(unique, queries.union(queries.limit(3)), k=5).collect():
         found.setdefault(r["query_id"], {})[r["rank"]] = r["score"]
     for query in [q for q in bags if q % 10 == 0]:
         scores = []
@@ -283,7 +284,7 @@ def test_classifier_keeps_prose_and_drops_junk(spark, nothing):
 
 def test_languages_of_held_out_texts(spark, nothing):
     rows = [(i, prose(i, 40, lang), lang) for i in range(200) for lang in SYLLABLES]
-    rows += [(900, None, "aa"), (901, "12 + 3", "bb"), (902, "", None)]
+    rows += [(900, None, "aa"), (901, "12 + 3", "bb"), (902, "", None), (903, "½ + ²", "aa")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language_id.language(table.where("doc_id < 120"), F.col("text"), texts_per_language=100)
     got = table.where("doc_id >= 120").select("doc_id", "lang", found.alias("found")).collect()

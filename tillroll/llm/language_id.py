@@ -8,7 +8,6 @@ language is the one that its windows together make most likely.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +22,6 @@ WIDTHS, FILTERS = (2, 3, 4), 16
 #: Windows that go through the network together.
 BATCH = 256
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows_of(text: bytes) -> np.ndarray:
@@ -151,7 +149,7 @@ def language(documents: DataFrame, text: Column, **options: int) -> Column:
     @F.pandas_udf(T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()))
     def identify(texts: pd.Series) -> pd.DataFrame:
         network, found = shared.value, [(UNKNOWN, 0.0)] * len(texts)
-        judged = [i for i, t in enumerate(texts) if network and t and LETTER.search(t)]
+        judged = [i for i, t in enumerate(texts) if network and t and any(map(str.isalpha, t))]
         at = 0
         while at < len(judged):  # as many texts as fill a batch, or one long text
             group, rows, filled = [], [], 0

@@ -104,7 +104,8 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     digits, A-Z lower-cased) of its whole text.  Returns `query_id`, `rank`,
     `doc_id` and `score`; equal scores rank by doc_id.  Only documents that share a
     word with the query are returned, so a null or empty query finds nothing.
-    Rows without a doc_id are ignored; repeated rows are found repeatedly.
+    Rows without a doc_id are ignored.  Repeated documents are found repeatedly, while
+    a repeated query asks once.
     """
     texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     held = words_of(texts).groupBy("word").agg(F.count("*").alias("n"), F.sum("count").alias("uses"))
@@ -113,7 +114,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     average = max(1.0, (held.agg(F.sum("uses")).first()[0] or 0) / max(1, total))
     rarity = F.log1p((total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     asked = words_of(queries.where("doc_id is not null")).join(held, "word")
-    pairs = F.sort_array(F.collect_list(F.struct("word", rarity.alias("rarity"))))
+    pairs = F.sort_array(F.collect_set(F.struct("word", rarity.alias("rarity"))))
     whole = materialize(asked.groupBy(F.col("doc_id").alias("query_id")).agg(pairs.alias("pairs")))
 
     shards, blocks = max(1, -(-total // SHARD)), max(1, -(-whole.count() // QUERIES))
