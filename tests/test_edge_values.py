@@ -86,3 +86,10 @@ def test_approximate_counts_are_close(spark, small_folder):
 def test_every_identified_customer_has_a_cluster(spark, small_folder):
     clustered = jobs.customer_clusters(spark, small_folder)
     assert clustered.select("customer_id").distinct().count() == jobs.customer_rfm(spark, small_folder).count()
+
+
+def test_one_carriage_return_ends_a_line_and_others_belong_to_the_field(spark, tmp_path):
+    """Made-up lines: a stray carriage return makes a number unreadable."""
+    (tmp_path / "a.csv").write_bytes(f'{HEADER}\r\n1,A,x,5,2023-01-01 10:00:00,2,7,UK\r\n2,A,x,"5\r",2023-01-01 10:00:00,"2\r",7,UK\r\r\n'.encode())
+    rows = csv_files.load_staging_csv(spark, str(tmp_path)).orderBy("staging_id").collect()
+    assert [(r["quantity"], r["unit_price"] is None, r["country"]) for r in rows] == [(5, False, "UK"), (None, True, "UK\r")]

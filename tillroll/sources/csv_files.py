@@ -49,9 +49,9 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-_INT = r"^[+-]?0*[0-9]{1,10}$"
-_PRICE = r"^[+-]?0*[0-9]{1,8}(\.[0-9]{1,4}0*)?$"
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_INT = r"^[+-]?0*[0-9]{1,10}\z"
+_PRICE = r"^[+-]?0*[0-9]{1,8}(\.[0-9]{1,4}0*)?\z"
+_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -81,7 +81,7 @@ def read_staging_text(spark: SparkSession, folder: str, pattern: str) -> DataFra
         .option("lineSep", "\n")
         .text(folder)
         .select(
-            F.regexp_replace("value", "\r$", "").alias("value"),
+            F.regexp_replace("value", r"\r\z", "").alias("value"),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_read_pos"),
