@@ -266,8 +266,9 @@ def test_repeated_passages_match_brute_force(documents, nothing):
                 gone[at : at + 100] = b"\1" * 100
             seen.add(passage)
         want[doc_id] = bytes(b for b, g in zip(raw, gone) if not g), len(re.findall(b"\1+", gone))
-    got = passage_dedup.remove_repeated_passages(documents).collect()
-    assert {r["doc_id"]: (bytes(r["kept"]), len(r["spans"])) for r in got} == want
+    for together in (10_000, 1):
+        got = passage_dedup.remove_repeated_passages(documents, together=together).collect()
+        assert {r["doc_id"]: (bytes(r["kept"]), len(r["spans"])) for r in got} == want
     assert passage_dedup.remove_repeated_passages(nothing).count() == 0
 
 

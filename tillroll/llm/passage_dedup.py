@@ -2,10 +2,10 @@
 
 Texts are parsed into phrases whose ends a rolling hash triggers, so that equal
 passages are cut alike wherever they stand.  Each phrase is taken with the bytes
-that a passage starting in it can reach.  Equal phrases are settled as a whole:
-all but the first repeat.  Only phrases of this dictionary that share a trigger
-with a different one are opened, and the passages that start in them compared
-one by one.  Repetitive text thus costs no more than its distinct phrases.
+that a passage starting in it can reach.  Sorting the phrases settles equal ones as
+a whole: all but the first repeat.  Only distinct phrases that share a trigger form
+the dictionary, whose suffixes are sorted to find the passages that they share.
+Repetitive text thus costs no more than its distinct phrases.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tillroll.runtime import materialize_table
 TRIGGER = 24
 #: Bytes parsed together; longer texts are parsed in overlapping pieces.
 STEP = 1 << 20
+#: Passages sorted together, at least.
+SORTED = 200_000
 PHRASE = "doc_id long, at int, run int, phrase long, trigger long"
 
 
@@ -117,28 +119,122 @@ def phrases_of(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInPandas(split, PHRASE)
 
 
-def passages_in(documents: DataFrame, length: int) -> DataFrame:
-    """Hashes of the passages that start in the listed `runs` of each text."""
+def repeated_phrases(phrases: DataFrame) -> DataFrame:
+    """Phrases that repeat as a whole (`open` is false) or may share passages with others.
+
+    All phrases are sorted over the cluster, so copies stand side by side and a
+    group of any size spans as many partitions as it needs.  In a partition, every
+    copy but the first repeats.  The first is opened if another phrase has its
+    trigger, or if it stands at an edge, beyond which there may be one.
+    """
+    key = ["trigger", "phrase", "doc_id", "at"]
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # the phrase that the rows before ended with
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = batch.assign(open=last is None and np.arange(len(batch)) == 0)
+            rows = rows if last is None else pd.concat([last, rows], ignore_index=True)
+            trigger, phrase = rows["trigger"].to_numpy(), rows["phrase"].to_numpy()
+            new = np.concatenate([[True], (trigger[1:] != trigger[:-1]) | (phrase[1:] != phrase[:-1])])
+            first = np.nonzero(new)[0][np.cumsum(new) - 1]
+            elsewhere = (rows[["doc_id", "at"]].to_numpy() != rows[["doc_id", "at"]].to_numpy()[first]).any(axis=1)
+            yield rows[elsewhere]
+            rows = rows[new]
+            shared = np.nonzero(trigger[new][1:] == trigger[new][:-1])[0]
+            opened = rows["open"].to_numpy(copy=True)
+            opened[shared] = opened[shared + 1] = True
+            rows = rows.assign(open=opened)
+            last = rows[-1:]
+            yield rows[:-1][opened[:-1]]
+        if last is not None:
+            yield last.assign(open=True)
+
+    return phrases.repartitionByRange(*key).sortWithinPartitions(*key).mapInPandas(mark, PHRASE + ", open boolean")
+
+
+def bytes_of(documents: DataFrame, opened: DataFrame, length: int) -> DataFrame:
+    """The dictionary: opened phrases with all bytes that their passages reach."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, runs in batch.itertuples(index=False):
-                at = np.concatenate([np.arange(r["at"], r["at"] + r["run"]) for r in runs])
-                for first in range(0, len(text), STEP):
-                    here = at[(at >= first) & (at < first + STEP)]
-                    if len(here):
-                        part = Hashes(np.frombuffer(text[first : first + STEP + length], np.uint8))
-                        passage = part.of(here - first, here - first + length).view(np.int64)
-                        yield pd.DataFrame({"doc_id": doc_id, "at": here, "passage": passage})
+                ends = [r["at"] + r["run"] + length - 1 for r in runs]
+                rows = [(r["trigger"], doc_id, r["at"], r["run"], text[r["at"] : end]) for r, end in zip(runs, ends) if end <= len(text)]
+                yield pd.DataFrame(rows, columns=["trigger", "doc_id", "at", "run", "bytes"])
+
+    runs = opened.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "at", "run")).alias("runs"))
+    return documents.join(runs, "doc_id").mapInPandas(split, "trigger long, doc_id long, at int, run int, bytes binary")
 
-    return documents.mapInPandas(split, "doc_id long, at int, passage long")
 
+def starts_in(phrases: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """Joined bytes of phrases, and for each passage its start there, its phrase and its place in that."""
+    run = phrases["run"].to_numpy(np.int64)
+    owner = np.repeat(np.arange(len(run)), run)
+    number = np.arange(len(owner))
+    return np.frombuffer(b"".join(phrases["bytes"]), np.uint8), number + owner * (length - 1), owner, number - (np.cumsum(run) - run)[owner]
 
-def later_ones(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs earlier in the corpus, by doc_id and place."""
+
+def repeats_in_order(phrases: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Passages that occur earlier in these phrases, which come in the order of the corpus.
+
+    Sorts the suffixes of the phrases by their first `length` bytes.  The sort is
+    stable, so a passage equal to its neighbour before repeats an earlier one.
+    """
+    phrases = phrases.drop_duplicates(["doc_id", "at"])
+    text, starts, owner, offset = starts_in(phrases, length)
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[starts]
+    order = np.argsort(suffixes.view(f"V{length}").ravel(), kind="stable")
+    repeats = np.zeros(len(order), bool)
+    for i in range(1, len(order), 65536):
+        here = order[i - 1 : i + 65536]
+        repeats[here[1:]] = (suffixes[here[1:]] == suffixes[here[:-1]]).all(axis=1)
+    # neighbouring passages of one phrase leave as one run
+    edge = offset == 0
+    first = np.nonzero(repeats & (edge | ~np.roll(repeats, 1)))[0]
+    last = np.nonzero(repeats & (np.roll(edge, -1) | ~np.roll(repeats, -1)))[0]
+    doc_id, at = (phrases[c].to_numpy()[owner[first]] for c in ("doc_id", "at"))
+    return pd.DataFrame({"doc_id": doc_id, "at": at + offset[first], "run": last - first + 1})
+
+
+def repeats_by_trigger(dictionary: DataFrame, length: int) -> DataFrame:
+    """Repeated passages among phrases with the same trigger, sorted in one task each."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(part["run"].sum() for part in held) >= SORTED:
+                rows = pd.concat(held, ignore_index=True)
+                # the last trigger may go on in the next batch
+                whole = (rows["trigger"] != rows["trigger"].iloc[-1]).to_numpy()
+                held = [rows[~whole]]
+                if whole.any():
+                    yield repeats_in_order(rows[whole], length)
+        if held and sum(map(len, held)):
+            yield repeats_in_order(pd.concat(held, ignore_index=True), length)
+
+    rows = dictionary.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "at")
+    return rows.mapInPandas(compare, "doc_id long, at int, run int")
+
+
+def repeats_by_hash(dictionary: DataFrame, length: int) -> DataFrame:
+    """Repeated passages of triggers with too many phrases for one task: one row for each passage."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 5000):
+                part = batch.iloc[i : i + 5000]
+                text, starts, owner, offset = starts_in(part, length)
+                rows = part[["trigger", "doc_id", "at"]].iloc[owner]
+                yield rows.assign(at=rows["at"] + offset, passage=Hashes(text).of(starts, starts + length).view(np.int64))
+
+    passages = materialize_table(dictionary.mapInPandas(split, "trigger long, doc_id long, at int, passage long"), "passages")
     place = F.struct("doc_id", "at")
-    seen = rows.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(seen, key).where(place != F.col("first"))
+    seen = passages.groupBy("trigger", "passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = passages.join(seen, ["trigger", "passage"]).where(place != F.col("first"))
+    return later.select("doc_id", "at", F.lit(1).alias("run"))
 
 
 def cut(text: bytes, runs: list | None, length: int) -> tuple[bytes, list[tuple[int, int]]]:
@@ -154,25 +250,27 @@ def cut(text: bytes, runs: list | None, length: int) -> tuple[bytes, list[tuple[
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 100, together: int = 10_000) -> DataFrame:
     """`doc_id`, `kept` (bytes), `n_bytes` and `spans` (removed, from and to) of every document.
 
     Removes each byte that a passage of `length` bytes covers which also starts
     earlier: in a smaller doc_id, or before in the same text.  Passages never
     cross documents and are judged on the input.  A null text counts as empty.
     Texts without a doc_id have no place in that order and stay whole; exact
-    repeats of a row are treated alike.
+    repeats of a row are treated alike.  Up to `together` phrases with the same
+    trigger are sorted in one task; the passages of larger groups are spread out.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     long_enough = texts.where((F.length("text") >= length) & F.col("doc_id").isNotNull())
-    phrases = materialize_table(phrases_of(long_enough, length), "phrases")
-    distinct = phrases.groupBy("phrase").agg(F.min(F.struct("doc_id", "at", "run")).alias("first"), F.min("trigger").alias("trigger"))
-    distinct = materialize_table(distinct.select("trigger", "first.*"), "distinct-phrases")
-    shared = distinct.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
-    opened = distinct.join(shared, "trigger", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("runs"))
-    passages = materialize_table(passages_in(long_enough.join(opened, "doc_id"), length), "passages")
-    gone = later_ones(phrases, "phrase").select("doc_id", "at", "run")
-    gone = gone.union(later_ones(passages, "passage").select("doc_id", "at", F.lit(1)))
+    repeated = materialize_table(repeated_phrases(materialize_table(phrases_of(long_enough, length), "phrases")), "repeated-phrases")
+    opened = repeated.where("open")
+    crowded = opened.groupBy("trigger").agg(F.count("*").alias("n")).where(F.col("n") > together).select("trigger")
+    dictionary = materialize_table(bytes_of(long_enough, opened, length), "dictionary")
+    gone = (
+        repeated.where("not open").select("doc_id", "at", "run")
+        .union(repeats_by_trigger(dictionary.join(crowded, "trigger", "left_anti"), length))
+        .union(repeats_by_hash(dictionary.join(crowded, "trigger", "left_semi"), length))
+    )
     gone = gone.groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("runs"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
