@@ -7,11 +7,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tests.compare import duckdb_rows
 from tillroll.functions.money import signed_percent
+from tillroll.operators.approx import CLEANED_METRICS
 from tillroll.operators.cancellations import cancellation_matches
 from tillroll.operators.profiling import standardize_columns
 from tillroll.plans import jobs
 from tillroll.plans.builds import LayerStore
+from tillroll.plans.jobs_sql import DISTINCT_COUNTS_BY_SPAN_SQL
 from tillroll.sources import csv_files
 from tillroll.sources.tables import read_invoice_lines
 
@@ -74,13 +77,21 @@ def test_builds_replace_their_table_and_log_each_run(spark, small_folder):
 
 
 def test_approximate_counts_are_close(spark, small_folder):
-    exact = jobs.cardinality_profile(spark, small_folder).first()
-    near = jobs.approx_cardinality_profile(spark, small_folder)
-    assert near.count() > 0 and exact is not None
+    cleaned = jobs.Warehouse.from_folder(spark, small_folder).cleaned
+    exact = cleaned.agg(*[F.count_distinct(F.upper(column)).alias(metric) for metric, column in CLEANED_METRICS]).first().asDict()
+    near = {r["metric"]: r["approx_count"] for r in jobs.approx_cardinality_profile(spark, small_folder).collect()}
+    assert near.keys() == exact.keys()
+    assert all(abs(near[metric] - n) <= 0.05 * n for metric, n in exact.items()), (near, exact)
     customers = {r["country_name"]: r["identified_customers"] for r in jobs.country_performance(spark, small_folder).collect()}
     for row in jobs.approx_country_customers(spark, small_folder).collect():
-        want = customers[row["country_name"]]
-        assert abs(row[1] - want) <= max(2, 0.1 * want)
+        assert abs(row[1] - customers[row["country_name"]]) <= 0.05 * customers[row["country_name"]]
+
+
+def test_distinct_counts_of_every_span_are_close(spark, small_folder):
+    exact = {row[:3]: row[3] for row in duckdb_rows(small_folder, DISTINCT_COUNTS_BY_SPAN_SQL)[1]}
+    near = {tuple(row)[:3]: row[3] for row in jobs.distinct_counts_by_span(spark, small_folder).collect()}
+    assert near.keys() == exact.keys() and len(near) > 100
+    assert all(abs(near[span] - n) <= 0.05 * n for span, n in exact.items())
 
 
 def test_every_identified_customer_has_a_cluster(spark, small_folder):

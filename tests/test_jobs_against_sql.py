@@ -79,6 +79,7 @@ CASES = {
     "line_surrogate_keys": (jobs.line_surrogate_keys, sql.LINE_SURROGATE_KEYS_SQL, ()),
     "cancellation_matches": (jobs.cancellation_matches, sql.CANCELLATION_MATCHES_SQL, ()),
     "invoice_reversals": (jobs.invoice_reversals, sql.INVOICE_REVERSALS_SQL, ()),
+    "credit_note_delays": (jobs.credit_note_delays, sql.CREDIT_NOTE_DELAYS_SQL, ()),
     "product_description_history": (jobs.product_description_history, sql.PRODUCT_DESCRIPTION_HISTORY_SQL, ()),
     "revenue_restatements": (jobs.revenue_restatements, sql.REVENUE_RESTATEMENTS_SQL, ()),
     "incremental_star_load": (jobs.incremental_star_load, sql.STAR_LOAD_SQL, ("created_at",)),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,3 +75,22 @@ def test_percent_rounds_exact_halves_and_near_halves(spark):
     ).collect()
     for r in got:
         assert r["u"] == r["up"] and r["e"] == r["even"], r
+
+
+def test_description_periods_go_on_across_partitions(spark):
+    """Made-up lines: one product whose description changes now and then."""
+    import datetime as dt
+
+    from tillroll.operators.history import product_description_history
+
+    texts = [("Mug", "MUG", "Cup")[i % 2 if 100 <= i < 110 else 2 * (i // 90 % 2)] for i in range(600)]
+    rows = [(i, "a" if i % 2 else "A", text, dt.datetime(2023, 1, 1) + dt.timedelta(minutes=i // 2)) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "analytics_id long, stock_code string, product_description string, invoice_date timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = product_description_history(lines).orderBy("period").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = [(key, len(list(run))) for key, run in itertools.groupby(texts, str.upper)]
+    assert [(r["product_description"].upper(), r["line_count"]) for r in got] == want
+    assert [r["period"] for r in got] == list(range(1, len(want) + 1)) and {r["stock_code"] for r in got} == {"A"}

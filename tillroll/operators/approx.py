@@ -8,13 +8,15 @@ estimates well within 5% of the exact count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import fold
 from tillroll.operators.star import Dimensions
 
 RELATIVE_SD = 0.01
+# Base-2 logarithm of a stored sketch's registers: 16 KB, relative standard deviation below 1%.
+SKETCH_SIZE = 14
 
 CLEANED_METRICS = (
     ("invoices", "invoice_no"),
@@ -43,3 +45,24 @@ def approx_country_customers(fact: DataFrame, dims: Dimensions, rsd: float = REL
     return per_key.join(dims.country, "country_key").select(
         "country_name", "approx_customers"
     )
+
+
+def monthly_sketches(analytics: DataFrame) -> DataFrame:
+    """One mergeable summary of the distinct values per calendar month and metric."""
+    sketches = [F.hll_sketch_agg(fold(column), F.lit(SKETCH_SIZE)).alias(metric) for metric, column in CLEANED_METRICS]
+    months = analytics.where("invoice_date is not null").groupBy(F.trunc("invoice_date", "month").alias("month")).agg(*sketches)
+    return months.unpivot("month", [metric for metric, _ in CLEANED_METRICS], "metric", "sketch")
+
+
+def distinct_counts_by_span(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct counts of every span of months, from their stored summaries alone.
+
+    A span grows month by month from its first one, each merged into those before.
+    """
+    firsts = sketches.select("metric", F.col("month").alias("first_month"))
+    spans = firsts.join(sketches, "metric").where("first_month <= month")
+    so_far = Window.partitionBy("metric", "first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = F.hll_union_agg("sketch").over(so_far)
+    return spans.select(
+        "metric", "first_month", F.col("month").alias("last_month"), F.hll_sketch_estimate(merged).cast("double").alias("approx_count")
+    )

@@ -367,6 +367,10 @@ def invoice_reversals(spark: SparkSession, folder: str) -> DataFrame:
     return history.invoice_reversals(_warehouse(spark, folder).analytics, read_table(spark, folder, "credit_notes"))
 
 
+def credit_note_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return history.credit_note_delays(_warehouse(spark, folder).analytics, read_table(spark, folder, "credit_notes"))
+
+
 def product_description_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.product_description_history(_warehouse(spark, folder).analytics)
 
@@ -392,6 +396,12 @@ def approx_country_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_country_customers(w.fact_with("country_key", "customer_key"), w.dims)
 
 
+def distinct_counts_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary per month and metric, and answer every span of months from them."""
+    sketches = approx.monthly_sketches(_warehouse(spark, folder).analytics)
+    return approx.distinct_counts_by_span(builds.LayerStore(spark, folder).save("monthly_sketches", sketches))
+
+
 def publish_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema once, publish the six standing reports from it, and list their figures."""
     from tillroll.plans.publishing import SalesReports

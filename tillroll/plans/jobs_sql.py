@@ -837,6 +837,42 @@ SELECT invoice_no, CAST(sold AS BIGINT) AS sold_units,
 FROM invoices LEFT JOIN per_code USING (inv) GROUP BY inv, invoice_no, sold
 """
 
+CREDIT_NOTE_DELAYS_SQL = WAREHOUSE_CTES + """
+, sales AS (
+    SELECT upper(invoice_no) AS inv, upper(stock_code) AS code,
+           min(invoice_date) OVER (PARTITION BY upper(invoice_no)) AS first_sale
+    FROM analytics WHERE transaction_status = 'Completed' AND invoice_no IS NOT NULL
+), credits AS (
+    SELECT upper(NULLIF(trim(invoice_no, ' '), '')) AS inv, upper(NULLIF(trim(stock_code, ' '), '')) AS code, credited_at
+    FROM (SELECT DISTINCT ON (credit_line_id) * FROM credit_notes) WHERE units > 0
+), delays AS (
+    SELECT code, date_diff('day', CAST(first_sale AS DATE), CAST(credited_at AS DATE)) AS days
+    FROM credits JOIN (SELECT DISTINCT * FROM sales) USING (inv, code) WHERE credited_at >= first_sale
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY days) AS place, count(*) OVER (PARTITION BY code) AS n FROM delays
+)
+SELECT (SELECT min(a.stock_code) FROM analytics a WHERE upper(a.stock_code) = placed.code) AS stock_code,
+       count(*) AS credits,
+       CAST(min(days) FILTER (WHERE place * 100 >= n * 50) AS INTEGER) AS median_days,
+       CAST(min(days) FILTER (WHERE place * 100 >= n * 90) AS INTEGER) AS p90_days
+FROM placed GROUP BY code
+"""
+
+# Exact counts, which the estimates come close to.
+DISTINCT_COUNTS_BY_SPAN_SQL = WAREHOUSE_CTES + """
+, dated AS (
+    SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM analytics WHERE invoice_date IS NOT NULL
+), months AS (SELECT DISTINCT month FROM dated
+), spans AS (SELECT f.month AS first_month, l.month AS last_month FROM months f JOIN months l ON f.month <= l.month
+), counts AS (
+    SELECT first_month, last_month, count(DISTINCT upper(invoice_no)) AS invoices, count(DISTINCT upper(stock_code)) AS products,
+           count(DISTINCT upper(customer_id)) AS customers, count(DISTINCT upper(country)) AS countries
+    FROM spans JOIN dated ON month BETWEEN first_month AND last_month GROUP BY ALL
+)
+SELECT metric, first_month, last_month, n
+FROM counts UNPIVOT (n FOR metric IN (invoices, products, customers, countries))
+"""
+
 PRODUCT_DESCRIPTION_HISTORY_SQL = WAREHOUSE_CTES + """
 , named AS (
     SELECT *, upper(stock_code) AS code, upper(product_description) AS folded FROM analytics
