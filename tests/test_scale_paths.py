@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import itertools
+import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.keys import dense_keys, rank_within_groups
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from joining small partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_dense_keys_range_path_matches_row_number(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 37).alias("g"), (F.col("id") * 7919 % 5000).alias("v")
@@ -31,29 +43,27 @@ def test_rank_within_groups_on_a_hot_group(spark):
     assert sorted(got.select("g", "o", "r").collect(), key=str) == sorted(want.collect(), key=str)
 
 
-def test_as_of_matching_spans_partitions(spark):
-    """Made-up lines: one busy customer and product pair, sales and
-    cancellations interleaved over many range partitions."""
-    import datetime as dt
-
-    from tillroll.operators.cancellations import latest_sales
-
-    base = dt.datetime(2023, 1, 1)
-    rows = []
-    for i in range(400):
-        kind = 1 if i % 7 == 3 else 0
-        when = base + dt.timedelta(minutes=10 * i)
-        sale = None if kind else (i, f"INV{i}", when, i % 5 + 1)
-        rows.append(("C1", "P1", when, kind, i, sale))
+def test_cancelled_units_take_the_oldest_sold_units_left(spark, many_partitions):
+    """Made-up lines: a busy customer and product and a quiet one, compared with a plain queue."""
+    from tillroll.operators.cancellations import matched_units
+
+    rng = random.Random(3)
+    start = dt.datetime(2023, 1, 1)
+    rows = [("c", "busy" if i % 10 else "quiet", start + dt.timedelta(minutes=i // 3), int(rng.random() < 0.45), i, rng.randint(1, 9)) for i in range(800)]
+    queues, want = {}, collections.Counter()
+    for _, product, _, cancels, i, units in sorted(rows, key=lambda r: r[2:5]):
+        queue = queues.setdefault(product, [])
+        if not cancels:
+            queue += [i] * units
+            continue
+        want.update((i, sale) for sale in queue[:units] + [None] * (units - len(queue)))
+        del queue[:units]
     events = spark.createDataFrame(
-        rows,
-        "_customer string, _product string, invoice_date timestamp_ntz, _kind int,"
-        " analytics_id bigint, _sale struct<sale_analytics_id:bigint,sale_invoice_no:string,"
-        "sale_invoice_date:timestamp_ntz,sale_quantity:int>",
-    ).repartition(16)
-    got = {r["analytics_id"]: r["_last_sale"]["sale_analytics_id"] for r in latest_sales(events).collect()}
-    want = {i: i - 1 for i in range(400) if i % 7 == 3}
-    assert got == want
+        rows, "_customer string, _product string, invoice_date timestamp_ntz, _cancels int, analytics_id long, units long"
+    )
+    got = [tuple(r) for r in matched_units(events).collect()]
+    assert sorted(got, key=str) == sorted(((*pair, n) for pair, n in want.items()), key=str)
+    assert any(sale is None for _, sale in want)
 
 
 def test_percent_rounds_exact_halves_and_near_halves(spark):
@@ -77,20 +87,14 @@ def test_percent_rounds_exact_halves_and_near_halves(spark):
         assert r["u"] == r["up"] and r["e"] == r["even"], r
 
 
-def test_description_periods_go_on_across_partitions(spark):
+def test_description_periods_go_on_across_partitions(spark, many_partitions):
     """Made-up lines: one product whose description changes now and then."""
-    import datetime as dt
-
     from tillroll.operators.history import product_description_history
 
     texts = [("Mug", "MUG", "Cup")[i % 2 if 100 <= i < 110 else 2 * (i // 90 % 2)] for i in range(600)]
     rows = [(i, "a" if i % 2 else "A", text, dt.datetime(2023, 1, 1) + dt.timedelta(minutes=i // 2)) for i, text in enumerate(texts)]
     lines = spark.createDataFrame(rows, "analytics_id long, stock_code string, product_description string, invoice_date timestamp_ntz")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = product_description_history(lines).orderBy("period").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = product_description_history(lines).orderBy("period").collect()
     want = [(key, len(list(run))) for key, run in itertools.groupby(texts, str.upper)]
     assert [(r["product_description"].upper(), r["line_count"]) for r in got] == want
     assert [r["period"] for r in got] == list(range(1, len(want) + 1)) and {r["stock_code"] for r in got} == {"A"}

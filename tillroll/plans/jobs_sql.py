@@ -786,30 +786,37 @@ FROM invoice_lines
 """
 
 CANCELLATION_MATCHES_SQL = WAREHOUSE_CTES + """
-, sales AS (
-    SELECT analytics_id, invoice_no, invoice_date, quantity,
-           upper(customer_id) AS cu, upper(stock_code) AS pr
+, lines AS (
+    SELECT analytics_id AS id, upper(customer_id) AS cu, upper(stock_code) AS pr, invoice_date AS moment,
+           transaction_status = 'Cancelled' AS cancels, abs(quantity) AS units
     FROM analytics
-    WHERE transaction_status = 'Completed' AND invoice_date IS NOT NULL
-      AND customer_id IS NOT NULL AND stock_code IS NOT NULL
-), cancels AS (
-    SELECT * FROM analytics WHERE transaction_status = 'Cancelled'
-), candidates AS (
-    SELECT c.analytics_id AS cid, s.analytics_id AS sid,
-           row_number() OVER (PARTITION BY c.analytics_id
-                              ORDER BY s.invoice_date DESC, s.analytics_id DESC) AS rn
-    FROM cancels c
-    JOIN sales s ON s.cu = upper(c.customer_id) AND s.pr = upper(c.stock_code)
-                AND s.invoice_date <= c.invoice_date
+    WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL
+      AND (transaction_status = 'Completed' AND quantity > 0 OR transaction_status = 'Cancelled' AND quantity < 0)
+), sums AS (
+    SELECT *, coalesce(sum(units) FILTER (WHERE NOT cancels) OVER w, 0) AS sold,
+           coalesce(sum(units) FILTER (WHERE cancels) OVER w, 0) AS cancelled
+    FROM lines WINDOW w AS (PARTITION BY cu, pr ORDER BY moment, cancels, id)
+), lows AS (
+    SELECT *, cancelled + least(0, min(sold - cancelled) OVER (PARTITION BY cu, pr ORDER BY moment, cancels, id)) AS taken FROM sums
+), numbered AS (
+    SELECT *, coalesce(lag(taken) OVER (PARTITION BY cu, pr ORDER BY moment, cancels, id), 0) AS taken_before FROM lows
+), matched AS (
+    SELECT c.id AS cid, s.id AS sid, least(c.taken, s.sold) - greatest(c.taken_before, s.sold - s.units) AS units
+    FROM numbered c JOIN numbered s ON c.cancels AND NOT s.cancels AND c.cu = s.cu AND c.pr = s.pr
+        AND c.taken > s.sold - s.units AND s.sold > c.taken_before AND c.taken > c.taken_before
+    UNION ALL
+    SELECT id, NULL, units - (taken - taken_before) FROM numbered WHERE cancels AND units > taken - taken_before
 )
 SELECT c.analytics_id AS cancel_analytics_id, c.invoice_no AS cancel_invoice_no, c.stock_code,
        c.customer_id, c.quantity AS cancel_quantity, c.invoice_date AS cancel_invoice_date,
        s.analytics_id AS sale_analytics_id, s.invoice_no AS sale_invoice_no,
        s.invoice_date AS sale_invoice_date, s.quantity AS sale_quantity,
+       CAST(coalesce(m.units, greatest(-c.quantity, 0)) AS BIGINT) AS units,
        date_diff('minute', s.invoice_date, c.invoice_date) / 60.0 AS hours_after_sale
-FROM cancels c
-LEFT JOIN candidates m ON m.cid = c.analytics_id AND m.rn = 1
-LEFT JOIN sales s ON s.analytics_id = m.sid
+FROM analytics c
+LEFT JOIN matched m ON m.cid = c.analytics_id
+LEFT JOIN analytics s ON s.analytics_id = m.sid
+WHERE c.transaction_status = 'Cancelled'
 """
 
 INVOICE_REVERSALS_SQL = WAREHOUSE_CTES + """
