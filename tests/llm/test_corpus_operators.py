@@ -90,9 +90,24 @@ def test_url_rules_and_learnt_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
-def test_segmentation_takes_the_likeliest_words():
-    own = url_filter.Segmenter({"free": 50, "bets": 40, "freeb": 1, "ets": 1})
-    assert own.words("freebets-77") == ["free", "bets", url_filter.NUMBER]
+def test_unlisted_words_are_learnt_from_what_pages_say(spark):
+    shop, prose = "<p>buy viagra here, katomi loren</p>", "<p>katomi loren sumi pharma to mi ka lo ren</p>"
+    urls = [(i, f"https://{'pharmadeal' if i % 3 == 0 else 'katomiloren'}.example.com/{i}", shop if i % 3 == 0 else prose) for i in range(60)]
+    # no text of its own, a repeated row, a very long url, and words that no page holds
+    urls += [(60, "https://my-pharmadeal.example.net/", None), (60, "https://my-pharmadeal.example.net/", None)]
+    urls += [(61, "https://sumi.example.com/" + "katomi" * 5000, ""), (62, "https://zzqqy.example.com/", prose)]
+    found = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string, html string"), []).collect()
+    assert len(found) == len(urls)
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {*range(0, 60, 3), 60}
+
+
+def test_segmentation_takes_the_likeliest_words(spark):
+    counts = {"free": 50, "bets": 40, "freeb": 1, "ets": 1}
+    assert url_filter.split_run("freebets", counts, 92) == ["free", "bets"]
+    assert url_filter.split_run("xyfreezz", counts, 92) == ["xy", "free", "zz"]
+    runs = spark.createDataFrame([("freebets",), ("77",), ("q",)], "run string")
+    table = spark.createDataFrame(list(counts.items()), "word string, n long")
+    assert dict(url_filter.split_runs(runs, table, 92).collect()) == {"freebets": ["free", "bets"], "77": [url_filter.NUMBER], "q": ["q"]}
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -234,6 +249,19 @@ def test_vector_links_match_brute_force(spark):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_several_lengths_link_within_their_length(spark):
+    rng = np.random.default_rng(6)
+    vectors = [rng.normal(size=8 if i % 3 else 5).tolist() for i in range(60)]
+    rows = [(i, v) for i, v in enumerate(vectors)] + [(100 + i, [2 * x for x in v]) for i, v in enumerate(vectors)]
+    rows.append((200, vectors[0] + [0.0]))  # equal but for a further component
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    cosine = lambda a, b: len(a) == len(b) and np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95
+    for i, v in rows:
+        linked = [j for j, w in rows if cosine(v, w)]
+        assert got[i]["n_links"] == len(linked) - 1 and got[i]["component_id"] == min(linked)
+
+
 def check_links(spark, vectors: np.ndarray) -> None:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")

@@ -109,18 +109,18 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFr
     other vectors that a vector is linked to, `component_id` is the smallest
     vec_id reachable, and `kept` says that it is the vector's own.  Vectors that are
     null, empty, zero or hold a null or non-finite component are linked with nothing.
-    Exact copies are compared once; vectors of another length than most are not expected.
+    Exact copies are compared once.  Only vectors with equally many components can be linked.
     """
     value = F.col("embedding").cast("array<double>")
     sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     rows = embeddings.select("vec_id", "embedding", F.coalesce(sound, F.lit(False)).alias("sound"))
     good = rows.where("sound and vec_id is not null")
     copies = materialize(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    total = copies.count()
-    if total:
-        found = links_in_cells(copies, centres(copies, min(4096, max(1, total // CELL))), least)
-    else:
-        found = copies.selectExpr("vec_id", "copies as n", "vec_id as root")
+    found = copies.limit(0).selectExpr("vec_id", "copies as n", "vec_id as root")
+    # one pass for each number of components: tables hold one, or a few after a change of model
+    for length, total in copies.groupBy(F.size("embedding")).count().collect():
+        same = copies.where(F.size("embedding") == length)
+        found = found.union(links_in_cells(same, centres(same, min(4096, max(1, total // CELL))), least))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     owners = copies.join(counts, "vec_id", "left").join(groups, F.col("vec_id") == F.col("node"), "left").select(
