@@ -10,22 +10,71 @@ never a half-written current table.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+def sortable_number(df: DataFrame, value: str) -> Column:
+    """The SQL expression ``value`` as a number that sorts the same way, NULL last.
+
+    Text is compared by its first eight bytes.
+    """
+    col, kind = F.expr(value), df.select(F.expr(value)).schema[0].dataType
+    if isinstance(kind, T.NumericType):
+        number = col.cast("double")
+    elif isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        number = F.unix_micros(col.cast("timestamp")).cast("double")
+    else:
+        first = F.hex(F.substring(F.encode(col.cast("string"), "UTF-8"), 1, 8))
+        number = F.conv(F.rpad(first, 16, "0"), 16, 10).cast("double")
+    return F.coalesce(number, F.lit(math.inf))
+
+
+def interleaved_rank(df: DataFrame, layout: Sequence[str], bits: int = 8) -> DataFrame:
+    """``df`` with ``_place``, its position on a Z-shaped curve through all layout columns.
+
+    Each column is cut at its quantiles, and the bits of the quantile numbers take
+    turns.  Rows near each other on the curve are therefore near in every column, not
+    just in the first.
+    """
+    bits = min(bits, 62 // len(layout))
+    numbers, ranges = ([f"_{kind}_{i}" for i in range(len(layout))] for kind in ("number", "range"))
+    df = df.withColumns({name: sortable_number(df, value) for name, value in zip(numbers, layout)})
+    quantiles = df.approxQuantile(numbers, [i / 2**bits for i in range(1, 2**bits)], 0.001)
+    # a frequent value fills several quantiles: it takes the number of the first
+    cuts = [sorted(set(found) - {math.inf}) or [0.0] for found in quantiles]
+    splits = [[-math.inf, *cut, math.inf] for cut in cuts]
+    place = F.lit(0).cast("bigint")
+    for i, (found, cut) in enumerate(zip(quantiles, cuts)):
+        first = [0, *(bisect_left(found, value) + 1 for value in cut)]
+        rank = F.get(F.lit(first).cast("array<bigint>"), F.col(ranges[i]).cast("int"))
+        for bit in range(bits):
+            turn = bit * len(layout) + len(layout) - 1 - i
+            place = place.bitwiseOR(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1).cast("bigint")), turn))
+    ranged = Bucketizer(inputCols=numbers, outputCols=ranges, splitsArray=splits).transform(df)
+    return ranged.withColumn("_place", place).drop(*numbers, *ranges)
+
+
 def write_clustered(df: DataFrame, path: str, layout: Sequence[str]) -> None:
-    """Write ``df`` ordered by the SQL expressions of ``layout``, for selective reads.
+    """Write ``df`` so that filters on any of the SQL expressions of ``layout`` read few files.
 
-    Each file covers a narrow range, so Parquet's minima and maxima prune whole
-    files and row groups; a range may split the rows of one day.
+    Each file covers a narrow range of every layout column, so Parquet's minima and
+    maxima prune whole files and row groups.  Rows at one place of the curve are
+    ordered by the columns themselves and can span several files.
     """
     order = [F.expr(c) for c in layout]
-    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+    if len(layout) > 1:
+        df, order = interleaved_rank(df, layout), [F.col("_place"), *order]
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.drop("_place").write.mode("errorifexists").parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -44,7 +93,6 @@ def append_rows(spark: SparkSession, path: str, rows: list[tuple], schema: str)
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
 
 
-
 VERSIONS = "location string, recorded_at timestamp"
 
 
