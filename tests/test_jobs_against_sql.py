@@ -82,6 +82,8 @@ CASES = {
     "credit_note_delays": (jobs.credit_note_delays, sql.CREDIT_NOTE_DELAYS_SQL, ()),
     "product_description_history": (jobs.product_description_history, sql.PRODUCT_DESCRIPTION_HISTORY_SQL, ()),
     "revenue_restatements": (jobs.revenue_restatements, sql.REVENUE_RESTATEMENTS_SQL, ()),
+    "revenue_change_drivers": (jobs.revenue_change_drivers, sql.REVENUE_CHANGE_DRIVERS_SQL, ()),
+    "unusual_quantities": (jobs.unusual_quantities, sql.UNUSUAL_QUANTITIES_SQL, ()),
     "incremental_star_load": (jobs.incremental_star_load, sql.STAR_LOAD_SQL, ("created_at",)),
     "publish_sales_reports": (jobs.publish_sales_reports, sql.SALES_REPORTS_SQL, ()),
     "repair_invoice_gaps": (jobs.repair_invoice_gaps, sql.REPAIR_INVOICE_GAPS_SQL, ()),

@@ -21,6 +21,7 @@ from tillroll.operators import (
     cleaning,
     customers,
     history,
+    movements,
     profiling,
     recommendations,
     reports,
@@ -379,6 +380,14 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return history.revenue_restatements(_warehouse(spark, folder).staging)
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.revenue_change_drivers(_warehouse(spark, folder).analytics)
+
+
+def unusual_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    return movements.unusual_quantities(_warehouse(spark, folder).analytics)
+
+
 def repair_invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Write the repaired layer as a table of its own and report what was filled."""
     return builds.build_repaired(builds.LayerStore(spark, folder), _warehouse(spark, folder).cleaned)

@@ -910,6 +910,42 @@ SELECT *, CAST(sum(net_revenue_added) OVER (
 FROM added
 """
 
+REVENUE_CHANGE_DRIVERS_SQL = WAREHOUSE_CTES + """
+, months AS (
+    SELECT y, m, row_number() OVER (ORDER BY y, m) AS i
+    FROM (SELECT DISTINCT sales_year AS y, sales_month AS m FROM analytics WHERE invoice_date IS NOT NULL)
+),
+lines AS (
+    SELECT i, CASE WHEN has_customer_id = 1 THEN customer_key END AS c, coalesce(f.net_revenue, 0) AS net
+    FROM fact f JOIN months ON y = year(invoice_datetime) AND m = month(invoice_datetime)
+),
+both_months AS (
+    SELECT months.i, c, sum(CASE WHEN lines.i = months.i THEN net ELSE -net END) AS change,
+           bool_or(lines.i = months.i) AS here, bool_or(lines.i < months.i) AS before
+    FROM months JOIN lines ON lines.i IN (months.i, months.i - 1) WHERE months.i > 1 GROUP BY ALL
+),
+first_months AS (SELECT c, min(i) AS first FROM lines GROUP BY c)
+SELECT y AS calendar_year, m AS calendar_month,
+       CASE WHEN b.c IS NULL THEN 'Unidentified' WHEN here AND before THEN 'Continuing' WHEN before THEN 'Lapsed'
+            WHEN first = b.i THEN 'New' ELSE 'Returning' END AS driver,
+       count(b.c) AS customers, CAST(sum(change) AS DECIMAL(38,4)) AS revenue_change
+FROM both_months b JOIN months USING (i) LEFT JOIN first_months ON first_months.c = b.c
+GROUP BY ALL
+"""
+
+UNUSUAL_QUANTITIES_SQL = WAREHOUSE_CTES + """
+, completed AS (SELECT * FROM analytics WHERE transaction_status = 'Completed'),
+usual AS (
+    SELECT upper(stock_code) AS product, quantile_disc(quantity, 0.5) AS usual_quantity
+    FROM completed WHERE stock_code IS NOT NULL GROUP BY 1
+),
+months AS (SELECT sales_year AS y, sales_month AS m, sum(completed_revenue) AS total FROM completed WHERE invoice_date IS NOT NULL GROUP BY ALL)
+SELECT analytics_id, invoice_no, stock_code, quantity, usual_quantity, completed_revenue,
+       CAST(completed_revenue AS DOUBLE) / CAST(total AS DOUBLE) AS month_share
+FROM completed JOIN usual ON upper(stock_code) = product LEFT JOIN months ON sales_year = y AND sales_month = m
+WHERE quantity >= 100 * CAST(usual_quantity AS BIGINT)
+"""
+
 REPAIR_INVOICE_GAPS_SQL = WAREHOUSE_CTES + """
 , agreed AS (
     SELECT upper(invoice_no) AS inv,
