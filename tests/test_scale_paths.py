@@ -98,3 +98,16 @@ def test_description_periods_go_on_across_partitions(spark, many_partitions):
     want = [(key, len(list(run))) for key, run in itertools.groupby(texts, str.upper)]
     assert [(r["product_description"].upper(), r["line_count"]) for r in got] == want
     assert [r["period"] for r in got] == list(range(1, len(want) + 1)) and {r["stock_code"] for r in got} == {"A"}
+
+
+def test_only_lines_that_may_have_copies_are_compared(spark):
+    """Made-up lines: numbers 0 to 99 once, 7 again in another spelling, and a busy one without a customer."""
+    from tillroll.operators.cleaning import copy_key, deduplicate, split_by_copies
+
+    rows = [(i, f"a{i}", "c") for i in range(100)] + [(100, "A7", "C")] + [(200 + i, "busy", None) for i in range(50)]
+    lines = spark.createDataFrame(rows, "staging_id long, stock_code string, customer_id string")
+    names = ["stock_code", "customer_id"]
+    single, shared = split_by_copies(lines, copy_key(names))
+    assert {r[0] for r in single.collect()} == set(range(100)) - {7}
+    assert {r[0] for r in shared.collect()} == {7, 100, *range(200, 250)}
+    assert sorted(r[0] for r in deduplicate(lines, names).collect()) == [*range(100), 200]
