@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import classify, copy_group, deduplicate, normalize_text
-from tillroll.runtime import materialize
-from tillroll.schemas import CLEANED_BUSINESS_COLUMNS, CLEANED_COLUMNS
+from tillroll.operators.cleaning import classify, copy_group, copy_key, first_of_copies, normalize_text, split_by_copies
+from tillroll.schemas import CLEANED_COLUMNS
 from tillroll.sources.storage import append_rows, read_if_exists
 
 BATCHES = "batch string, part string, location string, recorded_at timestamp"
@@ -61,19 +61,20 @@ class BatchedLayer:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write(self, batch: str, parts: dict[str, DataFrame]) -> bool:
-        """Write each part of ``batch`` once; False when the batch was already committed."""
+    def write(self, batch: str, main: str, rows: DataFrame, parts: dict[str, Callable[[DataFrame], DataFrame]]) -> bool:
+        """Write ``rows`` as the part ``main`` of ``batch``, and others made from what was written.
+
+        False, with nothing written, when the batch was already committed.
+        """
         if batch in self.committed():
             return False
+        locations = {part: f"{self.root}/{part}/batch={batch}-{uuid.uuid4().hex[:8]}" for part in (main, *parts)}
+        rows.write.mode("errorifexists").parquet(locations[main])
+        written = self.spark.read.schema(rows.schema).parquet(locations[main])
+        for part, derive in parts.items():
+            derive(written).coalesce(1).write.mode("errorifexists").parquet(locations[part])
         now = dt.datetime.now(dt.timezone.utc)
-        rows = []
-        for part, df in parts.items():
-            location = f"{self.root}/{part}/batch={batch}-{uuid.uuid4().hex[:8]}"
-            df.coalesce(1).write.mode("errorifexists").parquet(location) if part != "cleaned" else (
-                compact(df).write.mode("errorifexists").parquet(location)
-            )
-            rows.append((batch, part, location, now))
-        append_rows(self.spark, self.manifest_path, rows, BATCHES)
+        append_rows(self.spark, self.manifest_path, [(batch, part, at, now) for part, at in locations.items()], BATCHES)
         return True
 
 
@@ -106,19 +107,20 @@ def new_cleaned_lines(
     ``order_by`` says which lines of the batch are earlier: by default, those with a lower id.
 
     Copies share their invoice time, so only stored lines from the span of times
-    in the batch are read; Parquet skips the files and row groups outside it.
+    in the batch are read; Parquet skips the files and row groups outside it.  Only
+    lines that share a hash with another are compared by value.
     ``extra`` batch columns are carried through.
     """
-    kept = classify(deduplicate(normalize_text(batch), order_by=order_by), extra).select(*CLEANED_COLUMNS, *extra)
-    keyed = kept.withColumn("_grp", copy_group(CLEANED_BUSINESS_COLUMNS))
-    keyed = materialize(keyed)
-    first, last = keyed.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    lines, key = normalize_text(batch), copy_key()
+    first, last = lines.agg(F.min("invoice_date"), F.max("invoice_date")).first()
     when = F.col("invoice_date")
     near = when.isNull() if first is None else when.isNull() | when.between(
         F.lit(str(first)).cast("timestamp_ntz"), F.lit(str(last)).cast("timestamp_ntz")
     )
-    seen = stored.where(near).select(copy_group(CLEANED_BUSINESS_COLUMNS).alias("_grp"))
-    return keyed.join(seen, "_grp", "left_anti").drop("_grp")
+    single, shared, seen = split_by_copies(lines, key, stored.where(near))
+    earliest = first_of_copies(shared, key, order_by).withColumn("_grp", copy_group())
+    unseen = earliest.join(seen.select(copy_group().alias("_grp")), "_grp", "left_anti").drop("_grp")
+    return classify(single.union(unseen), extra).select(*CLEANED_COLUMNS, *extra)
 
 
 def batch_label(number: int) -> str:

@@ -1,8 +1,8 @@
 """Structured Streaming: clean staged lines as they land, with running totals.
 
 Staged lines arrive as Parquet files in a landing folder, in load order.  A
-file-source stream reads them (``maxFilesPerTrigger`` bounds each
-micro-batch), and ``foreachBatch`` hands every micro-batch to
+file-source stream reads them (``files_per_batch`` bounds each micro-batch;
+with None, it takes all that has landed), and ``foreachBatch`` hands every micro-batch to
 ``new_cleaned_lines``, which drops copies of any line stored by an earlier
 batch (however long before) or of a lower load id in the same batch.
 
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import round_money
 from tillroll.operators.enrichment import analytics_layer
 from tillroll.plans.increments import CLEANED_SCHEMA, BatchedLayer, batch_label, new_cleaned_lines
-from tillroll.runtime import materialize
 from tillroll.schemas import BUSINESS_COLUMNS, CLEANED_COLUMNS
 
 STAGED_SCHEMA = (
@@ -65,7 +64,7 @@ class CleaningStream:
         spark: SparkSession,
         landing: str,
         target: str,
-        files_per_batch: int = 1,
+        files_per_batch: int | None = 1,
         monthly: bool = False,
         flags: bool = False,
     ):
@@ -83,23 +82,19 @@ class CleaningStream:
             return
         stored = self.layer.read("cleaned", CLEANED_SCHEMA, before=label)
         staged = batch.select(F.col("line_id").alias("staging_id"), *BUSINESS_COLUMNS)
-        new = materialize(new_cleaned_lines(staged, stored))
-        parts = {"cleaned": new}
-        if self.monthly:
-            parts["monthly"] = monthly_deltas(new)
+        sums = {"monthly": monthly_deltas} if self.monthly else {}
         if self.flags:
-            parts["flags"] = flag_deltas(new)
-        self.layer.write(label, parts)
+            sums["flags"] = flag_deltas
+        self.layer.write(label, "cleaned", new_cleaned_lines(staged, stored), sums)
 
     def run_available(self) -> None:
         """Process every file that has landed, in micro-batches, then stop."""
-        stream = (
-            self.spark.readStream.schema(STAGED_SCHEMA)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(self.landing)
-        )
+        reader = self.spark.readStream.schema(STAGED_SCHEMA)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         query = (
-            stream.writeStream.foreachBatch(self._handle)
+            reader.parquet(self.landing)
+            .writeStream.foreachBatch(self._handle)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
