@@ -111,3 +111,30 @@ def test_only_lines_that_may_have_copies_are_compared(spark):
     assert {r[0] for r in single.collect()} == set(range(100)) - {7}
     assert {r[0] for r in shared.collect()} == {7, 100, *range(200, 250)}
     assert sorted(r[0] for r in deduplicate(lines, names).collect()) == [*range(100), 200]
+
+
+def test_lines_without_copies_stay_where_they_are(spark):
+    """Even when the repeated hashes are too many for Spark's own broadcasts."""
+    from tillroll.operators.cleaning import first_of_copies, split_by_copies
+
+    lines = spark.range(4000).select("id", F.when(F.col("id") % 9 > 0, F.col("id") - F.col("id") % 2).alias("v"))
+    key = [F.col("v")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        single, shared = split_by_copies(lines, key)
+        assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+        kept = sorted(single.union(first_of_copies(shared, key, "id")).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    seen = set()
+    assert kept == [row for row in lines.sort("id").collect() if row["v"] not in seen and not seen.add(row["v"])]
+
+
+def test_a_full_bitmap_still_marks_every_repeated_hash(spark):
+    from tillroll.operators.cleaning import WORDS_PER_ROW, marked_hashes
+
+    hashes = spark.range(3000).select(F.xxhash64("id").alias("_hash"))
+    marks, words = marked_hashes(hashes, max_words=WORDS_PER_ROW)
+    want = {(h // 64 % words, h % 64) for (h,) in hashes.collect()}
+    found = {(i, bit) for i, word in enumerate(marks.sort("_row").first()["_marks"]) for bit in range(64) if word >> bit & 1}
+    assert (words, found) == (WORDS_PER_ROW, want)
