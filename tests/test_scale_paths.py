@@ -138,3 +138,20 @@ def test_a_full_bitmap_still_marks_every_repeated_hash(spark):
     want = {(h // 64 % words, h % 64) for (h,) in hashes.collect()}
     found = {(i, bit) for i, word in enumerate(marks.sort("_row").first()["_marks"]) for bit in range(64) if word >> bit & 1}
     assert (words, found) == (WORDS_PER_ROW, want)
+
+
+def test_only_products_with_cancellations_are_matched(spark, monkeypatch):
+    """Made-up lines: one customer cancels one of two products."""
+    from tillroll.operators import cancellations
+
+    seen, match = [], cancellations.matched_units
+    monkeypatch.setattr(cancellations, "matched_units", lambda events: seen.append(events) or match(events))
+    day = dt.datetime(2023, 1, 1)
+    rows = [(1, "1", "Completed", 5, "a"), (2, "2", "Completed", 5, "b"), (3, "C3", "Cancelled", -2, "A")]
+    lines = spark.createDataFrame(
+        [(i, no, status, units, code, "c", day) for i, no, status, units, code in rows],
+        "analytics_id long, invoice_no string, transaction_status string, quantity int, stock_code string, customer_id string, invoice_date timestamp_ntz",
+    )
+    found = cancellations.cancellation_matches(lines).select("cancel_analytics_id", "sale_analytics_id", "units").collect()
+    assert found == [(3, 1, 2)]
+    assert sorted(r["analytics_id"] for r in seen[0].collect()) == [1, 3]

@@ -118,8 +118,10 @@ def cancellation_matches(analytics: DataFrame) -> DataFrame:
         fold("customer_id").alias("_customer"), fold("stock_code").alias("_product"), "invoice_date",
         F.lit(cancels).alias("_cancels"), "analytics_id", units.cast("long").alias("units"),
     )
-    events = event(sales, 0, F.col("quantity")).union(event(cancels, 1, -F.col("quantity")))
-    events = events.dropna(subset=[*PAIR, "invoice_date"]).where("units > 0")
+    taken = event(cancels, 1, -F.col("quantity")).dropna(subset=[*PAIR, "invoice_date"]).where("units > 0")
+    given = event(sales, 0, F.col("quantity")).where("invoice_date is not null and units > 0")
+    # sales of a pair without any cancellation match nothing
+    events = given.join(taken.select(*PAIR).distinct(), PAIR, "left_semi").select(*taken.columns).union(taken)
     sold = sales.select(*[F.col(c).alias(f"sale_{c}") for c in ("analytics_id", "invoice_no", "invoice_date", "quantity")])
     out = cancels.join(matched_units(events), F.col("analytics_id") == F.col("cancel_id"), "left").join(
         sold, F.col("sale_id") == F.col("sale_analytics_id"), "left"
