@@ -155,3 +155,21 @@ def test_only_products_with_cancellations_are_matched(spark, monkeypatch):
     found = cancellations.cancellation_matches(lines).select("cancel_analytics_id", "sale_analytics_id", "units").collect()
     assert found == [(3, 1, 2)]
     assert sorted(r["analytics_id"] for r in seen[0].collect()) == [1, 3]
+
+
+@pytest.fixture
+def complete_line(spark):
+    """A made-up cleaned line that misses nothing."""
+    return spark.sql(
+        "select * from values (1L, 1L, '7', 'a', 'Mug', 2, timestamp_ntz'2023-01-05 10:00:00', 1.5000BD, 'c', 'Norway', 'Completed', 'Valid',"
+        " timestamp'2023-01-06 00:00:00') as lines(cleaned_id, source_staging_id, invoice_no, stock_code, product_description, quantity,"
+        " invoice_date, unit_price, customer_id, country, transaction_status, data_quality_flag, cleaned_at)"
+    ).withColumn("unit_price", F.col("unit_price").cast("decimal(12,4)"))
+
+
+def test_complete_lines_dont_look_up_their_invoice(complete_line):
+    from tillroll.operators.history import repair_invoice_gaps
+
+    repaired = repair_invoice_gaps(complete_line)
+    assert "Join" not in repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["invoice_no"], r["filled_columns"], r["data_quality_flag"]) for r in repaired.collect()] == [("7", 0, "Valid")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,12 +145,15 @@ def repair_invoice_gaps(cleaned: DataFrame) -> DataFrame:
     """Cleaned lines with a missing date, customer or country taken from their invoice.
 
     A value is filled only if all other lines of the invoice that have one agree.
+    Lines that miss nothing don't look up their invoice.
     """
     key = lambda c: F.col(c) if c == "invoice_date" else fold(c)
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in REPAIRED])
     agreed = [F.when(F.min(key(c)) == F.max(key(c)), F.min(c)).alias(f"_{c}") for c in REPAIRED]
     invoices = cleaned.where("invoice_no is not null").groupBy(fold("invoice_no").alias("_invoice")).agg(*agreed)
-    lines = cleaned.withColumn("_invoice", fold("invoice_no")).join(invoices, "_invoice", "left")
+    lines = cleaned.where(~complete).withColumn("_invoice", fold("invoice_no")).join(invoices, "_invoice", "left")
     gained = sum((F.col(c).isNull() & F.col(f"_{c}").isNotNull()).cast("int") for c in REPAIRED)
     lines = lines.withColumn("filled_columns", gained).withColumns({c: F.coalesce(c, f"_{c}") for c in REPAIRED})
-    columns = [c for c in CLEANED_COLUMNS if c != "cleaned_at"]
-    return lines.withColumn("data_quality_flag", quality_flag()).select(*columns, "filled_columns")
+    columns = [*[c for c in CLEANED_COLUMNS if c != "cleaned_at"], "filled_columns"]
+    whole = cleaned.where(complete).withColumn("filled_columns", F.lit(0))
+    return whole.select(*columns).union(lines.select(*columns)).withColumn("data_quality_flag", quality_flag())
