@@ -173,3 +173,13 @@ def test_complete_lines_dont_look_up_their_invoice(complete_line):
     repaired = repair_invoice_gaps(complete_line)
     assert "Join" not in repaired._jdf.queryExecution().optimizedPlan().toString()
     assert [(r["invoice_no"], r["filled_columns"], r["data_quality_flag"]) for r in repaired.collect()] == [("7", 0, "Valid")]
+
+
+def test_lines_are_laid_out_before_measures_are_added(spark, complete_line, monkeypatch):
+    from tillroll.plans import builds
+
+    seen, enrich = [], builds.analytics_layer
+    monkeypatch.setattr(builds, "analytics_layer", lambda rows: seen.append(rows) or enrich(rows))
+    stored = builds.build_analytics(builds.LayerStore(spark, "made-up"), complete_line)
+    assert "RepartitionByExpression" in seen[0]._jdf.queryExecution().logical().toString()
+    assert [str(r["net_revenue"]) for r in stored.collect()] == ["3.0000"]

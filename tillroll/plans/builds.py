@@ -33,6 +33,11 @@ def folder_root(spark: SparkSession, purpose: str, folder: str) -> str:
     return f"{shared_root(spark)}/tillroll-{purpose}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
 
+def laid_out(rows: DataFrame, layout: Sequence[Column | str]) -> DataFrame:
+    """Rows ordered by ``layout`` across and within partitions."""
+    return rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+
+
 class LayerStore:
     """The stored layers, reports and audit log of one input folder."""
 
@@ -49,9 +54,7 @@ class LayerStore:
 
         Ranges cover all layout columns, so that a busy day spans several tasks.
         """
-        if layout:
-            rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        self.table(name).write(rows)
+        self.table(name).write(laid_out(rows, layout) if layout else rows)
         return self.table(name).current()
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -78,8 +81,9 @@ def build_cleaned(store: LayerStore, staging: DataFrame) -> DataFrame:
 
 
 def build_analytics(store: LayerStore, cleaned: DataFrame) -> DataFrame:
-    layout = ["invoice_date_only", "transaction_status", "stock_code", "customer_id", "country"]
-    rows = store.save("analytics", analytics_layer(cleaned), layout)
+    # measures and calendar fields are added after the shuffle, which would carry them otherwise
+    layout = [F.to_date("invoice_date"), "transaction_status", "stock_code", "customer_id", "country"]
+    rows = store.save("analytics", analytics_layer(laid_out(cleaned, layout)))
     before, after = cleaned.count(), rows.count()
     _expect(before == after, f"{before} cleaned lines became {after} analytics lines")
     _expect(checks.measure_check(rows).first()[0] == 0, "a stored value differs from quantity times price")
