@@ -183,3 +183,26 @@ def test_lines_are_laid_out_before_measures_are_added(spark, complete_line, monk
     stored = builds.build_analytics(builds.LayerStore(spark, "made-up"), complete_line)
     assert "RepartitionByExpression" in seen[0]._jdf.queryExecution().logical().toString()
     assert [str(r["net_revenue"]) for r in stored.collect()] == ["3.0000"]
+
+
+def test_looking_for_copies_hashes_each_line_once(spark):
+    from tillroll.operators.cleaning import split_by_copies
+
+    lines = spark.range(50).select((F.col("id") % 40).alias("value"))
+    single, shared = split_by_copies(lines, [F.col("value")])
+    assert sorted(r[0] for r in single.collect()) == list(range(10, 40))
+    assert sorted(r[0] for r in shared.collect()) == sorted([*range(10)] * 2)
+    for rows in (single, shared):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("xxhash64") == 1
+
+
+def test_names_of_months_and_days(spark):
+    from tillroll.functions.calendar import day_name, month_name
+
+    days = spark.range(366).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    days = days.union(spark.sql("select cast(null as date)"))
+    got = days.select(month_name("day"), day_name("day")).collect()
+    want = days.select(F.date_format("day", "MMMM"), F.date_format("day", "EEEE")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    assert tuple(got[-1]) == (None, None)

@@ -47,7 +47,7 @@ MANIFEST = "run_id string, item string, location string, value bigint, recorded_
 # Tables in write order, with the layout each is clustered by.
 TABLES = (
     ("cleaned", ("to_date(invoice_date)", "transaction_status", "stock_code")),
-    ("analytics", ("invoice_date_only", "transaction_status", "stock_code", "customer_id", "country")),
+    ("analytics", ("to_date(invoice_date)", "transaction_status", "stock_code", "customer_id", "country")),
     ("dim_date", ("date_key",)),
     ("dim_product", ("product_key",)),
     ("dim_customer", ("customer_key",)),
@@ -55,6 +55,9 @@ TABLES = (
     ("fact_sales", ("date_key", "product_key", "customer_key", "country_key")),
 )
 
+# Tables whose rows take on more columns once they are laid out.
+DERIVED = {"analytics": analytics_layer}
+
 # The audit stage that ends with each table, in order.
 STAGE_ENDS = {"cleaned": STAGE_CLEANED, "analytics": STAGE_ANALYTICS, "fact_sales": STAGE_FACT}
 STAGE_ORDER = (STAGE_CLEANED, STAGE_ANALYTICS, STAGE_FACT)
@@ -136,10 +139,11 @@ class WarehouseRefresh:
         return self.spark.read.parquet(state.tables[table])
 
     def _build(self, state: RunState, table: str) -> DataFrame:
+        """The rows of a table, without the columns that ``DERIVED`` adds."""
         if table == "cleaned":
             return cleaned_layer(self.staging)
         if table == "analytics":
-            return analytics_layer(self._read(state, "cleaned").select(*CLEANED_COLUMNS))
+            return self._read(state, "cleaned").select(*CLEANED_COLUMNS)
         analytics = self._read(state, "analytics").select(*ANALYTICS_COLUMNS)
         builders = {
             "dim_date": dim_date,
@@ -170,7 +174,7 @@ class WarehouseRefresh:
         for table, layout in TABLES:
             if table not in state.tables:
                 location = f"{self.target}/{table}/v={state.run_id}-{uuid.uuid4().hex[:8]}"
-                write_clustered(self._build(state, table), location, layout)
+                write_clustered(self._build(state, table), location, layout, *filter(None, [DERIVED.get(table)]))
                 self._record(state.run_id, table, location)
                 state.tables[table] = location
             if table in STAGE_ENDS:

@@ -13,7 +13,7 @@ import datetime as dt
 import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,27 +54,30 @@ def interleaved_rank(df: DataFrame, layout: Sequence[str], bits: int = 8) -> Dat
     splits = [[-math.inf, *cut, math.inf] for cut in cuts]
     place = F.lit(0).cast("bigint")
     for i, (found, cut) in enumerate(zip(quantiles, cuts)):
+        # what each range adds to the place is worked out here, so that a row needs one lookup per column
         first = [0, *(bisect_left(found, value) + 1 for value in cut)]
-        rank = F.get(F.lit(first).cast("array<bigint>"), F.col(ranges[i]).cast("int"))
-        for bit in range(bits):
-            turn = bit * len(layout) + len(layout) - 1 - i
-            place = place.bitwiseOR(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1).cast("bigint")), turn))
+        turns = [bit * len(layout) + len(layout) - 1 - i for bit in range(bits)]
+        spread = [sum((rank >> bit & 1) << turn for bit, turn in enumerate(turns)) for rank in first]
+        place = place.bitwiseOR(F.get(F.lit(spread).cast("array<bigint>"), F.col(ranges[i]).cast("int")))
     ranged = Bucketizer(inputCols=numbers, outputCols=ranges, splitsArray=splits).transform(df)
     return ranged.withColumn("_place", place).drop(*numbers, *ranges)
 
 
-def write_clustered(df: DataFrame, path: str, layout: Sequence[str]) -> None:
+def write_clustered(
+    df: DataFrame, path: str, layout: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
     """Write ``df`` so that filters on any of the SQL expressions of ``layout`` read few files.
 
     Each file covers a narrow range of every layout column, so Parquet's minima and
     maxima prune whole files and row groups.  Rows at one place of the curve are
-    ordered by the columns themselves and can span several files.
+    ordered by the columns themselves and can span several files.  ``derive`` adds columns
+    to rows that are in place already, which spares sorting and shuffling them.
     """
     order = [F.expr(c) for c in layout]
     if len(layout) > 1:
         df, order = interleaved_rank(df, layout), [F.col("_place"), *order]
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed.drop("_place").write.mode("errorifexists").parquet(path)
+    derive(placed.drop("_place")).write.mode("errorifexists").parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
