@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -229,6 +230,31 @@ def test_search_equals_exhaustive_scoring(spark, documents):
     assert text_search.search(unique.limit(0), unique.limit(0)).count() == 0
 
 
+def test_a_slice_read_in_pieces_returns_only_the_best_of_all():
+    rng = np.random.default_rng(5)
+    texts = [b" ".join(b"w%d" % w for w in rng.zipf(1.3, size) % 500) for size in rng.integers(0, 60, 900)]
+    texts[700:720] = [texts[0]] * 20
+    bags = [text_search.bag(text) for text in texts]
+    held = Counter(word for words, _, _ in bags for word in words.tolist())
+    queries = pd.DataFrame({"asks": True, "id": range(30), "words": [b[0] for b in bags[:30]]})
+    queries["held"] = queries["words"].map(lambda words: np.array([held[w] for w in words.tolist()], np.int32))
+    documents = pd.DataFrame({"asks": False, "id": range(900), "text": texts})
+    search = lambda *pieces: text_search.search_slice(iter(pieces), 900, 30.0, 10).reset_index(drop=True)
+    rows = pd.concat([queries, documents], ignore_index=True)
+    whole, pieces = search(rows), search(rows[:20], rows[20:35], rows[35:400], rows[400:])
+    pd.testing.assert_frame_equal(whole, pieces)
+    assert pieces.groupby("query_id").size().max() == 10
+    assert pieces[pieces["query_id"] == 0]["doc_id"].tolist() == [0, *range(700, 709)]
+    for query in range(30):
+        scores = np.zeros(900)
+        for doc, (words, counts, size) in enumerate(bags):
+            for word, count in zip(words.tolist(), counts.tolist()):
+                if word in bags[query][0]:
+                    scores[doc] += math.log1p((900 - held[word] + 0.5) / (held[word] + 0.5)) * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * size / 30))
+        want = [s for s in sorted(scores, reverse=True)[:10] if s > 0]
+        assert pieces[pieces["query_id"] == query]["score"].tolist() == pytest.approx(want)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
